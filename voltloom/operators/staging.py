@@ -44,6 +44,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like `pin`, for many rows: Parquet is smaller, and later scans can skip parts of it."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def pin_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`pin` the rows, and evaluate aggregates over all of them in the same pass."""
     observation = Observation()

@@ -66,7 +66,7 @@ def overlapping_windows(segments: DataFrame) -> DataFrame:
         .select(*CHANNEL, F.struct("start_tick", "test_id", "window_no", "end_tick").alias("held"))
         .distinct()
         # The index leaves out its bounds, but an equal start is an overlap.
-        .withColumns({"start_tick": F.col("held.start_tick") - 1, "end_tick": F.col("held.end_tick")})
+        .select("*", (F.col("held.start_tick") - 1).alias("start_tick"), "held.end_tick")
     )
     starts = claims.intervals.select(
         *CHANNEL, F.col("held").alias("later"), F.col("held.start_tick").alias("date_time")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltloom.functions.signals import first_shelf_sensor
-from voltloom.keys import UNIT, WINDOW
+from voltloom.keys import UNIT
 from voltloom.plans.catalog import audit, units, windows
 from voltloom.plans.lab import AS_OF, Lab
 from voltloom.sources.tables import read_table
@@ -104,6 +104,11 @@ def resolved_windows(spark: SparkSession, data_dir: str, now: int = AS_OF) -> Da
     return Lab.open(spark, data_dir, now).windows
 
 
+def unit_last_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's latest stop, 0 if it never stopped, and whether it is still running."""
+    return windows.last_stops(Lab.open(spark, data_dir).windows)
+
+
 def segments(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """Each run window once for every result database that it lists."""
     return windows.split_into_segments(Lab.open(spark, data_dir, now).windows)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltloom.functions import signals, ticks
 from voltloom.functions.numbers import ratio
@@ -9,6 +10,7 @@ from voltloom.keys import CYCLE, UNIT, WINDOW
 from voltloom.operators import running
 from voltloom.operators.series import Series
 from voltloom.plans.frame.assembly import SECTIONS, with_previous
+from voltloom.sources.schemas import schema_of
 
 MEASURES = [
     "Test_Time",
@@ -29,6 +31,11 @@ MEASURES = [
 _HOLD_BAND = 0.005
 
 
+def summary_schema(*keys: str) -> T.StructType:
+    """The types of the `MEASURES`, after the given key columns."""
+    return schema_of(**dict.fromkeys(keys, T.LongType()), **dict.fromkeys(MEASURES, T.DoubleType()))
+
+
 def cycle_measures() -> list[Column]:
     """The aggregates behind `MEASURES`. Means weigh all rows alike, not by time."""
 

@@ -15,6 +15,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltloom.functions import signals, ticks
 from voltloom.functions.signals import READING_SIGNALS
@@ -23,6 +24,7 @@ from voltloom.operators import running
 from voltloom.operators.intervals import IntervalIndex
 from voltloom.operators.series import SIZE, Series
 from voltloom.plans.signals import markers, readings, temperature
+from voltloom.sources.schemas import schema_of
 from voltloom.sources.tables import Tables
 
 # The columns that tell a unit's segments apart, in order.
@@ -59,6 +61,12 @@ class Layout:
         electrical = READING_SIGNALS.values()
         return ["Data_Point", *CLOCKS, *LABELS, *electrical, *self.placeholders, *self.auxiliary]
 
+    def schema(self, *keys: str) -> T.StructType:
+        """The types of the `columns`, after any key columns."""
+        kinds = dict.fromkeys([*keys, *self.columns], T.DoubleType())
+        kinds |= dict.fromkeys([*keys, "Data_Point", *LABELS], T.LongType())
+        return schema_of(**kinds | dict.fromkeys(self.placeholders, T.IntegerType()))
+
 
 STANDARD = Layout({signals.TEMPERATURE: "Temperature"})
 EXTENDED = Layout(

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltloom.operators.intervals import IntervalIndex
 from voltloom.operators.series import Series
-from voltloom.operators.staging import scan_filter
 from voltloom.plans.catalog import units, windows
 from voltloom.plans.cycles.summary import summarize_cycles
 from voltloom.plans.frame.assembly import STANDARD, Layout, Timeline
-from voltloom.sources.schemas import MEASUREMENT_TABLES
 from voltloom.sources.tables import Tables
 
 # 2024-02-01 00:00 UTC. Named queries report as of this moment unless they are given another,
@@ -82,9 +80,7 @@ class Lab:
     def frame_of(self, chosen: DataFrame) -> Series:
         """The frame of only these resolved windows, reading only the databases they list."""
         segments = segments_of(chosen)
-        listed = scan_filter(segments.intervals, "db")
-        narrowed = {name: self[name].where(listed) for name in MEASUREMENT_TABLES}
-        return Timeline(self.tables.replacing(**narrowed), segments).frame()
+        return Timeline(self.tables.of_databases(segments.intervals), segments).frame()
 
 
 def segments_of(resolved: DataFrame) -> IntervalIndex:

@@ -48,11 +48,6 @@ SCHEMAS = {
 MEASUREMENT_TABLES = ("step_events", "readings", "aux_readings")
 
 
-def without_db(schema: T.StructType) -> T.StructType:
-    """A measurement table as its own result database holds it."""
-    return T.StructType([field for field in schema if field.name != "db"])
-
-
 def check_schema(found: T.StructType, declared: T.StructType, table: str) -> None:
     """Raise a `SchemaError` that names every missing and mistyped column."""
     types = {field.name: field.dataType.simpleString() for field in found}

@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltloom.sources.schemas import SCHEMAS, conform
+from voltloom.operators.staging import scan_filter
+from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS, conform
 
 
 class Tables:
@@ -20,6 +22,19 @@ class Tables:
         """Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files."""
         return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)))
 
+    @classmethod
+    def arriving_in(
+        cls, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> "Tables":
+        """The same layout read as streams: each table is a folder that new files land in."""
+        limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+
+        def stream(name: str) -> DataFrame:
+            reader = spark.readStream.schema(SCHEMAS[name]).options(**limit)
+            return reader.parquet(table_path(folder, name))
+
+        return cls(spark, stream)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             # Labs add columns of their own to the run windows, and exports pass them on.
@@ -31,11 +46,19 @@ class Tables:
         """The same tables, with some taken from elsewhere."""
         return Tables(self.spark, lambda name: tables[name] if name in tables else self[name])
 
+    def of_databases(self, wanted: DataFrame) -> "Tables":
+        """The same tables for a job that needs the measurements of only the `db`s wanted."""
+        listed = scan_filter(wanted, "db")
+        return self.replacing(**{name: self[name].where(listed) for name in MEASUREMENT_TABLES})
+
     def excluding(self, test_names: Iterable[str]) -> "Tables":
         """The same tables, with these names in place of the stored exclusion list."""
-        names = [(name,) for name in test_names]
-        excluded = self.spark.createDataFrame(names, SCHEMAS["excluded_tests"])
-        return self.replacing(excluded_tests=excluded)
+        return self.replacing(excluded_tests=exclusion_list(self.spark, test_names))
+
+
+def exclusion_list(spark: SparkSession, test_names: Iterable[str]) -> DataFrame:
+    names = F.lit([*test_names]).cast("array<string>")
+    return spark.range(1).select(F.explode(names).alias("test_name"))
 
 
 def table_path(folder: str, name: str) -> str:

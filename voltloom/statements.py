@@ -13,6 +13,10 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def statement_names() -> set[str]:
+    return {file.stem for file in _PACKAGE.rglob("*.sql")}
+
+
 def statement(name: str, *more_folders: Path) -> str:
     """One self-contained statement over views that are named after the lab's tables."""
     files = {file.stem: file for root in (_PACKAGE, *more_folders) for file in root.rglob("*.sql")}
@@ -20,11 +24,17 @@ def statement(name: str, *more_folders: Path) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        if part not in parts:
-            file = files[swaps.get(part, part)]
+        if part in parts:
+            return
+        file = files[swaps.get(part, part)]
+        if part != name and _header(file, "swaps"):
+            # Its swaps must not reach the other parts, so it brings its own copies.
+            body = statement(part, *more_folders)
+        else:
             for needed in _header(file, "uses"):
                 include(needed)
-            parts[part] = f"{part} AS MATERIALIZED (\n{file.read_text('utf-8')})"
+            body = file.read_text("utf-8")
+        parts[part] = f"{part} AS MATERIALIZED (\n{body})"
 
     include(name)
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"
