@@ -5,7 +5,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-from voltloom.session import BROADCAST_BYTES, SLICE_ROWS
+from voltloom.session import BROADCAST_BYTES, LONG_SERIES_ROWS
 
 
 @contextmanager
@@ -23,6 +23,6 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def as_if_huge(spark: SparkSession, slice_rows: int = 5) -> AbstractContextManager[None]:
+def as_if_huge(spark: SparkSession, long_from: int = 10) -> AbstractContextManager[None]:
     """Cut even short series into slices, and let no measured table be broadcast."""
-    return settings(spark, {SLICE_ROWS: str(slice_rows), BROADCAST_BYTES: "0"})
+    return settings(spark, {LONG_SERIES_ROWS: str(long_from), BROADCAST_BYTES: "0"})

@@ -18,7 +18,7 @@ def data_dir(request, spark, lab_dir, messy_dir):
     if request.param == "lab":
         yield lab_dir
     else:
-        with as_if_huge(spark, slice_rows=20):
+        with as_if_huge(spark, long_from=80):
             yield messy_dir
 
 

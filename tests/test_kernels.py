@@ -1,12 +1,12 @@
 """The numerical operators against brute force."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from voltloom.operators.curve_fit import fit_batch
+from voltloom.models.trends import POWER_LAW
+from voltloom.operators.curve_fit import fit_curves
 from voltloom.operators.median_slope import slope_of
 from voltloom.operators.neighbours import nearest_neighbours
 
@@ -21,17 +21,18 @@ def test_median_slope_equals_the_median_of_all_pairs(length, levels, seed):
     assert slope_of(x, y) == pytest.approx(np.median(slopes), rel=1e-12, abs=1e-15)
 
 
-def as_curves(*curves):
-    return pa.array([[{"x": a, "y": b, "weight": 1.0} for a, b in zip(x, y)] for x, y in curves])
-
-
-def test_curves_of_one_batch_each_get_their_own_exact_fit():
-    x = np.linspace(0, 1, 9)
-    curves = as_curves((x, 0.3 * x**2.5), (x[::2], -0.1 * x[::2] ** 0.2), (x, x**9), (x, 0 * x))
-    _, scale, shape, error = fit_batch(curves, np.power, (0.2, 6), with_offset=False)
-    assert shape[:3] == pytest.approx([2.5, 0.2, 6])
-    assert scale[[0, 1, 3]] == pytest.approx([0.3, -0.1, 0])
-    assert np.sqrt(error[[0, 1, 3]]).max() < 1e-9
+def test_short_and_long_curves_each_get_their_own_exact_fit(spark):
+    truths = [(9, 0.3, 2.5), (5, -0.1, 0.2), (200_000, 0.2, 0.7), (7, 1.0, 9.0), (4, 1.0, 1.0)]
+    points = (
+        spark.createDataFrame(truths, ["length", "loss", "power"])
+        .selectExpr("*", "explode(sequence(0, length - 1)) AS place")
+        .selectExpr("length", "place / (length - 1) AS x", "loss * pow(x, power) AS y")
+    )
+    fits = {row.length: row for row in fit_curves(points, ["length"], POWER_LAW, 5).collect()}
+    for length, loss, power in truths[:3]:
+        assert fits[length][1:] == pytest.approx((length, 0, loss, power, 0), abs=1e-8)
+    assert fits[7].shape == pytest.approx(6)
+    assert 4 not in fits
 
 
 @pytest.mark.parametrize("groups", [150, 3, 1])

@@ -86,7 +86,7 @@ def test_a_densely_logged_rest_loses_nothing_by_being_condensed(spark, tmp_path)
         for t in np.arange(0, 2000, 0.25):
             volts = 3.6 - 0.4 * np.exp(-t / 130) + chance.normal(0, noise)
             lab.read("a", t, {22: 0.0, 21: volts}, channel)
-    with as_if_huge(spark, slice_rows=1000):
+    with as_if_huge(spark, long_from=4000):
         assert_rests_are_fitted(spark, lab.write(tmp_path))
 
 

@@ -129,7 +129,7 @@ def test_slices_are_even_despite_a_burst_and_an_unset_clock(spark):
         F.when(number < 60_000, 0).otherwise(number % 100 + 1).alias("key"),
         F.when(number == 0, 0).when(number < 40_000, burst).otherwise(sparse).alias("date_time"),
     )
-    with as_if_huge(spark, slice_rows=2000):
+    with as_if_huge(spark, long_from=32_000):
         slices = Series.of(rows, ["key"]).rows.groupBy("key", SLICE).count().collect()
     assert max(row["count"] for row in slices) <= 4000
     assert {row[SLICE] for row in slices if row.key != 0} == {0}

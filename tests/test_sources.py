@@ -5,6 +5,7 @@ import math
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -117,6 +118,12 @@ def test_each_line_of_a_dump_gets_its_verdict_once(spark, tmp_path):
     assert rejected[-1].line == '"a,0,5'
 
 
+def test_a_dump_with_other_columns_stops_the_load(spark, tmp_path):
+    (tmp_path / "dump.csv").write_text("db,date_time,channel_id,data_type,data_value,src_seq\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        DumpLoader(spark, str(tmp_path / "loaded")).load(str(tmp_path / "dump.csv"))
+
+
 def test_only_listed_databases_are_opened_and_absent_ones_reported(spark, tmp_path, caplog):
     lab = demo_lab()
     lab.drop("run_windows")

@@ -30,7 +30,7 @@ def on_lab(spark, lab_dir):
 
 @pytest.fixture(scope="module")
 def on_messy_lab(spark, messy_dir):
-    with as_if_huge(spark, slice_rows=20):
+    with as_if_huge(spark, long_from=80):
         return run_all(spark, messy_dir, STATED)
 
 

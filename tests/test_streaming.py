@@ -60,6 +60,12 @@ def test_a_row_that_comes_again_is_stored_once(spark, lab, state, deliver):
     assert sorted(stored.collect()) == [(1, 3.0), (2, None)]
 
 
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, state, tmp_path):
+    pq.write_to_dataset(demo_lab().arrow("readings").drop("src_seq"), tmp_path / "readings.parquet")
+    with pytest.raises(StreamingQueryException, match="readings: src_seq is missing"):
+        LandedReadings(spark, state).catch_up(Tables.arriving_in(spark, str(tmp_path)))
+
+
 def test_a_late_row_does_not_hide_a_newer_one_on_the_board(spark, lab, state, deliver):
     lab.read("a", 50, {21: 3.5})
     board = deliver(lab, ChannelBoard(spark, state))

@@ -4,8 +4,6 @@ They write under `out_dir`, or under a new folder in `spark.checkpoint.dir` if n
 Where there is no saved ledger yet, passes start from the folder's `ledger` table.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from voltloom.exports import archive, ledger, passes
 from voltloom.exports.csv_files import ExportFolder
 from voltloom.keys import UNIT
 from voltloom.operators.staging import pin, scratch_path
+from voltloom.operators.unions import stack
 from voltloom.plans.frame.assembly import project, record_lengths
 from voltloom.plans.lab import AS_OF, Lab
 from voltloom.sources.stored import StoredTable
@@ -138,7 +137,7 @@ def export_polling(
     for number, decisions in enumerate(polled, start=1):
         entries = ledger.with_entries(decisions.select("export_name", "status"), saved.read())
         reports.append(entries.select(F.lit(number).alias("pass_no"), "*"))
-    return reduce(DataFrame.unionByName, reports)
+    return stack(reports)
 
 
 def archive_all_runs(

@@ -93,7 +93,8 @@ def _detrended(values: DataFrame, name: str) -> DataFrame:
     median = (F.get("near", F.floor(middle)) + F.get("near", F.ceil(middle))) / 2
     return (
         values.withColumn("step", step)
-        .withColumn("level", F.col(name) - cycle * F.zeroifnull(F.median("step").over(unit)))
+        .withColumn("drift", F.percentile_approx("step", 0.5).over(unit))
+        .withColumn("level", F.col(name) - cycle * F.zeroifnull("drift"))
         .withColumn("near", F.sort_array(F.array_compact(near)))
         .withColumn(name, F.col("level") - median)
         .select(*values.columns)

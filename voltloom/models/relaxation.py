@@ -6,75 +6,30 @@ from pyspark.sql import functions as F
 
 from voltloom.functions import ticks
 from voltloom.keys import CHANNEL
-from voltloom.operators.curve_fit import fit_curve, points
-from voltloom.operators.staging import lookup_table, pin_as_table
+from voltloom.operators.curve_fit import CurveFamily, fit_curves
 from voltloom.plans.cycles.pulses import operating_points
 
 TAU_SECONDS = (10.0, 10_000.0)
 
-_REST = [*CHANNEL, "first_tick"]
+DECAY = CurveFamily(
+    on_arrays=lambda seconds, tau: np.exp(-seconds / tau),
+    on_columns=lambda seconds, tau: F.exp(-seconds / tau),
+    shapes=TAU_SECONDS,
+    has_offset=True,
+    # Bins widen with time. A rest of a whole year has about 3,000, at any logging rate.
+    bins=lambda seconds: 200 * F.log1p(seconds / TAU_SECONDS[0]),
+)
+
 _FEWEST_POINTS = 5
-# Bins per e-fold of time. A rest of a whole year has about 3,000, at any logging rate.
-_BIN_DENSITY = 200
 
 
 def fit_rests(readings: DataFrame) -> DataFrame:
-    """Fit `voltage = settled_voltage + amplitude * exp(-t / tau_seconds)` to every rest.
-
-    The error that is reported is measured on all points of the rest.
-    """
-    rests = pin_as_table(_rest_points(readings), "rests")
-    fit = fit_curve(F.col("curve"), _decay, TAU_SECONDS, with_offset=True)
-    fits = (
-        _condensed(rests)
-        .withColumn("fit", fit)
-        .select(
-            *_REST,
-            "n_points",
-            F.col("fit.offset").alias("settled_voltage"),
-            F.col("fit.scale").alias("amplitude"),
-            F.col("fit.shape").alias("tau_seconds"),
-        )
-    )
-    remaining = F.col("amplitude") * F.exp(-F.col("t") / F.col("tau_seconds"))
-    error = F.col("voltage") - (F.col("settled_voltage") + remaining)
-    return (
-        rests.join(lookup_table(fits), _REST)
-        .groupBy(*fits.columns)
-        .agg(F.sqrt(F.avg(error * error)).alias("rmse"))
-    )
-
-
-def _decay(seconds: np.ndarray, tau: np.ndarray) -> np.ndarray:
-    return np.exp(-seconds / tau)
-
-
-def _rest_points(readings: DataFrame) -> DataFrame:
+    """Fit `voltage = settled_voltage + amplitude * exp(-t / tau_seconds)` to every rest."""
     resting = F.col("current") == 0
     timed = operating_points(readings.where(F.col("date_time") > 0))
+    rests = timed.label_runs("first_tick", [resting]).rows.where(resting)
     elapsed = ticks.to_seconds(F.col("date_time") - F.col("first_tick"))
-    runs = timed.label_runs("first_tick", [resting]).rows
-    return runs.where(resting).select(*_REST, elapsed.alias("t"), "voltage")
-
-
-def _condensed(rests: DataFrame) -> DataFrame:
-    """Each rest as a short `curve` of weighted points that has the same best fit.
-
-    Bins widen with time, so that any allowed decay is all but straight inside each. A bin is
-    replaced by two points with its count, mean, spread and trend, which is all that least
-    squares sees of a straight stretch.
-    """
-    time_bin = F.floor(_BIN_DENSITY * F.log1p(F.col("t") / TAU_SECONDS[0]))
-    spread = F.stddev_pop("t")
-    trend = F.zeroifnull(F.try_divide(F.covar_pop("t", "voltage"), spread))
-    pair = [
-        points(F.avg("t") + side * spread, F.avg("voltage") + side * trend, F.count("*") / 2)
-        for side in (-1, 1)
-    ]
-    return (
-        rests.groupBy(*_REST, time_bin)
-        .agg(F.count("*").alias("n_points"), F.array(*pair).alias("pair"))
-        .groupBy(*_REST)
-        .agg(F.sum("n_points").alias("n_points"), F.flatten(F.collect_list("pair")).alias("curve"))
-        .where(F.col("n_points") >= _FEWEST_POINTS)
+    points = rests.withColumns({"x": elapsed, "y": F.col("voltage")})
+    return fit_curves(points, [*CHANNEL, "first_tick"], DECAY, _FEWEST_POINTS).withColumnsRenamed(
+        {"offset": "settled_voltage", "scale": "amplitude", "shape": "tau_seconds"}
     )

@@ -6,14 +6,23 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.signals import is_plausible
 from voltloom.keys import UNIT
-from voltloom.operators.curve_fit import fit_curve, points
+from voltloom.operators.curve_fit import CurveFamily, fit_curves
 from voltloom.operators.median_slope import median_slope
+from voltloom.operators.quantiles import exact_quantiles
 from voltloom.operators.staging import pin
 from voltloom.plans.ageing.fade import fade_curves, lives
 
+POWER_LAW = CurveFamily(
+    on_arrays=np.power,
+    on_columns=F.pow,
+    shapes=(0.2, 6.0),
+    has_offset=False,
+    # A power law bends most near 0, so bins narrow there. A million cycles give about 8,000.
+    bins=lambda x: 1000 * F.ln(x),
+)
+
 _FEWEST_SLOPE_CYCLES = 3
 _FEWEST_POWER_LAW_CYCLES = 5
-_EXPONENTS = (0.2, 6.0)
 _FEWEST_STRESSED_UNITS = 10
 _ZERO_CELSIUS = 273.15
 # Below this share of independent variation, two stresses cannot be told apart.
@@ -42,32 +51,21 @@ def fade_power_law(fade: DataFrame) -> DataFrame:
     """Fit `retention = 1 - loss * x ** exponent`, where x runs from 0 to 1 over a unit's cycles."""
     cycle, unit = F.col("Cycle_Index"), Window.partitionBy(*UNIT)
     first, last = F.min(cycle).over(unit), F.max(cycle).over(unit)
-    return (
-        fade.withColumn("x", F.try_divide(cycle - first, last - first))
-        .groupBy(*UNIT)
-        .agg(
-            F.count("*").alias("n_cycles"),
-            F.collect_list(points(F.col("x"), 1 - F.col("retention"))).alias("curve"),
-        )
-        .where(F.col("n_cycles") >= _FEWEST_POWER_LAW_CYCLES)
-        .withColumn("fit", fit_curve(F.col("curve"), np.power, _EXPONENTS, with_offset=False))
-        .select(
-            *UNIT,
-            "n_cycles",
-            F.col("fit.scale").alias("loss"),
-            F.col("fit.shape").alias("exponent"),
-            F.sqrt(F.col("fit.squared_error") / F.col("n_cycles")).alias("rmse"),
-        )
+    points = fade.withColumns(
+        {"x": F.try_divide(cycle - first, last - first), "y": 1 - F.col("retention")}
     )
+    fits = fit_curves(points, UNIT, POWER_LAW, _FEWEST_POWER_LAW_CYCLES).drop("offset")
+    return fits.withColumnsRenamed({"n_points": "n_cycles", "scale": "loss", "shape": "exponent"})
 
 
 def stress_model(cycles: DataFrame, cells: DataFrame) -> DataFrame:
     """Regress the log of cycle life on charge rate and inverse temperature, after Arrhenius."""
     cycles = pin(cycles)
-    conditions = cycles.groupBy(*UNIT).agg(
-        F.median("Mean_Charge_Current").alias("amperes"),
-        F.median("Mean_Discharge_Temperature").alias("celsius"),
-    )
+    means = {"amperes": "Mean_Charge_Current", "celsius": "Mean_Discharge_Temperature"}
+    measures = [F.col(measure).alias(name) for name, measure in means.items()]
+    values = cycles.unpivot(UNIT, measures, "measure", "value")
+    medians = exact_quantiles(values, [*UNIT, "measure"], "value", median=0.5)
+    conditions = medians.groupBy(*UNIT).pivot("measure", [*means]).max("median")
     units = (
         lives(fade_curves(cycles), cells)
         .where(F.col("life") > 0)

@@ -1,47 +1,87 @@
-"""Least-squares fits of `y = offset + scale * basis(x, shape)`, one per row of points.
+"""Least-squares fits of `y = offset + scale * basis(x, shape)` to groups of any size.
 
-For a given shape the best offset and scale have a closed form, which leaves a search in one
-dimension: a scan of the whole range, then golden sections around the best value. All curves of
-an Arrow batch are searched together.
+Spark condenses each group to a bounded number of weighted points. For a given shape the best
+offset and scale have a closed form, which leaves NumPy a search in one dimension: a scan of the
+whole range, then golden sections around the best value. Spark then measures the error of each
+fit on all the original points.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Basis = Callable[[np.ndarray, np.ndarray], np.ndarray]
+from voltloom.operators.staging import lookup_table, pin_as_table
 
-_RESULT = ["offset", "scale", "shape", "squared_error"]
+_PARAMETERS = ["offset", "scale", "shape"]
 _SCANNED_SHAPES = 80
 _SECTIONS = 36
 _GOLDEN = (5**0.5 - 1) / 2
 
 
-def points(x: Column, y: Column, weight: Column | float = 1.0) -> Column:
-    """One element of the arrays that `fit_curve` takes."""
-    parts = {"x": x, "y": y, "weight": F.lit(weight)}
-    return F.struct(*(value.cast("double").alias(name) for name, value in parts.items()))
+@dataclass(frozen=True)
+class CurveFamily:
+    """The curves to choose from."""
 
+    # `basis(x, shape)`, once for arrays and once for columns.
+    on_arrays: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    on_columns: Callable[[Column, Column], Column]
+    # The least and the greatest shape. Both are positive.
+    shapes: tuple[float, float]
+    has_offset: bool
+    # Stretches x so that, between two whole numbers, every curve is all but straight.
+    bins: Callable[[Column], Column]
 
-def fit_curve(
-    curve: Column, basis: Basis, shapes: tuple[float, float], with_offset: bool
-) -> Column:
-    """The best `offset`, `scale` and positive `shape` within `shapes`, and the `squared_error`."""
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in _RESULT))
-    def fit(curves: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(fit_batch(curves, basis, shapes, with_offset), _RESULT)
-
-    return fit(curve)
+def fit_curves(
+    points: DataFrame, keys: Sequence[str], family: CurveFamily, fewest_points: int
+) -> DataFrame:
+    """Fit each group's `x` and `y`: its `n_points`, `offset`, `scale`, `shape` and `rmse`."""
 
-
-def fit_batch(
-    curves: pa.ListArray, basis: Basis, shapes: tuple[float, float], with_offset: bool
-) -> list[np.ndarray]:
-    """The columns of `fit_curve` for a batch of non-empty curves."""
+    @F.arrow_udf(", ".join(f"{name} double" for name in _PARAMETERS))
+    def fit(curves: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(_fit_batch(curves, family), _PARAMETERS)
+
+    points = pin_as_table(points.select(*keys, "x", "y"), "points")
+    curves = _condensed(points, keys, family).where(F.col("n_points") >= fewest_points)
+    fits = curves.withColumn("fit", fit("curve")).select(*keys, "n_points", "fit.*")
+    fitted = F.col("offset") + F.col("scale") * family.on_columns(F.col("x"), F.col("shape"))
+    return (
+        points.join(lookup_table(fits), [*keys])
+        .groupBy(*fits.columns)
+        .agg(F.sqrt(F.avg((F.col("y") - fitted) ** 2)).alias("rmse"))
+    )
+
+
+def _condensed(points: DataFrame, keys: Sequence[str], family: CurveFamily) -> DataFrame:
+    """Each group as a `curve` of two weighted points per bin, which has the same best fit.
+
+    The two share the bin's count, mean, spread and trend, and that is all that least squares
+    sees of a straight stretch.
+    """
+    spread = F.stddev_pop("x")
+    trend = F.zeroifnull(F.try_divide(F.covar_pop("x", "y"), spread))
+    pair = [
+        F.struct(
+            (F.avg("x") + side * spread).alias("x"),
+            (F.avg("y") + side * trend).alias("y"),
+            (F.count("*") / 2).alias("weight"),
+        )
+        for side in (-1, 1)
+    ]
+    return (
+        points.groupBy(*keys, F.floor(family.bins(F.col("x"))))
+        .agg(F.count("*").alias("n_points"), F.array(*pair).alias("pair"))
+        .groupBy(*keys)
+        .agg(F.sum("n_points").alias("n_points"), F.flatten(F.collect_list("pair")).alias("curve"))
+    )
+
+
+def _fit_batch(curves: pa.ListArray, family: CurveFamily) -> list[np.ndarray]:
+    """The parameters of a batch of curves, which are all searched together."""
     x, y, weight = (curves.flatten().field(name).to_numpy() for name in ("x", "y", "weight"))
     owner = np.repeat(np.arange(len(curves)), curves.value_lengths().to_numpy())
 
@@ -49,11 +89,11 @@ def fit_batch(
         return np.bincount(owner, weight * values, len(curves))
 
     def centre(values: np.ndarray) -> np.ndarray:
-        return total(values) / mass if with_offset else np.zeros(len(curves))
+        return total(values) / mass if family.has_offset else np.zeros(len(curves))
 
     def solve(log_shape: np.ndarray) -> list[np.ndarray]:
-        shape = np.clip(np.exp(log_shape), *shapes)
-        term = basis(x, shape[owner])
+        shape = np.clip(np.exp(log_shape), *family.shapes)
+        term = family.on_arrays(x, shape[owner])
         term_centre = centre(term)
         term = term - term_centre[owner]
         spread = total(term * term)
@@ -64,7 +104,8 @@ def fit_batch(
     mass = total(np.ones_like(y))
     y_centre = centre(y)
     target = y - y_centre[owner]
-    return solve(_minimize(lambda log_shape: solve(log_shape)[-1], *np.log(shapes), len(curves)))
+    best = _minimize(lambda log_shape: solve(log_shape)[-1], *np.log(family.shapes), len(curves))
+    return solve(best)[:-1]
 
 
 def _minimize(

@@ -6,6 +6,7 @@ reduced to one summary row, and a window over those few rows gives what has to b
 slice to slice. Short series, which are nearly all, pay for nothing but the count.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,13 +17,14 @@ from voltloom.functions.numbers import ColumnOrName, clamp
 from voltloom.operators import running
 from voltloom.operators.running import Running
 from voltloom.operators.staging import lookup_table, pin_measured, scan_filter
-from voltloom.session import slice_rows
+from voltloom.session import long_series_rows
 
 SLICE = "_slice"
 SIZE = "_size"
 
-# A series is cut once it would fill more slices than this.
-_SLICES_KEPT_WHOLE = 4
+# Slices are much shorter than a long series, so that hashing spreads them evenly over tasks.
+_SLICES_AT_LEAST = 16
+_MOST_SLICE_ROWS = 2_000_000
 # Cuts follow this many quantiles of the positions, and are evenly spaced between them.
 _QUANTILES = 64
 _SAMPLES_PER_SLICE = 500
@@ -66,10 +68,10 @@ class Series:
         sizes, measured = pin_measured(
             sizes.withColumn("_length", length), total=F.sum(SIZE), longest=F.max("_length")
         )
-        per_slice = slice_rows(rows.sparkSession, measured["total"] or 0)
-        limit = _SLICES_KEPT_WHOLE * per_slice
+        limit = long_series_rows(rows.sparkSession, measured["total"] or 0)
         if (measured["longest"] or 0) <= limit:
             return whole
+        per_slice = min(math.ceil(limit / _SLICES_AT_LEAST), _MOST_SLICE_ROWS)
         return whole._cut(sizes.where(F.col("_length") > limit), per_slice, source)
 
     @property

@@ -11,7 +11,7 @@ Fills restart in every segment, `Test_Time` in every window and `Data_Point` in
 """
 
 from dataclasses import dataclass, field
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from voltloom.keys import SEGMENT, UNIT
 from voltloom.operators import running
 from voltloom.operators.intervals import IntervalIndex
 from voltloom.operators.series import SIZE, Series
+from voltloom.operators.unions import stack
 from voltloom.plans.signals import markers, readings, temperature
 from voltloom.sources.schemas import schema_of
 from voltloom.sources.tables import Tables
@@ -119,7 +120,7 @@ class Timeline:
         ]
         if self.layout.with_shelf:
             sources.append(temperature.same_scan(aux_readings, self.active))
-        return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), sources)
+        return stack(sources)
 
     def _cells(self) -> list[Column]:
         return [

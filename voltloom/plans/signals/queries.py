@@ -33,13 +33,14 @@ def run_segments(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFr
     """Every segment, with the number of raw rows of each measurement table that fall in it."""
     lab = Lab.open(spark, data_dir, now)
     measured = (lab["readings"], lab["aux_readings"], lab["step_events"])
-    return readings.segment_sizes(lab.segments, readings.census(lab.segments, *measured))
+    return readings.census(lab.segments, *measured).drop("first_reading", "logged")
 
 
 def nonempty_segments(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """The segments that hold readings. Only these reach an export."""
     lab = Lab.open(spark, data_dir, now)
-    return readings.census(lab.segments, lab["readings"]).drop("logged")
+    counted = readings.census(lab.segments, lab["readings"])
+    return counted.where(readings.has_readings()).drop("logged")
 
 
 def readings_scan(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:

@@ -4,8 +4,6 @@ A reading carries no test id. It belongs to every segment that has its database
 whose bounds, both excluded, hold its tick.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,8 @@ from voltloom.keys import CHANNEL, SEGMENT, UNIT
 from voltloom.operators import running
 from voltloom.operators.intervals import IntervalIndex
 from voltloom.operators.series import Series
+from voltloom.operators.staging import join_side
+from voltloom.operators.unions import stack
 
 # A missing current stays missing, since a zero would turn the whole segment into a rest.
 SEEDED_CODES = [code for code in READING_SIGNALS if code != signals.CURRENT]
@@ -44,33 +44,33 @@ def census(
     aux_readings: DataFrame | None = None,
     step_events: DataFrame | None = None,
 ) -> DataFrame:
-    """What each segment with any rows holds, from one pass that reads no values.
+    """Every segment with what it holds, from one pass that reads no values.
 
-    Gives `n_readings`, `n_aux` and `n_events` for the tables passed, the tick of the
+    Adds `n_readings`, `n_aux` and `n_events` for the tables passed, the tick of the
     `first_reading`, and the known codes that were `logged` as a bit set.
     """
-    tables = {"n_readings": readings}
+    tables = {"n_readings": (readings, F.when(signals.is_known(), _bit(F.col("data_type"))))}
     if aux_readings is not None:
-        tables["n_aux"] = as_channel_rows(aux_readings)
+        tables["n_aux"] = (as_channel_rows(aux_readings), F.lit(None))
     if step_events is not None:
-        tables["n_events"] = step_events
-    code_bit = F.when(signals.is_known(), _bit(F.col("data_type"))).otherwise(0)
-    tagged = [
-        rows.select(
-            *CHANNEL,
-            "date_time",
-            F.lit(origin).alias("origin"),
-            (code_bit if rows is readings else F.lit(0)).alias("code_bit"),
+        tables["n_events"] = (step_events, F.lit(None))
+    tagged = stack(
+        rows.select(*CHANNEL, "date_time", F.lit(origin).alias("origin"), bit.alias("code_bit"))
+        for origin, (rows, bit) in enumerate(tables.values())
+    )
+    is_from = {name: F.col("origin") == origin for origin, name in enumerate(tables)}
+    counted = (
+        in_segments(tagged, segments)
+        .groupBy(*SEGMENT)
+        .agg(
+            *(F.count_if(condition).alias(name) for name, condition in is_from.items()),
+            F.min(F.when(is_from["n_readings"], F.col("date_time"))).alias("first_reading"),
+            F.bit_or("code_bit").alias("logged"),
         )
-        for origin, rows in enumerate(tables.values())
-    ]
-    described = [*SEGMENT, "db", "start_tick", "end_tick"]
-    matched = segments.match(reduce(DataFrame.unionByName, tagged), on=CHANNEL, bring=described)
-    return matched.groupBy(*described).agg(
-        *(F.count_if(F.col("origin") == origin).alias(name) for origin, name in enumerate(tables)),
-        F.min(F.when(F.col("origin") == 0, F.col("date_time"))).alias("first_reading"),
-        F.bit_or("code_bit").alias("logged"),
     )
+    # There is at most one count per segment, so the index's measured size bounds them too.
+    described = segments.intervals.join(join_side(counted, segments.size), SEGMENT, "left")
+    return described.fillna(0, [*tables, "logged"])
 
 
 def has_readings() -> Column:
@@ -87,13 +87,6 @@ def _bit(code: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), code)
 
 
-def segment_sizes(segments: IntervalIndex, counted: DataFrame) -> DataFrame:
-    """Every segment with the row counts of its `census`; 0 where it holds nothing."""
-    counts = ["n_readings", "n_aux", "n_events"]
-    sized = segments.intervals.join(counted.select(*SEGMENT, *counts), SEGMENT, "left")
-    return sized.fillna(0, counts)
-
-
 def zero_seeds(counted: DataFrame) -> DataFrame:
     """One zero, at the segment's first reading, for each signal that a segment never logged."""
     codes = F.explode(F.lit(SEEDED_CODES)).alias("data_type")

@@ -3,12 +3,10 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.voltloom.broadcastBytes"
-SLICE_ROWS = "spark.voltloom.sliceRows"
+LONG_SERIES_ROWS = "spark.voltloom.longSeriesRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_FEWEST_SLICE_ROWS = 50_000
-_MOST_SLICE_ROWS = 2_000_000
-_SLICES_PER_PARTITION = 8
+_SHORTEST_LONG_SERIES = 200_000
 
 
 def build_session(
@@ -60,10 +58,7 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one long series to keep together: a small share of one task's rows."""
-    configured = spark.conf.get(SLICE_ROWS, None)
-    if configured is not None:
-        return int(configured)
-    share = total_rows // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
-    return min(max(share, _FEWEST_SLICE_ROWS), _MOST_SLICE_ROWS)
+def long_series_rows(spark: SparkSession, total_rows: int) -> int:
+    """The length above which a series is cut up: by default, half of one task's fair share."""
+    fitting = max(total_rows // (2 * shuffle_partitions(spark)), _SHORTEST_LONG_SERIES)
+    return int(spark.conf.get(LONG_SERIES_ROWS, str(fitting)))

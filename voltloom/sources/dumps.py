@@ -11,6 +11,7 @@ from voltloom.functions import signals
 from voltloom.functions.numbers import nan_as_null
 from voltloom.keys import CHANNEL, SAMPLE
 from voltloom.operators.staging import lookup_table, pin_as_table
+from voltloom.operators.unions import stack
 from voltloom.sources.schemas import SCHEMAS
 from voltloom.sources.stored import StoredTable
 
@@ -34,8 +35,9 @@ class DumpLoader:
 
     def load(self, dumps: str) -> None:
         """Make both tables reflect all the dumps, so loading them again doubles nothing."""
-        screened = pin_as_table(_screen(self._parse(dumps)), "dumps")
-        sound = screened.where(F.isnull("verdict")).select(*_READING.names)
+        numbered = self._parse(dumps).withColumn("line_no", F.monotonically_increasing_id())
+        screened = pin_as_table(_screen(numbered), "dumps")
+        sound = screened.where(F.isnull("verdict"))
         firsts = pin_as_table(_first_rows(sound), "first-rows")
         has_value = nan_as_null("data_value").isNotNull()
         rejected = [
@@ -43,9 +45,7 @@ class DumpLoader:
             _repeats(sound, firsts).withColumn("verdict", F.lit("repeat")),
             firsts.where(~has_value).withColumn("verdict", F.lit("missing_value")),
         ]
-        self.quarantine.replace(
-            reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), rejected)
-        )
+        self.quarantine.replace(stack(rejected))
         self.accepted.replace(firsts.where(has_value))
 
     def report(self) -> DataFrame:
@@ -62,9 +62,9 @@ class DumpLoader:
         )
 
     def _parse(self, dumps: str) -> DataFrame:
-        return self.spark.read.csv(
-            dumps, _PARSED, header=True, mode="PERMISSIVE", columnNameOfCorruptRecord="line"
-        )
+        # A bad line is kept, but a header that names other columns stops the load.
+        reader = self.spark.read.options(header=True, enforceSchema=False)
+        return reader.csv(dumps, _PARSED, mode="PERMISSIVE", columnNameOfCorruptRecord="line")
 
 
 def _screen(parsed: DataFrame) -> DataFrame:
@@ -83,12 +83,12 @@ def _first_rows(sound: DataFrame) -> DataFrame:
     return sound.groupBy(*SAMPLE).agg(
         F.min_by("data_value", "src_seq").alias("data_value"),
         F.min("src_seq").alias("src_seq"),
+        F.min_by("line_no", "src_seq").alias("first_line"),
         F.count("*").alias("n_sent"),
     )
 
 
 def _repeats(sound: DataFrame, firsts: DataFrame) -> DataFrame:
-    """All rows but one first row of each sample. Only resent samples are shuffled again."""
-    resent = firsts.where(F.col("n_sent") > 1).select(*_READING.names)
-    versions = sound.join(lookup_table(resent.select(*SAMPLE)), SAMPLE, "left_semi")
-    return versions.select(*_READING.names).exceptAll(resent)
+    """All rows but one first row of each sample. Only the resent samples are looked up."""
+    resent = lookup_table(firsts.where(F.col("n_sent") > 1).select(*SAMPLE, "first_line"))
+    return sound.join(resent, SAMPLE).where(F.col("line_no") != F.col("first_line"))

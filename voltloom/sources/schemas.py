@@ -1,6 +1,7 @@
 """Declared schemas of the lab's tables. Nothing is read without being checked against them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BIGINT, _INT, _DOUBLE, _TEXT = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
@@ -70,3 +71,14 @@ def conform(
     if keep_extra or rows.columns == declared.names:
         return rows
     return rows.select(*declared.names)
+
+
+def require_keys(rows: DataFrame, table: str) -> DataFrame:
+    """Measurements that fail when they are read with a null in any column but the value.
+
+    Where many files are read under one schema, that is how a missing column shows.
+    """
+    keys = [name for name in SCHEMAS[table].names if name != "data_value"]
+    return rows.withColumns(
+        {name: F.coalesce(name, F.raise_error(f"{table}: {name} is missing")) for name in keys}
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltloom.operators.staging import scan_filter
-from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS, conform
+from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS, conform, require_keys
 
 
 class Tables:
@@ -26,12 +26,12 @@ class Tables:
     def arriving_in(
         cls, spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> "Tables":
-        """The same layout read as streams: each table is a folder that new files land in."""
+        """Measurements as streams: the same layout, with new files landing in each folder."""
         limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 
         def stream(name: str) -> DataFrame:
             reader = spark.readStream.schema(SCHEMAS[name]).options(**limit)
-            return reader.parquet(table_path(folder, name))
+            return require_keys(reader.parquet(table_path(folder, name)), name)
 
         return cls(spark, stream)
 
