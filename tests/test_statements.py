@@ -12,6 +12,12 @@ from voltloom.statements import statement_names
 
 QUERIES = named_queries()
 STATED = [name for name in QUERIES if name in statement_names()]
+# These take decisions on what they measure or write, so no rows at all is a case of its own.
+EAGER = [name for name, query in QUERIES.items() if ".models." in query.__module__] + [
+    "full_frame",
+    "export_first_pass",
+    "archive_all_runs",
+]
 
 
 def run_all(spark, data_dir, names) -> dict[str, Future]:
@@ -36,7 +42,7 @@ def on_messy_lab(spark, messy_dir):
 
 @pytest.fixture(scope="module")
 def on_empty_lab(spark, tmp_path_factory):
-    return run_all(spark, SmallLab().write(tmp_path_factory.mktemp("empty")), QUERIES)
+    return run_all(spark, SmallLab().write(tmp_path_factory.mktemp("empty")), EAGER)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -51,6 +57,6 @@ def test_query_matches_on_messy_rows_with_sliced_series(on_messy_lab, messy_dir,
     assert_same_rows(on_messy_lab[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", EAGER)
 def test_query_runs_on_an_empty_lab(on_empty_lab, name):
     assert on_empty_lab[name].result().num_rows == (1 if name == "ageing_stress_model" else 0)

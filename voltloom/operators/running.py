@@ -6,12 +6,16 @@ corrected with one value carried in from the other slices.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from voltloom.functions.numbers import ColumnOrName, as_column
 
+# Gives a window by its extra partition columns, direction and last row.
+Windows = Callable[[tuple[str, ...], bool, int | None], WindowSpec]
+
 _THIS_ROW = 0
 _ROW_BEFORE = -1
 _LAST_ROW = Window.unboundedFollowing
@@ -19,6 +23,8 @@ _LAST_ROW = Window.unboundedFollowing
 
 @dataclass(frozen=True)
 class Running:
+    """One running value. Use the functions below to make it."""
+
     value: Column
     # The window aggregate, applied to a slice's rows and again to the slices' summaries.
     fold: Callable[[Column], Column]
@@ -36,29 +42,30 @@ class Running:
         """Start afresh wherever one of the series' section columns changes."""
         return replace(self, scope=sections)
 
-    def inside(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+    def inside(self, rows: Windows) -> Column:
         """The result from the rows of one slice alone."""
         if self.shortcut is not None:
-            return self.shortcut(self.value).over(self._window(partition, order, F.asc))
-        return self._folded(self.value, partition, order, self.up_to)
+            return self.shortcut(self.value).over(rows(self.scope, False, None))
+        return self.fold(self.value).over(rows(self.scope, self.backwards, self.up_to))
 
-    def carried(self, summary: Column, keys: Sequence[str], slice_number: str) -> Column:
+    def carried(self, summary: Column, slices: Windows) -> Column:
         """What the other slices of the series contribute, from their summaries."""
         up_to = _LAST_ROW if self.up_to == _LAST_ROW else _ROW_BEFORE
-        return self._folded(summary, keys, [slice_number], up_to)
-
-    def _folded(
-        self, value: Column, partition: Sequence[str], order: Sequence[str], up_to: int
-    ) -> Column:
-        # Spark recomputes a frame that ends at the last row for every row, so sort instead.
-        window = self._window(partition, order, F.desc if self.backwards else F.asc)
-        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, up_to))
-
-    def _window(
-        self, partition: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
-    ) -> WindowSpec:
-        remaining = [direction(name) for name in order if name not in self.scope]
-        return Window.partitionBy(*partition, *self.scope).orderBy(*remaining)
+        return self.fold(summary).over(slices(self.scope, self.backwards, up_to))
+
+
+def windows_over(partition: Sequence[str], order: Sequence[str]) -> Windows:
+    """The windows of one partitioning and order, each built once for all columns that use it."""
+
+    @cache
+    def window(scope: tuple[str, ...], backwards: bool, up_to: int | None) -> WindowSpec:
+        # Spark recomputes a frame that starts at the current row for every row, so sort instead.
+        direction = F.desc if backwards else F.asc
+        remaining = [direction(name) for name in order if name not in scope]
+        ordered = Window.partitionBy(*partition, *scope).orderBy(*remaining)
+        return ordered if up_to is None else ordered.rowsBetween(Window.unboundedPreceding, up_to)
+
+    return window
 
 
 def latest(value: ColumnOrName, strictly: bool = False) -> Running:

@@ -113,7 +113,8 @@ class Series:
 
     def scan(self, **columns: Running) -> "Series":
         """Add running values, exactly as one window over each whole series would."""
-        inside = {name: run.inside(self.partition, self.order) for name, run in columns.items()}
+        over_rows = running.windows_over(self.partition, self.order)
+        inside = {name: run.inside(over_rows) for name, run in columns.items()}
         if self.long_rows is None:
             return self.cluster().with_columns(**inside)
 
@@ -122,8 +123,9 @@ class Series:
         summaries = self.long_rows.groupBy(*self.partition, *self.sections).agg(
             *(run.summarize(run.value, place).alias(carries[name]) for name, run in columns.items())
         )
+        over_slices = running.windows_over(self.keys, [SLICE])
         handed_on = [
-            run.carried(F.col(carries[name]), self.keys, SLICE).alias(carries[name])
+            run.carried(F.col(carries[name]), over_slices).alias(carries[name])
             for name, run in columns.items()
         ]
         carried = lookup_table(summaries.select(*self.partition, *handed_on))
