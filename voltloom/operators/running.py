@@ -48,6 +48,13 @@ class Running:
             return self.shortcut(self.value).over(rows(self.scope, False, None))
         return self.fold(self.value).over(rows(self.scope, self.backwards, self.up_to))
 
+    def when_cut(self, rows: Windows, carry: Column) -> Column:
+        """The final result, more cheaply, for rows that are known to lie in a real slice."""
+        if self.up_to == _LAST_ROW:
+            return carry
+        # No slice spans two sections, so all scopes can share one window.
+        return self.combine(self.per().inside(rows), carry)
+
     def carried(self, summary: Column, slices: Windows) -> Column:
         """What the other slices of the series contribute, from their summaries."""
         up_to = _LAST_ROW if self.up_to == _LAST_ROW else _ROW_BEFORE
@@ -108,6 +115,11 @@ def highest(value: ColumnOrName, strictly: bool = False, backwards: bool = False
     return _unordered(value, F.max, F.greatest, strictly, backwards)
 
 
+def all_bits(value: ColumnOrName) -> Running:
+    """The bits that are set anywhere in the whole series."""
+    return overall(_unordered(value, F.bit_or, F.coalesce, strictly=False, backwards=False))
+
+
 def row_number() -> Running:
     """The row's place from 1. It has 64 bits, where Spark's own `row_number` has 32."""
     return total(F.lit(1))

@@ -25,8 +25,8 @@ def saturating_sum(
 ) -> DataFrame:
     """The keys, the `keep` columns and the held sum of `change`, which starts from `low`."""
 
-    def composed(together: DataFrame) -> DataFrame:
-        steps = together.select(
+    def composed(rows: DataFrame) -> DataFrame:
+        steps = rows.select(
             *dict.fromkeys([*series.partition, *series.order, *keep]),
             change.cast("double").alias("_shift"),
             F.lit(float(low)).alias("_low"),
@@ -45,7 +45,6 @@ def saturating_sum(
             .groupBy(*series.partition)
             .agg(F.max_by(F.struct(*_STEP), F.struct(*series.order)).alias("step"))
             .select(*series.partition, "step.*")
-            .repartition(*series.keys)
         )
         in_order = Window.partitionBy(*series.keys).orderBy(SLICE)
         entries = _compose_along(whole_slices, series.keys, [SLICE]).select(
@@ -57,7 +56,8 @@ def saturating_sum(
 
 
 def _compose_along(steps: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Replace each step with all its key's steps so far. A key must lie in one partition."""
+    """Replace each step with all its key's steps so far."""
+    # The window also brings each key into one partition.
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
     flagged = steps.withColumn("_is_first", first).sortWithinPartitions(*keys, *order)
     return flagged.mapInArrow(_compose_batches, flagged.schema)

@@ -1,13 +1,15 @@
 """Ordered computation over keyed series, one of which may hold much of the table.
 
-A plain window sends a whole key through one task. `Series` counts the keys first and cuts only
-the long ones into slices of about equal size. Windows then run per slice. Each slice is also
-reduced to one summary row, and a window over those few rows gives what has to be carried from
-slice to slice. Short series, which are nearly all, pay for nothing but the count.
+A plain window sends a whole key through one task. `Series` estimates each key's length first and
+cuts only the long ones into slices of about equal size. Windows then run per slice. Each slice is
+also reduced to one summary row, and a window over those few rows gives what has to be carried
+from slice to slice. Short series, which are nearly all, pay for nothing but the estimate.
+
+The estimate only steers where the cuts fall. Every row is processed, and results are exact.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,18 +18,20 @@ from pyspark.sql import functions as F
 from voltloom.functions.numbers import ColumnOrName, clamp
 from voltloom.operators import running
 from voltloom.operators.running import Running
-from voltloom.operators.staging import lookup_table, pin_measured, scan_filter
+from voltloom.operators.staging import lookup_table, pin_as_table, pin_measured, scan_filter
 from voltloom.session import long_series_rows
 
 SLICE = "_slice"
-SIZE = "_size"
+# The slice number of a series that stays whole. Real slices count from 1.
+_UNCUT = 0
 
 # Slices are much shorter than a long series, so that hashing spreads them evenly over tasks.
 _SLICES_AT_LEAST = 16
 _MOST_SLICE_ROWS = 2_000_000
 # Cuts follow this many quantiles of the positions, and are evenly spaced between them.
 _QUANTILES = 64
-_SAMPLES_PER_SLICE = 500
+# Lengths are estimated from about this many positions of the shortest series that is cut.
+_PROBES = 400
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,7 @@ class Series:
     position: str
     sections: tuple[str, ...] = ()
     ties: tuple[str, ...] = ()
-    # The same plan as `rows` for the cut series alone; None if no series is cut.
+    # The same rows for the cut series alone; None if no series is cut.
     long_rows: DataFrame | None = None
     clustered: bool = False
 
@@ -52,27 +56,32 @@ class Series:
         sections: Sequence[str] = (),
         ties: Sequence[str] = (),
         source: str | None = None,
-        sizes: DataFrame | None = None,
+        probe: DataFrame | None = None,
+        outline: DataFrame | None = None,
     ) -> "Series":
         """Measure the series and cut the long ones.
 
-        Keys, sections and the numeric position must not be null. `source` names a column by
-        which storage can skip data, so that the extra passes over long series read only their
-        sources. `sizes` saves the counting pass: it has a `SIZE` per key, section and source.
+        Keys, sections and the numeric position must not be null. The last three arguments only
+        save work. `source` names a column by which storage can skip data, so that the extra
+        passes over long series read only their sources. `probe` is a cheaper plan with about
+        the same positions as `rows`. `outline` lists every key's sections and their sources.
         """
         whole = cls(rows, tuple(keys), position, tuple(sections), tuple(ties))
-        if sizes is None:
-            grain = dict.fromkeys([*keys, *sections, *([source] if source else [])])
-            sizes = rows.groupBy(*grain).agg(F.count("*").alias(SIZE))
-        length = F.sum(SIZE).over(Window.partitionBy(*keys)) if sections else F.col(SIZE)
-        sizes, measured = pin_measured(
-            sizes.withColumn("_length", length), total=F.sum(SIZE), longest=F.max("_length")
+        probe = rows if probe is None else probe
+        # Without sections a key has one source, so its length can carry that along.
+        grain = dict.fromkeys([*keys, source] if source and not sections else keys)
+        lengths, measured = pin_measured(
+            whole._estimate(probe, [*grain]), total=F.sum("_length"), longest=F.max("_length")
         )
         limit = long_series_rows(rows.sparkSession, measured["total"] or 0)
         if (measured["longest"] or 0) <= limit:
             return whole
+        long = lengths.where(F.col("_length") > limit)
+        if sections:
+            long = (rows if outline is None else outline).join(long, [*keys], "left_semi")
+        nearby = scan_filter(long, source) if source else F.lit(True)
         per_slice = min(math.ceil(limit / _SLICES_AT_LEAST), _MOST_SLICE_ROWS)
-        return whole._cut(sizes.where(F.col("_length") > limit), per_slice, source)
+        return whole._cut(lookup_table(whole._pieces(probe.where(nearby), long, per_slice)), nearby)
 
     @property
     def partition(self) -> list[str]:
@@ -105,39 +114,37 @@ class Series:
         return replace(self, keys=(*self.keys, *keys), sections=sections)
 
     def cluster(self) -> "Series":
-        """Bring each slice together. All later scans share this one shuffle."""
+        """Bring each slice together. All later scans share this one shuffle.
+
+        Every scan also summarizes the long series, so their rows are computed once and stored.
+        """
         if self.clustered:
             return self
-        together = self.transform(lambda rows: rows.repartition(*self.partition))
-        return replace(together, clustered=True)
+        rows, long_rows = self.rows, self.long_rows
+        if long_rows is not None:
+            long_rows = pin_as_table(long_rows, "long-series")
+            rows = rows.where(F.col(SLICE) == _UNCUT).unionByName(long_rows)
+        together = rows.repartition(*self.partition)
+        return replace(self, rows=together, long_rows=long_rows, clustered=True)
 
     def scan(self, **columns: Running) -> "Series":
         """Add running values, exactly as one window over each whole series would."""
+        series = self.cluster()
         over_rows = running.windows_over(self.partition, self.order)
-        inside = {name: run.inside(over_rows) for name, run in columns.items()}
-        if self.long_rows is None:
-            return self.cluster().with_columns(**inside)
+        if series.long_rows is None:
+            whole = {name: run.inside(over_rows) for name, run in columns.items()}
+            return series.with_columns(**whole)
 
-        carries = {name: f"_carried_{name}" for name in columns}
-        place = F.struct(self.position, *self.ties) if self.ties else F.col(self.position)
-        summaries = self.long_rows.groupBy(*self.partition, *self.sections).agg(
-            *(run.summarize(run.value, place).alias(carries[name]) for name, run in columns.items())
-        )
-        over_slices = running.windows_over(self.keys, [SLICE])
-        handed_on = [
-            run.carried(F.col(carries[name]), over_slices).alias(carries[name])
-            for name, run in columns.items()
-        ]
-        carried = lookup_table(summaries.select(*self.partition, *handed_on))
-        combined = {
-            name: run.combine(inside[name], F.col(carries[name])) for name, run in columns.items()
-        }
+        carries = lookup_table(series._carries(columns))
 
-        def complete(rows: DataFrame) -> DataFrame:
-            joined = rows.join(carried, self.partition, "left")
-            return joined.withColumns(combined).drop(*carries.values())
+        def completed(rows: DataFrame, finish: Callable[[Running, Column], Column]) -> DataFrame:
+            values = {name: finish(run, F.col(_carry(name))) for name, run in columns.items()}
+            joined = rows.join(carries, self.partition, "left")
+            return joined.withColumns(values).drop(*map(_carry, columns))
 
-        return self.cluster().transform(complete)
+        rows = completed(series.rows, lambda run, carry: run.combine(run.inside(over_rows), carry))
+        long_rows = completed(series.long_rows, lambda run, carry: run.when_cut(over_rows, carry))
+        return replace(series, rows=rows, long_rows=long_rows)
 
     def label_runs(
         self, name: str, alike: Sequence[ColumnOrName], label: str | None = None
@@ -153,9 +160,28 @@ class Series:
         first = running.latest(F.when(begins, F.col(label or self.position)))
         return compared.scan(**{name: first}).transform(lambda rows: rows.drop("_alike", "_before"))
 
-    def _cut(self, long_sizes: DataFrame, per_slice: int, source: str | None) -> "Series":
-        nearby = self.rows.where(scan_filter(long_sizes, source)) if source else self.rows
-        pieces = lookup_table(self._pieces(nearby, long_sizes, per_slice))
+    def _carries(self, columns: Mapping[str, Running]) -> DataFrame:
+        """One row per slice, with what each running value gets from the other slices."""
+        place = F.struct(self.position, *self.ties) if self.ties else F.col(self.position)
+        runs = {_carry(name): run for name, run in columns.items()}
+        summaries = self.long_rows.groupBy(*self.partition, *self.sections).agg(
+            *(run.summarize(run.value, place).alias(name) for name, run in runs.items())
+        )
+        over_slices = running.windows_over(self.keys, [SLICE])
+        carried = (run.carried(F.col(name), over_slices).alias(name) for name, run in runs.items())
+        return summaries.select(*self.partition, *carried)
+
+    def _estimate(self, rows: DataFrame, grain: Sequence[str], *more: Column) -> DataFrame:
+        """About how many distinct places each group has, as `_length`, from a share of them.
+
+        Unlike random sampling, a hash of the position is a filter that moves below joins.
+        """
+        stride = max(long_series_rows(rows.sparkSession, 0) // _PROBES, 1)
+        probed = rows.where(F.xxhash64(self.position) % stride == 0)
+        places = probed.select(*dict.fromkeys([*grain, *self.order])).distinct()
+        return places.groupBy(*grain).agg((F.count("*") * stride).alias("_length"), *more)
+
+    def _cut(self, pieces: DataFrame, nearby: Column) -> "Series":
         section = [*self.keys, *self.sections]
         place = F.col(self.position).cast("double")
         holds = [
@@ -165,36 +191,29 @@ class Series:
         ]
         along = F.try_divide(place - F.col("_low"), F.col("_high") - F.col("_low"))
         step = clamp(along * F.col("_slices"), 0, F.col("_slices") - 1).cast("long")
-        number = F.coalesce(F.col("_first_slice") + step, F.lit(0)).alias(SLICE)
+        number = F.coalesce(F.col("_first_slice") + step, F.lit(_UNCUT))
+        numbered = [*self.rows.columns, number.alias(SLICE)]
         return replace(
             self,
-            rows=self.rows.join(pieces, holds, "left").select(*self.rows.columns, number),
-            long_rows=nearby.join(pieces, holds).select(*self.rows.columns, number),
+            rows=self.rows.join(pieces, holds, "left").select(*numbered),
+            long_rows=self.rows.where(nearby).join(pieces, holds).select(*numbered),
         )
 
-    def _pieces(self, rows: DataFrame, long_sizes: DataFrame, per_slice: int) -> DataFrame:
-        """Stretches of about equal row count that cover each section of the long series.
-
-        The sample only steers where the cuts fall; results do not depend on it.
-        """
+    def _pieces(self, rows: DataFrame, long: DataFrame, per_slice: int) -> DataFrame:
+        """Stretches of about equal length that cover each section of the long series."""
         section = [*self.keys, *self.sections]
         fractions = [step / _QUANTILES for step in range(_QUANTILES + 1)]
-        long_sections = long_sizes.groupBy(*section).agg(F.sum(SIZE).alias(SIZE))
-        quantiles = (
-            rows.select(*section, F.col(self.position).cast("double").alias("_place"))
-            .sample(min(1.0, _SAMPLES_PER_SLICE / per_slice), seed=0)
-            .join(long_sections, section, "left_semi")
-            .groupBy(*section)
-            .agg(F.percentile_approx("_place", fractions).alias("_quantiles"))
-        )
-        wanted = F.greatest(F.ceil(F.col(SIZE) / per_slice), F.lit(1))
+        quantiles = F.percentile_approx(F.col(self.position).cast("double"), fractions)
+        long_sections = long.select(*section).distinct()
+        own = rows.join(long_sections, section, "left_semi")
+        estimates = self._estimate(own, section, quantiles.alias("_quantiles"))
+        wanted = F.greatest(F.ceil(F.col("_length") / per_slice), F.lit(1))
         count = F.least(wanted, F.lit(_QUANTILES))
         slices = F.ceil(wanted / count)
         piece = F.col("_piece")
         in_order = Window.partitionBy(*self.keys).orderBy(*self.sections, piece)
         return (
-            long_sections.join(quantiles, section, "left")
-            .withColumn(SIZE, F.when(F.col("_quantiles").isNotNull(), F.col(SIZE)).otherwise(1))
+            long_sections.join(estimates, section, "left")
             .withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1)))
             .select(
                 *(F.col(name).alias(f"_piece_{name}") for name in section),
@@ -206,3 +225,7 @@ class Series:
                 (F.sum(slices).over(in_order) - slices + 1).alias("_first_slice"),
             )
         )
+
+
+def _carry(name: str) -> str:
+    return f"_carry_{name}"

@@ -2,30 +2,30 @@
 
 The order of the stages decides the result:
 
-1. `Timeline` puts all sources on the ticks of their segment, in one union and one aggregate.
-2. `fill` closes the gaps and derives the clocks while the marker rows are still there, because
-   a sample on a marker's tick still hands its values on, and a marker can start the clock.
-3. `without_markers` drops the marker rows.
+1. `Timeline.aligned` puts all sources on the ticks of their segment, by one union and aggregate.
+2. `Timeline.filled` closes the gaps and derives the clocks while the marker rows are still there,
+   because a sample on a marker's tick hands its values on, and a marker can start the clock.
+3. `Timeline.frame` drops the marker rows.
 
 Fills restart in every segment, `Test_Time` in every window and `Data_Point` in every unit.
 """
 
 from dataclasses import dataclass, field
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltloom.functions import signals, ticks
 from voltloom.functions.signals import READING_SIGNALS
-from voltloom.keys import SEGMENT, UNIT
+from voltloom.keys import UNIT
 from voltloom.operators import running
 from voltloom.operators.intervals import IntervalIndex
-from voltloom.operators.series import SIZE, Series
+from voltloom.operators.running import Running
+from voltloom.operators.series import Series
 from voltloom.operators.unions import stack
-from voltloom.plans.signals import markers, readings, temperature
-from voltloom.sources.schemas import schema_of
+from voltloom.plans.signals import markers, readings, seeds, temperature
+from voltloom.sources.schemas import MEASUREMENT_TABLES, schema_of
 from voltloom.sources.tables import Tables
 
 # The columns that tell a unit's segments apart, in order.
@@ -85,97 +85,92 @@ class Timeline:
     segments: IntervalIndex
     layout: Layout = STANDARD
 
-    @cached_property
-    def active(self) -> IntervalIndex:
-        """The census of the segments with readings. The others give no rows at all."""
-        measured = (self.tables[name] for name in ("readings", "aux_readings", "step_events"))
-        counted = readings.census(self.segments, *measured)
-        return IntervalIndex.of(counted.where(readings.has_readings()))
-
-    def aligned(self) -> DataFrame:
-        """One sparse row per segment and tick."""
-        return self._stacked().groupBy(*SEGMENT, "date_time").agg(*self._cells())
-
-    def series(self) -> Series:
-        """The `aligned` rows as one ordered series per unit."""
-        size = F.col("n_readings") + F.col("n_aux") + F.col("n_events")
-        sizes = self.active.intervals.select(*SEGMENT, "db", size.alias(SIZE))
-        stacked = Series.of(self._stacked(), UNIT, sections=SECTIONS, source="db", sizes=sizes)
-        return stacked.per_position(*self._cells())
+    def aligned(self, **scans: Running) -> Series:
+        """Per unit, one sparse row for each segment and tick.
+
+        Further `scans` of each segment share the pass that this needs anyway.
+        """
+        ticked = (readings.as_channel_rows(self.tables[name]) for name in MEASUREMENT_TABLES)
+        stacked = Series.of(
+            self._stacked(),
+            UNIT,
+            sections=SECTIONS,
+            source="db",
+            probe=readings.in_segments(stack(ticked).drop("test_id"), self.segments),
+            outline=self.segments.intervals,
+        )
+        wide = stacked.per_position(
+            *(F.max(name).alias(name) for name in (*LABELS, *self.layout.shelf_signals)),
+            *signals.first_sent_per_signal(READING_SIGNALS | self.layout.probe_signals),
+            seeds.codes_on_tick(),
+        )
+        scans |= seeds.segment_scans()
+        return seeds.sow(wide.scan(**{name: run.per(*SECTIONS) for name, run in scans.items()}))
+
+    def filled(self) -> Series:
+        """Each gap with its column's previous value in the segment, else its next; and the clocks.
+
+        Once values are carried forwards, only leading gaps remain, and their next value is the
+        segment's first. So both directions take a single sort.
+        """
+        on_marker = F.isnotnull("Step_Index")
+        values = {name: F.col(name) for name in (*LABELS, *self.layout.signals)}
+        values["step_start"] = F.when(on_marker, F.col("date_time"))
+        scanned = self.aligned(
+            **{carried(name): running.latest(value) for name, value in values.items()},
+            **{f"{name}_first": running.earliest(value) for name, value in values.items()},
+        )
+        columns = {name: F.coalesce(carried(name), f"{name}_first") for name in values}
+        columns |= {measured(name): values[name] for name in self.layout.signals}
+        # The scans ran before the zeros were sown, so those are spread here.
+        is_sown = F.col("date_time") >= F.col("first_reading")
+        for name in seeds.SEEDED:
+            zero = F.when(seeds.is_seeded(name), 0.0)
+            columns[name] = F.coalesce(columns[name], zero)
+            columns[carried(name)] = F.coalesce(carried(name), F.when(is_sown, zero))
+        return _with_clocks(scanned.with_columns(**columns, on_marker=on_marker))
 
     def frame(self) -> Series:
         """The finished rows, still with their segment and exact tick."""
-        return without_markers(fill(self.series(), self.layout))
+        return self.filled().where(~F.col("on_marker"))
 
     def _stacked(self) -> DataFrame:
         aux_readings = self.tables["aux_readings"]
-        samples = self.tables["readings"].where(signals.is_known())
-        if self.layout.probe_signals:
-            wanted = F.col("data_type").isin(*self.layout.probe_signals)
-            samples = samples.unionByName(readings.as_channel_rows(aux_readings.where(wanted)))
+        probed = aux_readings.where(F.col("data_type").isin([*self.layout.probe_signals]))
+        samples = seeds.coded(self.tables["readings"]).unionByName(readings.as_channel_rows(probed))
         sources = [
-            readings.in_segments(samples, self.active),
-            readings.zero_seeds(self.active.intervals),
-            markers.step_markers(self.tables["step_events"], self.active),
+            readings.in_segments(samples, self.segments),
+            markers.step_markers(self.tables["step_events"], self.segments),
         ]
         if self.layout.with_shelf:
-            sources.append(temperature.same_scan(aux_readings, self.active))
+            sources.append(temperature.same_scan(aux_readings, self.segments))
         return stack(sources)
 
-    def _cells(self) -> list[Column]:
-        return [
-            *(F.max(name).alias(name) for name in LABELS),
-            *signals.first_sent_per_signal(READING_SIGNALS | self.layout.probe_signals),
-            *(F.max(name).alias(name) for name in self.layout.shelf_signals),
-        ]
-
 
 def measured(name: str) -> str:
-    """The column of `fill` that holds a signal's value on the row's own tick."""
+    """The column of filled rows that holds a signal's value on the row's own tick."""
     return f"{name}_measured"
 
 
 def carried(name: str) -> str:
-    """The column of `fill` that holds a signal's value filled forwards only."""
+    """The column of filled rows that holds a signal's value filled forwards only."""
     return f"{name}_carried"
 
 
-def fill(timeline: Series, layout: Layout = STANDARD) -> Series:
-    """Give each gap its column's previous value in the segment, else its next; add the clocks.
-
-    Once values are carried forwards, only leading gaps remain, and their next value is the
-    segment's first. So both directions take a single sort.
-    """
-    columns = [*LABELS, *layout.signals]
+def _with_clocks(filled: Series) -> Series:
     tick = F.col("date_time")
-    on_marker = F.isnotnull("Step_Index")
-    values = {name: F.col(name) for name in columns} | {"step_start": F.when(on_marker, tick)}
-    scanned = timeline.scan(
-        **{carried(name): running.latest(value).per(*SECTIONS) for name, value in values.items()},
-        **{_first(name): running.earliest(value).per(*SECTIONS) for name, value in values.items()},
+    counted = filled.scan(
         window_start=running.earliest(tick).per("window_no"),
-        samples_so_far=running.total((~on_marker).cast("long")),
+        samples_so_far=running.total((~F.col("on_marker")).cast("long")),
     )
-    filled = {name: F.coalesce(carried(name), _first(name)) for name in values}
-    return scanned.with_columns(
-        **{measured(name): F.col(name) for name in layout.signals},
-        **filled,
-        on_marker=on_marker,
+    return counted.with_columns(
         Data_Point=F.col("samples_so_far") - 1,
         Test_Time=ticks.to_seconds(tick - F.col("window_start")),
         DateTime=ticks.to_seconds(tick),
-        Step_Time=ticks.to_seconds(tick - filled["step_start"]),
+        Step_Time=ticks.to_seconds(tick - F.col("step_start")),
     )
 
 
-def _first(name: str) -> str:
-    return f"{name}_first"
-
-
-def without_markers(filled: Series) -> Series:
-    return filled.where(~F.col("on_marker"))
-
-
 def project(frame: DataFrame, layout: Layout = STANDARD) -> DataFrame:
     """The published columns of the frame, in their order."""
     zeros = {name: F.lit(0).alias(name) for name in layout.placeholders}

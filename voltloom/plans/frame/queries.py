@@ -49,7 +49,8 @@ def frame_projection(spark: SparkSession, data_dir: str, now: int = AS_OF) -> Da
 
 def align_streams(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """Signals, cell temperature and step markers on one timeline, before any gap is filled."""
-    return Lab.open(spark, data_dir, now).timeline().aligned()
+    aligned = Lab.open(spark, data_dir, now).timeline().aligned()
+    return aligned.rows.select(*_PLACE, *LABELS, *STANDARD.signals)
 
 
 def forward_fill(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
@@ -99,7 +100,7 @@ def frame_resample(
 ) -> DataFrame:
     """Each run on a regular clock, with voltage and temperature interpolated."""
     timeline = Lab.open(spark, data_dir, now).timeline()
-    return views.resample(timeline.series(), period_seconds * ticks.SECOND)
+    return views.resample(timeline.aligned(), period_seconds * ticks.SECOND)
 
 
 def plot_envelope(
@@ -111,8 +112,8 @@ def plot_envelope(
 
 def fill_provenance(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """How much of each exported column was measured, and how much filled in or made up."""
-    return views.provenance(Lab.open(spark, data_dir, now).timeline())
+    return views.provenance(Lab.open(spark, data_dir, now).frame.rows, STANDARD.signals)
 
 
 def _filled(spark: SparkSession, data_dir: str, now: int) -> DataFrame:
-    return assembly.fill(Lab.open(spark, data_dir, now).timeline().series()).rows
+    return Lab.open(spark, data_dir, now).timeline().filled().rows

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.numbers import floor_to, whole_quotient
-from voltloom.functions.signals import READING_SIGNALS
 from voltloom.keys import SEGMENT, UNIT
 from voltloom.operators import running
 from voltloom.operators.series import Series
 from voltloom.plans.frame import assembly
-from voltloom.plans.frame.assembly import SECTIONS, Timeline
-from voltloom.plans.signals import readings
+from voltloom.plans.frame.assembly import SECTIONS
+from voltloom.plans.signals import seeds
 
 # These change in steps, so they keep their value between samples.
 _HELD = ["Step_Index", "Cycle_Index", "Current"]
@@ -79,18 +78,12 @@ def envelope(frame: Series, buckets: int) -> DataFrame:
     )
 
 
-def provenance(timeline: Timeline) -> DataFrame:
+def provenance(frame: DataFrame, signals: list[str]) -> DataFrame:
     """Per unit and signal, how many exported values are missing, made up, measured or filled."""
-    signals = timeline.layout.signals
     stages = [[assembly.measured(name), assembly.carried(name), name] for name in signals]
-    counted = (
-        timeline.frame()
-        .rows.groupBy(*SEGMENT)
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.count(column).alias(column) for columns in stages for column in columns),
-        )
-        .join(timeline.active.intervals.select(*SEGMENT, "logged"), SEGMENT)
+    counted = frame.groupBy(*UNIT, "logged").agg(
+        F.count("*").alias("n_rows"),
+        *(F.count(column).alias(column) for columns in stages for column in columns),
     )
     classes = counted.select(*UNIT, F.inline(F.array(*map(_classes, signals))))
     counts = [name for name in classes.columns if name.startswith("n_")]
@@ -99,8 +92,7 @@ def provenance(timeline: Timeline) -> DataFrame:
 
 def _classes(signal: str) -> Column:
     """Split a segment's rows, given how many had a value after each stage of the fill."""
-    seeded = {READING_SIGNALS[code]: readings.lacks(F.lit(code)) for code in readings.SEEDED_CODES}
-    made_up = seeded.get(signal, F.lit(False))
+    made_up = seeds.is_seeded(signal)
     measured, carried = F.col(assembly.measured(signal)), F.col(assembly.carried(signal))
 
     def if_logged(count: Column) -> Column:

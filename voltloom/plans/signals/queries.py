@@ -7,7 +7,7 @@ from voltloom.functions import signals, ticks
 from voltloom.functions.numbers import nan_as_null
 from voltloom.keys import CHANNEL, SEGMENT
 from voltloom.plans.lab import AS_OF, Lab
-from voltloom.plans.signals import markers, readings, temperature
+from voltloom.plans.signals import markers, readings, seeds, temperature
 from voltloom.sources.tables import read_table
 
 
@@ -40,7 +40,7 @@ def nonempty_segments(spark: SparkSession, data_dir: str, now: int = AS_OF) -> D
     """The segments that hold readings. Only these reach an export."""
     lab = Lab.open(spark, data_dir, now)
     counted = readings.census(lab.segments, lab["readings"])
-    return counted.where(readings.has_readings()).drop("logged")
+    return counted.where(seeds.has_readings()).drop("logged")
 
 
 def readings_scan(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
@@ -101,8 +101,7 @@ def named_samples(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataF
 def zero_seeds(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """The zeros that stand in for signals that a segment never logged."""
     lab = Lab.open(spark, data_dir, now)
-    seeds = readings.zero_seeds(readings.census(lab.segments, lab["readings"]))
-    return seeds.select(*SEGMENT, "data_type", "date_time", "data_value")
+    return seeds.listed(readings.census(lab.segments, lab["readings"]))
 
 
 def pivot_signals(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
@@ -114,7 +113,7 @@ def pivot_signals(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataF
 def pivot_signals_unseeded(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """One wide row per segment and tick, with measured values only."""
     lab = Lab.open(spark, data_dir, now)
-    return readings.pivot(readings.known_readings(lab["readings"], lab.segments))
+    return readings.pivot(lab["readings"], lab.segments)
 
 
 def step_markers(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:

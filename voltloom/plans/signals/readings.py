@@ -4,7 +4,7 @@ A reading carries no test id. It belongs to every segment that has its database
 whose bounds, both excluded, hold its tick.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions import signals
@@ -16,9 +16,7 @@ from voltloom.operators.intervals import IntervalIndex
 from voltloom.operators.series import Series
 from voltloom.operators.staging import join_side
 from voltloom.operators.unions import stack
-
-# A missing current stays missing, since a zero would turn the whole segment into a rest.
-SEEDED_CODES = [code for code in READING_SIGNALS if code != signals.CURRENT]
+from voltloom.plans.signals import seeds
 
 # 2**14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -47,9 +45,9 @@ def census(
     """Every segment with what it holds, from one pass that reads no values.
 
     Adds `n_readings`, `n_aux` and `n_events` for the tables passed, the tick of the
-    `first_reading`, and the known codes that were `logged` as a bit set.
+    `first_reading`, and the codes that were `logged` as a bit set.
     """
-    tables = {"n_readings": (readings, F.when(signals.is_known(), _bit(F.col("data_type"))))}
+    tables = {"n_readings": (seeds.coded(readings), seeds.bit(F.col("data_type")))}
     if aux_readings is not None:
         tables["n_aux"] = (as_channel_rows(aux_readings), F.lit(None))
     if step_events is not None:
@@ -73,42 +71,20 @@ def census(
     return described.fillna(0, [*tables, "logged"])
 
 
-def has_readings() -> Column:
-    """Whether a `census` row stands for a segment with readings of any code."""
-    return F.col("n_readings") > 0
-
-
-def lacks(code: Column) -> Column:
-    """Whether a `census` row stands for a segment without any row of this code."""
-    return F.col("logged").bitwiseAND(_bit(code)) == 0
-
-
-def _bit(code: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), code)
-
-
-def zero_seeds(counted: DataFrame) -> DataFrame:
-    """One zero, at the segment's first reading, for each signal that a segment never logged."""
-    codes = F.explode(F.lit(SEEDED_CODES)).alias("data_type")
-    return (
-        counted.where(has_readings())
-        .select(*SEGMENT, "db", F.col("first_reading").alias("date_time"), "logged", codes)
-        .where(lacks(F.col("data_type")))
-        .drop("logged")
-        .withColumns({"data_value": F.lit(0.0), "src_seq": F.lit(0).cast("long")})
-    )
-
-
-def pivot(samples: DataFrame) -> DataFrame:
+def pivot(readings: DataFrame, segments: IntervalIndex) -> DataFrame:
     """One wide row per segment and tick, holding the first value sent for each signal."""
     columns = signals.first_sent_per_signal(READING_SIGNALS)
-    return samples.groupBy(*SEGMENT, "date_time").agg(*columns)
+    return known_readings(readings, segments).groupBy(*SEGMENT, "date_time").agg(*columns)
 
 
 def seeded_pivot(readings: DataFrame, segments: IntervalIndex) -> DataFrame:
-    """The `pivot` of the known readings together with their `zero_seeds`."""
-    seeds = zero_seeds(census(segments, readings))
-    return pivot(known_readings(readings, segments).unionByName(seeds))
+    """The `pivot`, with a zero for each signal that a segment never logged."""
+    wide = (
+        Series.of(in_segments(seeds.coded(readings), segments), SEGMENT, source="db")
+        .per_position(*signals.first_sent_per_signal(READING_SIGNALS), seeds.codes_on_tick())
+        .scan(**seeds.segment_scans())
+    )
+    return seeds.sow(wide).rows.select(*SEGMENT, "date_time", *READING_SIGNALS.values())
 
 
 def first_values(readings: DataFrame, segments: IntervalIndex) -> DataFrame:

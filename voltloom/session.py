@@ -6,7 +6,7 @@ BROADCAST_BYTES = "spark.voltloom.broadcastBytes"
 LONG_SERIES_ROWS = "spark.voltloom.longSeriesRows"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_SHORTEST_LONG_SERIES = 200_000
+_SHORTEST_LONG_SERIES = 100_000
 
 
 def build_session(
@@ -35,7 +35,7 @@ def local_session(
     cores: int, memory: str = "6g", settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session that is sized for one machine and small files."""
-    collector = f"-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms{memory}"
+    collector = f"-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms{memory} -Xmn600m"
     sized = {
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": collector,
