@@ -1,28 +1,12 @@
-"""Temporary session settings."""
+"""Session settings under which small data gets the plans of large data."""
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from voltloom.session import BROADCAST_BYTES, LONG_SERIES_ROWS
-
-
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+from voltloom.session import BROADCAST_BYTES, LONG_SERIES_ROWS, temporarily
 
 
 def as_if_huge(spark: SparkSession, long_from: int = 10) -> AbstractContextManager[None]:
     """Cut even short series into slices, and let no measured table be broadcast."""
-    return settings(spark, {LONG_SERIES_ROWS: str(long_from), BROADCAST_BYTES: "0"})
+    return temporarily(spark, {LONG_SERIES_ROWS: str(long_from), BROADCAST_BYTES: "0"})

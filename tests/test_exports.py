@@ -56,8 +56,9 @@ def lines(export: Path) -> list[list[str]]:
     return [parts[0][0], *(record for part in parts for record in part[1:])]
 
 
-def test_a_series_is_plain_csv(spark, lab, tmp_path, out):
+def test_a_short_series_is_one_plain_csv_file(spark, lab, tmp_path, out):
     export_frame_csv(spark, lab.write(tmp_path), out_dir=str(out))
+    assert len([*out.glob("series/*/*.csv")]) == 1
     header, *records = lines(out / "series/export=demo_CH1")
     assert ",".join(header) == (
         "Data_Point,Test_Time,DateTime,Step_Time,Step_Index,Cycle_Index,Current,Voltage,"
@@ -69,7 +70,9 @@ def test_a_series_is_plain_csv(spark, lab, tmp_path, out):
 
 
 def test_part_files_give_every_export_in_row_order(spark, messy_dir, out, either_scale):
-    export_frame_csv(spark, messy_dir, out_dir=str(out))
+    lab = Lab.open(spark, messy_dir)
+    ExportFolder(spark, str(out), block_rows=10).write_series(lab.frame.rows, lab.units)
+    assert len([*out.glob("series/*/*.csv")]) > len([*out.glob("series/export=*")])
     for export in out.glob("series/export=*"):
         numbers = [int(record[0]) for record in lines(export)[1:]]
         assert numbers == [*range(len(numbers))]

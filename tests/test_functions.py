@@ -5,8 +5,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from tests.sessions import settings
 from voltloom.functions import names, signals, ticks
+from voltloom.session import temporarily
 
 
 def evaluate(spark, expression, values, kind):
@@ -43,6 +43,6 @@ def test_overlong_names_get_short_distinct_folders(spark):
 
 
 def test_days_are_utc_in_any_time_zone(spark):
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with temporarily(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         days = evaluate(spark, ticks.to_date, [-1, 0, ticks.DAY - 1, ticks.DAY], "bigint")
     assert [(day - datetime.date(1970, 1, 1)).days for day in days] == [-1, 0, 0, 1]

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.sessions import as_if_huge, settings
+from tests.sessions import as_if_huge
 from voltloom.operators.staging import lookup_table, scratch_path, shared_folder
 from voltloom.plans.cycles.queries import cycle_summary, step_summary
 from voltloom.plans.frame.queries import full_frame
 from voltloom.plans.lab import Lab
 from voltloom.plans.signals.queries import readings_scan, run_segments, signal_scan
-from voltloom.session import BROADCAST_BYTES
+from voltloom.session import BROADCAST_BYTES, temporarily
 
 
 @pytest.fixture
@@ -61,7 +61,7 @@ def test_segments_are_broadcast_only_while_they_are_small(spark, lab_dir, plan_o
 @pytest.mark.parametrize("letters, is_broadcast", [(1, True), (5000, False)])
 def test_the_size_of_a_lookup_table_counts_its_text(spark, plan_of, letters, is_broadcast):
     notes = spark.range(10).withColumn("note", F.struct(F.lit("x" * letters)))
-    with settings(spark, {BROADCAST_BYTES: "10000"}):
+    with temporarily(spark, {BROADCAST_BYTES: "10000"}):
         plan = plan_of(spark.range(100).join(lookup_table(notes), "id"))
     assert ("Broadcast" in plan) == is_broadcast
 

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.sessions import as_if_huge, settings
+from tests.sessions import as_if_huge
 from voltloom.operators import running
 from voltloom.operators.quantiles import exact_quantiles
 from voltloom.operators.saturating import saturating_sum
 from voltloom.operators.series import SLICE, Series
 from voltloom.operators.trailing import over_trailing_span
+from voltloom.session import temporarily
 
 # Beyond 2**53, where neighbouring positions are equal as doubles.
 FAR = 17_000_000_000_000_000
@@ -89,7 +90,7 @@ def test_saturating_sum_equals_a_loop_across_arrow_batches(spark, rows, samples,
         steps = (value or 0 for value in values[: place + 1])
         return [*accumulate(steps, lambda x, step: min(max(x + step, 0), 10), initial=0)][-1]
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with temporarily(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         series = Series.of(rows, ["key"], sections=["section"])
         result = saturating_sum(series, F.zeroifnull("value"), 0, 10, "x", ["section", "date_time"])
         assert in_order(result, "x") == looped(samples, 1, held)

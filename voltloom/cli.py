@@ -16,7 +16,7 @@ from voltloom.exports.csv_files import ExportFolder
 from voltloom.exports.ledger import ledger_table
 from voltloom.plans.lab import Lab
 from voltloom.registry import named_queries
-from voltloom.session import build_session
+from voltloom.session import build_session, local_session
 from voltloom.sources.databases import CyclerServer, FolderDatabases, Landing, ServerTables
 from voltloom.sources.dumps import DumpLoader
 from voltloom.sources.jdbc import Connection
@@ -43,7 +43,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("voltloom").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    spark = local_session(arguments.cores) if arguments.cores else SparkSession.getActiveSession()
+    arguments.run(spark or build_session(), arguments)
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,12 +124,13 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, purpose: str, **paths: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
+        added.add_argument("--cores", type=int, help="run on this machine alone, with these cores")
         for option, meaning in paths.items():
             added.add_argument(f"--{option}", required=True, help=meaning)
         return added
 
     lab = "folder of tables, or a JDBC URL with {db} in place of the database name"
-    places = {"input": lab, "output": "folder of the CSV exports", "ledger": "folder of the ledger"}
+    places = {"input": lab, "output": "folder of the CSV exports", "ledger": "its saved ledger"}
     export = command("export", _export, "export new and changed units once", **places)
     export.set_defaults(passes=1, interval=0)
     poll = command("poll", _export, "keep exports current with repeated passes", **places)

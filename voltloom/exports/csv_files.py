@@ -4,31 +4,37 @@
     <root>/metadata/export=<name>_Metadata/  the unit's rows of the catalog
     <root>/summaries/export=CycSum_<name>/   the cycle summary
 
-An export is a folder of part files, each with a header, so that many tasks can write a long
-one. Read in name order, the files give the rows in order.
+A short export is a folder with one file. A long one is written by many tasks, as part files that
+each have a header. Read in name order, the files give the rows in order.
 """
 
 import csv
 import io
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltloom.functions.names import from_folder, is_shortened, quoted, to_folder
-from voltloom.functions.numbers import nan_as_null
-from voltloom.functions.signals import LABELS
+from voltloom.functions.numbers import floor_div, nan_as_null
+from voltloom.functions.signals import label
 from voltloom.keys import UNIT
 from voltloom.operators.staging import cached, join_side, pin, pin_measured, row_bytes
 from voltloom.plans.catalog.windows import window_records
 from voltloom.plans.cycles.summary import MEASURES, summarize_cycles, summary_schema
-from voltloom.plans.frame.assembly import STANDARD, Layout, project, record_lengths
-from voltloom.session import shuffle_partitions
+from voltloom.plans.frame.assembly import STANDARD, Layout, project, record_length
 from voltloom.sources.files import Folder
 
 _EXPORT = "export"
+# An export name spelled as a folder, and the table of the names that were too long for that.
+_STEM = "_stem"
 _LONG_NAMES = "long_names"
+_ROWS_PER_TASK = 2_000_000
+# Creating a file costs about as much as writing this many rows.
+_ROWS_PER_NEW_FILE = 2_000
+# Spark numbers part files with five digits; more would not sort by name.
+_MOST_TASKS = 100_000
 # RFC 4180, with text kept exactly as it is.
 _DIALECT = {
     "header": True,
@@ -42,6 +48,8 @@ _DIALECT = {
 @dataclass(frozen=True)
 class _Kind:
     folder: str
+    # The column that numbers an export's rows from 0.
+    order: str
     prefix: str = ""
     suffix: str = ""
 
@@ -53,43 +61,42 @@ class _Kind:
         return F.col(folder).substr(F.lit(len(self.prefix) + 1), length)
 
 
-_SERIES = _Kind("series")
-_METADATA = _Kind("metadata", suffix="_Metadata")
-_SUMMARIES = _Kind("summaries", prefix="CycSum_")
+_SERIES = _Kind("series", "Data_Point")
+_METADATA = _Kind("metadata", "row_index", suffix="_Metadata")
+_SUMMARIES = _Kind("summaries", "row_index", prefix="CycSum_")
 
 
 class ExportFolder:
     """The exports under one root.
 
     Every `write_` method replaces the exports of exactly the `units` given, which need the
-    unit's key and `export_name`. A unit without rows is left with a header alone.
+    unit's key and `export_name`. A unit without rows is left with a header alone. Exports are
+    divided into files only at multiples of `block_rows`.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, block_rows: int = 50_000):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.block_rows = block_rows
 
     def write_series(
         self, frame: DataFrame, units: DataFrame, layout: Layout = STANDARD
     ) -> DataFrame:
-        """Export the units' rows of a frame. Returns the units with their `record_lengths`."""
+        """Export the units' rows of a frame. Returns them with `n_rows` and `record_length`."""
         with cached(project(frame, layout)) as rows:
-            lengths = pin(record_lengths(rows, units))
-            empty = lengths.where(F.col("frame_rows") == 0)
-            self._write(_SERIES, rows, layout.columns, "Data_Point", lengths, empty)
-        return lengths
+            return self._write(_SERIES, rows, layout.columns, units, record_length())
 
     def write_metadata(self, run_windows: DataFrame, units: DataFrame) -> None:
         """Export the units' run windows as the catalog has them, with every column."""
         rows = pin(window_records(run_windows, units).drop("export_name"))
-        empty = units.join(rows, UNIT, "left_anti")
-        self._write(_METADATA, rows, rows.columns, "row_index", units, empty)
+        self._write(_METADATA, rows, rows.columns, units)
 
     def write_summaries(self, frame: DataFrame, units: DataFrame) -> None:
         """Export the units' cycle summaries, with cycles in order of first appearance."""
-        rows = pin(summarize_cycles(frame, F.min("Data_Point").alias("first_point")))
-        empty = units.join(rows, UNIT, "left_anti")
-        self._write(_SUMMARIES, rows, ["Cycle_Index", *MEASURES], "first_point", units, empty)
+        cycles = summarize_cycles(frame, F.min("Data_Point").alias("first_point"))
+        place = F.row_number().over(Window.partitionBy(*UNIT).orderBy("first_point"))
+        rows = pin(cycles.withColumn("row_index", place - 1))
+        self._write(_SUMMARIES, rows, ["Cycle_Index", *MEASURES], units)
 
     def read_series(self, layout: Layout = STANDARD) -> DataFrame:
         """All time series as one table, each row under its `export_name`."""
@@ -104,59 +111,58 @@ class ExportFolder:
         return self._read(_SUMMARIES, summary_schema("Cycle_Index"))
 
     def _write(
-        self,
-        kind: _Kind,
-        rows: DataFrame,
-        columns: list[str],
-        order: str,
-        units: DataFrame,
-        empty: DataFrame,
-    ) -> None:
-        header = [LABELS.get(name, name) for name in columns]
-        fields = [_as_field(rows.schema[name]).alias(label) for name, label in zip(columns, header)]
-        # Ranges of rows, not of units, so a long export is shared out and its parts are in order.
+        self, kind: _Kind, rows: DataFrame, columns: list[str], units: DataFrame, *counts: Column
+    ) -> DataFrame:
+        """Returns the units with their `n_rows` and any further `counts` over their rows."""
+        sizes = rows.groupBy(*UNIT).agg(F.count("*").alias("n_rows"), *counts)
+        sized = units.join(sizes, UNIT, "left").fillna(0, sizes.columns)
+        sized = sized.withColumn(_STEM, to_folder("export_name"))
+        sized, measured = pin_measured(
+            sized,
+            size=F.sum(row_bytes(sized)),
+            work=F.zeroifnull(F.sum(F.col("n_rows") + _ROWS_PER_NEW_FILE)),
+            empty=F.count_if(F.col("n_rows") == 0),
+            shortened=F.count_if(is_shortened(_STEM)),
+        )
+        if measured["shortened"]:
+            notes = sized.where(is_shortened(_STEM)).select(_STEM, "export_name")
+            notes.write.parquet(self.root / _LONG_NAMES, mode="append")
+        folders = join_side(sized.select(*UNIT, kind.folder_of(_STEM)), measured["size"])
+        tasks = max(measured["work"] // _ROWS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        self._write_rows(kind, rows.join(folders, UNIT), columns, min(tasks, _MOST_TASKS))
+        if measured["empty"]:
+            self._write_header_only(kind, sized.where(F.col("n_rows") == 0), columns)
+        return sized.drop(_STEM)
+
+    def _write_rows(self, kind: _Kind, rows: DataFrame, columns: list[str], tasks: int) -> None:
+        # Ranges of blocks, so a long export is shared out and its parts are numbered in order.
         lines = (
-            rows.join(self._stems(units), UNIT)
-            .withColumn(_EXPORT, kind.folder_of("_stem"))
-            .repartitionByRange(shuffle_partitions(self.spark), _EXPORT, order)
-            .sortWithinPartitions(_EXPORT, order)
-            .select(_EXPORT, *fields)
+            rows.repartitionByRange(tasks, _EXPORT, floor_div(kind.order, self.block_rows))
+            .sortWithinPartitions(_EXPORT, kind.order)
+            .select(_EXPORT, *(_as_field(rows.schema[name]).alias(label(name)) for name in columns))
         )
         _replacing(lines).options(**_DIALECT).csv(self.root / kind.folder)
-        self._write_header_only(kind, header, empty)
 
-    def _write_header_only(self, kind: _Kind, header: list[str], units: DataFrame) -> None:
+    def _write_header_only(self, kind: _Kind, units: DataFrame, columns: list[str]) -> None:
         """Spark writes no file for no rows, which would leave an outdated export in place."""
-        line = io.StringIO()
-        csv.writer(line, lineterminator="").writerow(header)
-        lines = units.withColumn("_stem", to_folder("export_name")).select(
-            kind.folder_of("_stem"), F.lit(line.getvalue()).alias("line")
-        )
+        header = io.StringIO()
+        csv.writer(header, lineterminator="").writerow(map(label, columns))
+        lines = units.select(kind.folder_of(_STEM), F.lit(header.getvalue()).alias("line"))
+        # The line is already CSV, so the writer must find nothing in it to quote.
         _replacing(lines).csv(self.root / kind.folder, sep="\x01", quote="")
 
-    def _stems(self, units: DataFrame) -> DataFrame:
-        """The units' names as folders, ready to join. Names too long for one are noted down."""
-        named = units.select(*UNIT, "export_name", to_folder("export_name").alias("_stem"))
-        named, measured = pin_measured(
-            named, size=F.sum(row_bytes(named)), shortened=F.count_if(is_shortened("_stem"))
-        )
-        if measured["shortened"]:
-            notes = named.where(is_shortened("_stem")).select("_stem", "export_name")
-            notes.write.parquet(self.root / _LONG_NAMES, mode="append")
-        return join_side(named.drop("export_name"), measured["size"])
-
     def _read(self, kind: _Kind, schema: T.StructType) -> DataFrame:
         has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
-        labelled = [T.StructField(LABELS.get(f.name, f.name), f.dataType) for f in schema]
+        labelled = [T.StructField(label(field.name), field.dataType) for field in schema]
         reader = self.spark.read.schema(T.StructType(labelled).add(_EXPORT, "string")).options(
             **_DIALECT, multiLine=has_text, mode="FAILFAST"
         )
         paths = [self.root / kind.folder] if self.root.holds(kind.folder) else []
         rows = reader.csv(paths).toDF(*schema.names, _EXPORT)
-        rows, name = rows.withColumn("_stem", kind.stem_of(_EXPORT)), from_folder("_stem")
+        rows, name = rows.withColumn(_STEM, kind.stem_of(_EXPORT)), from_folder(_STEM)
         if self.root.holds(_LONG_NAMES):
             notes = self.spark.read.parquet(self.root / _LONG_NAMES).distinct()
-            rows, name = rows.join(notes, "_stem", "left"), F.coalesce(name, "export_name")
+            rows, name = rows.join(notes, _STEM, "left"), F.coalesce(name, "export_name")
         return rows.select(name.alias("export_name"), *map(quoted, schema.names))
 
 

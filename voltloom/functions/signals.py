@@ -27,8 +27,7 @@ READING_SIGNALS = {
 AUX_VOLTAGE = 0
 TEMPERATURE = 1
 
-# Columns that people and CSV headers spell differently.
-LABELS = {"dV_dt": "dV/dt"}
+_LABELS = {"dV_dt": "dV/dt"}
 
 # Six shelves of eight channels carry two sensors each, numbered 49 to 60.
 FIRST_SHELF_SENSOR = 49
@@ -40,6 +39,11 @@ _CHANNELS_PER_SHELF = 8
 _COLDEST, _HOTTEST = -50, 200
 
 
+def label(column: str) -> str:
+    """A column's name as people and CSV headers spell it."""
+    return _LABELS.get(column, column)
+
+
 def is_known(code: ColumnOrName = "data_type") -> Column:
     return as_column(code).isin(*READING_SIGNALS)
 
@@ -47,9 +51,8 @@ def is_known(code: ColumnOrName = "data_type") -> Column:
 def signal_label(code: ColumnOrName = "data_type") -> Column:
     """The name of a reading's code; null for unknown codes."""
     code = as_column(code)
-    return F.coalesce(
-        *(F.when(code == known, LABELS.get(name, name)) for known, name in READING_SIGNALS.items())
-    )
+    named = (F.when(code == known, label(name)) for known, name in READING_SIGNALS.items())
+    return F.coalesce(*named)
 
 
 def first_sent(where: Column | None = None) -> Column:

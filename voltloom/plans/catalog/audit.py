@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from voltloom.functions.names import cycler_name, listed_databases
 from voltloom.functions.numbers import floor_div
 from voltloom.keys import CHANNEL, UNIT
+from voltloom.operators import running
 from voltloom.operators.intervals import IntervalIndex, merge_intervals
+from voltloom.operators.series import Series
+from voltloom.operators.staging import pin
 
 _DAY_SECONDS = 86_400
 
@@ -85,6 +88,28 @@ def overlapping_windows(segments: DataFrame) -> DataFrame:
     )
 
 
+def barcode_history(run_windows: DataFrame, now: int) -> DataFrame:
+    """The units that each cell label was used for, numbered by start.
+
+    A cell can be tested again, but not in two places at once: a use that begins while an earlier
+    one is still going `is_clash`. A stock label may be on any number of units, hence the series.
+    """
+    start, stop = F.col("first_start_datetime"), F.col("last_end_datetime")
+    uses = (
+        run_windows.where(F.col("cell_barcode") != "")
+        .groupBy("cell_barcode", *UNIT)
+        .agg(
+            F.min(start).alias("first_start"),
+            F.max(F.when(stop == 0, now).otherwise(stop)).alias("last_end"),
+        )
+    )
+    ordered = Series.of(pin(uses), ["cell_barcode"], "first_start", ties=UNIT).scan(
+        use_no=running.row_number(), busy_until=running.highest("last_end", strictly=True)
+    )
+    is_clash = F.coalesce(F.col("first_start") < F.col("busy_until"), F.lit(False))
+    return ordered.rows.select(*uses.columns, "use_no", is_clash.alias("is_clash"))
+
+
 def daily_utilization(run_windows: DataFrame, now: int) -> DataFrame:
     """How many channels each cycler kept busy on each UTC day, for how long, and at its peak.
 

@@ -124,6 +124,11 @@ def channel_utilization(spark: SparkSession, data_dir: str, now: int = AS_OF) ->
     return audit.daily_utilization(read_table(spark, data_dir, "run_windows"), now)
 
 
+def barcode_history(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
+    """Each cell label's uses in order, to tell retested cells from mislabelled ones."""
+    return audit.barcode_history(read_table(spark, data_dir, "run_windows"), now)
+
+
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog entries that would empty or distort an export."""
     lab = Lab.open(spark, data_dir)

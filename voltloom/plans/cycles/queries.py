@@ -12,6 +12,11 @@ def cycle_summary(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataF
     return Lab.open(spark, data_dir, now).cycles
 
 
+def lifetime_cycles(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
+    """Cycle numbers that keep counting where a resumed test started over from 1."""
+    return summary.lifetime_cycles(Lab.open(spark, data_dir, now).frame.rows)
+
+
 def step_summary(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """Every executed step: its length, start and end voltage, mean current and peak heat."""
     return summary.steps(Lab.open(spark, data_dir, now).frame)

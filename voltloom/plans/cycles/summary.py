@@ -66,6 +66,30 @@ def summarize_cycles(frame: DataFrame, *more: Column) -> DataFrame:
     return frame.groupBy(*CYCLE).agg(*cycle_measures(), *more)
 
 
+def lifetime_cycles(frame: DataFrame) -> DataFrame:
+    """Each window's cycles, numbered through the unit's whole life.
+
+    A resumed test sometimes counts from 1 again, and `summarize_cycles` then merges cycles that
+    lie far apart. A window whose first cycle is below the last of the window before has started
+    over, and is numbered on from there.
+    """
+    cycle, window = F.col("Cycle_Index"), F.col("window_no")
+    in_order = Window.partitionBy(*UNIT).orderBy(window, cycle)
+    set_back = F.lag(cycle).over(in_order) - cycle
+    return (
+        frame.where(cycle.isNotNull())
+        .groupBy(*WINDOW, cycle)
+        .agg(
+            F.min("Data_Point").alias("first_point"),
+            F.count("*").alias("n_rows"),
+            F.max("Discharge_Capacity").alias("Discharge_Capacity"),
+        )
+        .withColumn("skipped", F.when(set_back > 0, set_back + 1).otherwise(0))
+        .withColumn("lifetime_cycle", cycle + F.sum("skipped").over(in_order))
+        .drop("skipped")
+    )
+
+
 def efficiencies(frame: DataFrame) -> DataFrame:
     """Charge and energy out over in, and what the cell has delivered up to each cycle."""
     counters = (

@@ -12,7 +12,7 @@ Fills restart in every segment, `Test_Time` in every window and `Data_Point` in
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,9 +182,12 @@ def with_previous(frame: Series, *columns: str) -> Series:
     return frame.scan(previous=running.previous_row("date_time", *columns).per(*SECTIONS))
 
 
+def record_length() -> Column:
+    """Aggregate: the length that the ledger records, which counts only rows that have a cycle."""
+    return F.count("Cycle_Index").alias("record_length")
+
+
 def record_lengths(frame: DataFrame, units: DataFrame) -> DataFrame:
-    """The units with their `frame_rows`, and as `record_length` those that have a cycle."""
-    lengths = frame.groupBy(*UNIT).agg(
-        F.count("*").alias("frame_rows"), F.count("Cycle_Index").alias("record_length")
-    )
+    """The units with their `frame_rows` and `record_length`."""
+    lengths = frame.groupBy(*UNIT).agg(F.count("*").alias("frame_rows"), record_length())
     return units.join(lengths, UNIT, "left").fillna(0, ["frame_rows", "record_length"])

@@ -15,6 +15,11 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.sensor_health(read_table(spark, data_dir, "aux_readings"))
 
 
+def shelf_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how fast the two sensors of each shelf drift apart."""
+    return sensors.shelf_drift(read_table(spark, data_dir, "aux_readings"))
+
+
 def temperature_rise_alerts(
     spark: SparkSession, data_dir: str, degrees: float = 10.0, within_seconds: int = 3600
 ) -> DataFrame:

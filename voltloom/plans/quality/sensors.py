@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltloom.functions import signals
+from voltloom.functions import signals, ticks
+from voltloom.functions.numbers import floor_div
 from voltloom.keys import SENSOR
 from voltloom.operators import running
 from voltloom.operators.series import Series
@@ -37,6 +38,33 @@ def sensor_health(aux_readings: DataFrame) -> DataFrame:
     )
 
 
+def shelf_drift(aux_readings: DataFrame) -> DataFrame:
+    """How far each shelf's second sensor reads above its first, and how fast that changes.
+
+    The two hang side by side, so a growing difference is drift and not the room. They report on
+    different ticks, so their means are compared in each hour that has plausible values of both.
+    """
+    celsius, second = F.col("celsius"), (F.col("auxch_id") - signals.FIRST_SHELF_SENSOR) % 2
+    on_shelf = (F.col("data_type") == signals.TEMPERATURE) & signals.is_shelf_sensor()
+    difference = F.avg(F.when(second == 1, celsius)) - F.avg(F.when(second == 0, celsius))
+    shelf = (F.col("auxch_id") - second).alias("shelf_sensor")
+    return (
+        aux_readings.where(on_shelf & (F.col("date_time") > 0))
+        .groupBy(*SENSOR, "date_time")
+        .agg(signals.first_sent().alias("celsius"))
+        .where(signals.is_plausible(celsius))
+        .groupBy("db", shelf, floor_div("date_time", ticks.HOUR).alias("hour"))
+        .agg(difference.alias("difference"))
+        .where(F.isnotnull("difference"))
+        .groupBy("db", "shelf_sensor")
+        .agg(
+            F.count("*").alias("n_hours"),
+            F.avg("difference").alias("mean_difference"),
+            F.round(24 * F.regr_slope("difference", "hour"), 4).alias("degrees_per_day"),
+        )
+    )
+
+
 def rise_alerts(aux_readings: DataFrame, degrees: float, span: int) -> DataFrame:
     """The samples that lie `degrees` or more above their sensor's low of the last `span` ticks."""
     sent = signals.first_sent()

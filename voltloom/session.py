@@ -1,5 +1,8 @@
 """Spark session set-up and the library's own tuning settings."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.voltloom.broadcastBytes"
@@ -48,17 +51,31 @@ def local_session(
     return build_session(master=f"local[{cores}]", settings=sized | (settings or {}))
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def temporarily(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a block of code."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured size, in bytes, of a table that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    default = 0 if switched_off else _DEFAULT_BROADCAST_BYTES
+    return int(spark.conf.get(BROADCAST_BYTES, str(default)))
 
 
 def long_series_rows(spark: SparkSession, total_rows: int) -> int:
     """The length above which a series is cut up: by default, half of one task's fair share."""
-    fitting = max(total_rows // (2 * shuffle_partitions(spark)), _SHORTEST_LONG_SERIES)
+    share = total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fitting = max(share // 2, _SHORTEST_LONG_SERIES)
     return int(spark.conf.get(LONG_SERIES_ROWS, str(fitting)))

@@ -64,7 +64,7 @@ class StoredTable:
         commits = self._commits.names()
         if not commits:
             if set(self._root.names()) - {"commits", "data"}:
-                raise UnreadableTable(f"{self._root.path} exists, but is not a stored table")
+                raise UnreadableTable(f"{self._root.path} holds data, but no stored table")
             return Version()
         try:
             saved = json.loads(self._commits.read_text(commits[-1]))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from voltloom.functions import signals, ticks
 from voltloom.functions.numbers import floor_div, floor_to, nan_as_null
 from voltloom.keys import CHANNEL
 from voltloom.operators.intervals import merge_intervals
+from voltloom.session import temporarily
 from voltloom.sources.reading_store import append_unseen, reading_table
 from voltloom.sources.stored import StoredTable
 from voltloom.sources.tables import Tables
@@ -44,6 +46,12 @@ class ChannelBoard(TableJob):
         )
         return StoredTable(self.spark, path, columns, by_database())
 
+    def start(self, arriving: Tables, every_seconds: int | None = None) -> StreamingQuery:
+        # Every state partition writes files in every batch, and one per core holds this state.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with temporarily(self.spark, {"spark.sql.shuffle.partitions": cores}):
+            return super().start(arriving, every_seconds)
+
     def stream(self, arriving: Tables) -> DataFrame:
         def newest(code: int) -> Column:
             sent_first = F.bitwise_not("src_seq").alias("priority")
@@ -84,22 +92,17 @@ class WindowStatistics(TableJob):
 
     def stream(self, arriving: Tables) -> DataFrame:
         usable = signals.is_known() & (F.col("date_time") > 0) & _has_value()
-        return (
-            arriving["readings"]
-            .where(usable)
-            .select(
-                *CHANNEL,
-                "data_type",
-                floor_to("date_time", self.width).alias("window_start"),
-                F.lit(1).alias("n_values"),
-                *(F.col("data_value").alias(name) for name in ("min_value", "max_value", "total")),
-            )
-        )
+        window_start = floor_to("date_time", self.width).alias("window_start")
+        readings = arriving["readings"].where(usable)
+        return readings.select(*CHANNEL, "data_type", window_start, "data_value")
 
     def update(self, rows: DataFrame, batch: int) -> None:
+        of_itself = dict.fromkeys(["min_value", "max_value", "total"], F.col("data_value"))
+        singles = rows.withColumns(of_itself | {"n_values": F.lit(1)}).drop("data_value")
+
         def added_to(stored: DataFrame) -> DataFrame:
             return (
-                stored.unionByName(rows)
+                stored.unionByName(singles)
                 .groupBy(*CHANNEL, "data_type", "window_start")
                 .agg(
                     F.sum("n_values").alias("n_values"),
