@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.sessions import as_if_huge
-from voltloom.operators.staging import lookup_table, scratch_path, shared_folder
-from voltloom.plans.cycles.queries import cycle_summary, step_summary
+from voltloom.models.queries import relaxation_fit
+from voltloom.operators.lookups import Lookup
+from voltloom.operators.staging import scratch_path, shared_folder
+from voltloom.plans.cycles.queries import cycle_summary, state_of_charge, step_summary
 from voltloom.plans.frame.queries import full_frame
 from voltloom.plans.lab import Lab
 from voltloom.plans.signals.queries import readings_scan, run_segments, signal_scan
@@ -36,6 +38,16 @@ def test_all_that_follows_the_pivot_shares_one_shuffle_and_one_sort(spark, lab_d
     assert after_pivot.count("Exchange") == after_pivot.count("Sort [") == 1
 
 
+@pytest.mark.parametrize("query", [full_frame, state_of_charge, relaxation_fit])
+def test_no_shuffle_gathers_a_long_series_even_without_broadcasts(spark, messy_dir, plan_of, query):
+    with as_if_huge(spark):
+        plan = re.sub(r"#\d+L?", "", plan_of(query(spark, messy_dir)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\n(.*)", plan)
+    assert shuffles
+    for columns, feeder in shuffles:
+        assert re.search("_slice|_salt|_bin|pmod", columns) or "partial_" in feeder, columns
+
+
 def test_code_and_time_bounds_reach_the_scan(spark, lab_dir, plan_of):
     plan = plan_of(signal_scan(spark, lab_dir), "formatted")
     (pushed,) = re.findall("PushedFilters: .*", plan)
@@ -62,7 +74,7 @@ def test_segments_are_broadcast_only_while_they_are_small(spark, lab_dir, plan_o
 def test_the_size_of_a_lookup_table_counts_its_text(spark, plan_of, letters, is_broadcast):
     notes = spark.range(10).withColumn("note", F.struct(F.lit("x" * letters)))
     with temporarily(spark, {BROADCAST_BYTES: "10000"}):
-        plan = plan_of(spark.range(100).join(lookup_table(notes), "id"))
+        plan = plan_of(Lookup.of(notes).join(spark.range(100), ["id"]))
     assert ("Broadcast" in plan) == is_broadcast
 
 

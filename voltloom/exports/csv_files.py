@@ -20,7 +20,8 @@ from voltloom.functions.names import from_folder, is_shortened, quoted, to_folde
 from voltloom.functions.numbers import floor_div, nan_as_null
 from voltloom.functions.signals import label
 from voltloom.keys import UNIT
-from voltloom.operators.staging import cached, join_side, pin, pin_measured, row_bytes
+from voltloom.operators.lookups import Lookup, total_bytes
+from voltloom.operators.staging import cached, pin, pin_measured
 from voltloom.plans.catalog.windows import window_records
 from voltloom.plans.cycles.summary import MEASURES, summarize_cycles, summary_schema
 from voltloom.plans.frame.assembly import STANDARD, Layout, project, record_length
@@ -119,7 +120,7 @@ class ExportFolder:
         sized = sized.withColumn(_STEM, to_folder("export_name"))
         sized, measured = pin_measured(
             sized,
-            size=F.sum(row_bytes(sized)),
+            size=total_bytes(sized),
             work=F.zeroifnull(F.sum(F.col("n_rows") + _ROWS_PER_NEW_FILE)),
             empty=F.count_if(F.col("n_rows") == 0),
             shortened=F.count_if(is_shortened(_STEM)),
@@ -127,9 +128,10 @@ class ExportFolder:
         if measured["shortened"]:
             notes = sized.where(is_shortened(_STEM)).select(_STEM, "export_name")
             notes.write.parquet(self.root / _LONG_NAMES, mode="append")
-        folders = join_side(sized.select(*UNIT, kind.folder_of(_STEM)), measured["size"])
+        folders = Lookup(sized.select(*UNIT, kind.folder_of(_STEM)), measured["size"])
         tasks = max(measured["work"] // _ROWS_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        self._write_rows(kind, rows.join(folders, UNIT), columns, min(tasks, _MOST_TASKS))
+        placed = folders.join(rows, UNIT, spread=kind.order)
+        self._write_rows(kind, placed, columns, min(tasks, _MOST_TASKS))
         if measured["empty"]:
             self._write_header_only(kind, sized.where(F.col("n_rows") == 0), columns)
         return sized.drop(_STEM)

@@ -8,7 +8,7 @@ from voltloom.functions.numbers import clamp
 from voltloom.keys import SEGMENT, UNIT
 from voltloom.models.regression import held_out, learn
 from voltloom.operators import running
-from voltloom.operators.staging import lookup_table
+from voltloom.operators.lookups import Lookup
 from voltloom.plans.lab import Lab
 from voltloom.plans.signals import temperature
 from voltloom.plans.signals.readings import in_segments
@@ -22,8 +22,8 @@ _HIGHEST_WATTS = 20
 
 def expected_temperatures(lab: Lab) -> DataFrame:
     """Each plausible cell temperature beside the one learned from load and shelf alone."""
-    rated = lookup_table(lab.cells.select(*UNIT, "nominal_capacity"))
-    samples = _samples_with_load(lab).join(rated, UNIT, "left")
+    rated = Lookup.of(lab.cells.select(*UNIT, "nominal_capacity"))
+    samples = rated.join(_samples_with_load(lab), UNIT, "left", spread="date_time")
     shown = [*SEGMENT, "date_time", held_out(), "Temperature", "ambient"]
     examples, model = learn(samples, shown, _features(), F.col("Temperature") - F.col("ambient"))
     return examples.select(*shown, (F.col("ambient") + model.prediction()).alias("expected"))

@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltloom.operators.staging import lookup_table, pin_as_table
+from voltloom.operators.lookups import Lookup
+from voltloom.operators.staging import pin_as_table
 
 _PARAMETERS = ["offset", "scale", "shape"]
 _SCANNED_SHAPES = 80
@@ -50,7 +51,8 @@ def fit_curves(
     fits = curves.withColumn("fit", fit("curve")).select(*keys, "n_points", "fit.*")
     fitted = F.col("offset") + F.col("scale") * family.on_columns(F.col("x"), F.col("shape"))
     return (
-        points.join(lookup_table(fits), [*keys])
+        Lookup.of(fits)
+        .join(points, keys, spread="x")
         .groupBy(*fits.columns)
         .agg(F.sqrt(F.avg((F.col("y") - fitted) ** 2)).alias("rmse"))
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from voltloom.functions import ticks
 from voltloom.functions.numbers import whole_quotient
-from voltloom.operators.staging import fits_broadcast, join_side, pin_measured, row_bytes
+from voltloom.operators.lookups import Lookup, total_bytes
+from voltloom.operators.staging import pin_measured
 
 _BIN = "_bin"
 # Bin numbers wrap, so even an interval of centuries has no more copies than this.
@@ -35,7 +36,7 @@ class IntervalIndex:
         first, last = _covered_bins(ticks.DAY)
         pinned, measured = pin_measured(
             intervals,
-            size=F.sum(F.greatest(last - first + 1, F.lit(1)) * row_bytes(intervals)),
+            size=total_bytes(intervals, copies=F.greatest(last - first + 1, F.lit(1))),
             start_tick=F.min("start_tick"),
             end_tick=F.max("end_tick"),
         )
@@ -54,7 +55,7 @@ class IntervalIndex:
         The result has the rows' columns and the intervals' `bring` columns. `derived` defines
         join columns that the intervals do not store.
         """
-        width = ticks.DAY if fits_broadcast(rows.sparkSession, self.size) else ticks.HOUR
+        width = ticks.DAY if Lookup(self.intervals, self.size).is_small else ticks.HOUR
         keys = {name: (derived or {}).get(name, F.col(name)) for name in on}
         brought = [name for name in bring if name not in on]
         binned = (
@@ -78,7 +79,7 @@ class IntervalIndex:
             tick > F.col("_start"),
             tick < F.col("_end"),
         ]
-        matched = rows.join(join_side(binned, self.size), conditions, how)
+        matched = rows.join(Lookup(binned, self.size).hinted, conditions, how)
         return matched.select(*rows.columns, *brought)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltloom.functions.numbers import clamp
+from voltloom.operators.lookups import Lookup
 from voltloom.operators.series import SLICE, Series
-from voltloom.operators.staging import lookup_table
 
 _STEP = ["_shift", "_low", "_high"]
 
@@ -50,7 +50,7 @@ def saturating_sum(
         entries = _compose_along(whole_slices, series.keys, [SLICE]).select(
             *series.partition, F.lag(applied_to(start)).over(in_order).alias("_entry")
         )
-        rows = rows.join(lookup_table(entries), series.partition, "left")
+        rows = Lookup.of(entries).join(rows, series.partition, "left")
         start = F.coalesce("_entry", start)
     return rows.select(*series.keys, *keep, applied_to(start).alias(name))
 

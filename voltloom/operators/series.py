@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.numbers import ColumnOrName, clamp
 from voltloom.operators import running
+from voltloom.operators.lookups import Lookup, scan_filter
 from voltloom.operators.running import Running
-from voltloom.operators.staging import lookup_table, pin_as_table, pin_measured, scan_filter
+from voltloom.operators.staging import pin_as_table, pin_measured
 from voltloom.session import long_series_rows
 
 SLICE = "_slice"
@@ -81,7 +82,7 @@ class Series:
             long = (rows if outline is None else outline).join(long, [*keys], "left_semi")
         nearby = scan_filter(long, source) if source else F.lit(True)
         per_slice = min(math.ceil(limit / _SLICES_AT_LEAST), _MOST_SLICE_ROWS)
-        return whole._cut(lookup_table(whole._pieces(probe.where(nearby), long, per_slice)), nearby)
+        return whole._cut(Lookup.of(whole._pieces(probe.where(nearby), long, per_slice)), nearby)
 
     @property
     def partition(self) -> list[str]:
@@ -135,11 +136,11 @@ class Series:
             whole = {name: run.inside(over_rows) for name, run in columns.items()}
             return series.with_columns(**whole)
 
-        carries = lookup_table(series._carries(columns))
+        carries = Lookup.of(series._carries(columns))
 
         def completed(rows: DataFrame, finish: Callable[[Running, Column], Column]) -> DataFrame:
             values = {name: finish(run, F.col(_carry(name))) for name, run in columns.items()}
-            joined = rows.join(carries, self.partition, "left")
+            joined = carries.join(rows, self.partition, "left")
             return joined.withColumns(values).drop(*map(_carry, columns))
 
         rows = completed(series.rows, lambda run, carry: run.combine(run.inside(over_rows), carry))
@@ -181,31 +182,27 @@ class Series:
         places = probed.select(*dict.fromkeys([*grain, *self.order])).distinct()
         return places.groupBy(*grain).agg((F.count("*") * stride).alias("_length"), *more)
 
-    def _cut(self, pieces: DataFrame, nearby: Column) -> "Series":
-        section = [*self.keys, *self.sections]
-        place = F.col(self.position).cast("double")
-        holds = [
-            *(F.col(name) == F.col(f"_piece_{name}") for name in section),
-            F.col("_is_first") | (place >= F.col("_low")),
-            F.col("_is_last") | (place < F.col("_high")),
-        ]
-        along = F.try_divide(place - F.col("_low"), F.col("_high") - F.col("_low"))
+    def _cut(self, pieces: Lookup, nearby: Column) -> "Series":
+        place, low, high = F.col(self.position).cast("double"), F.col("_low"), F.col("_high")
+        holds = (F.col("_is_first") | (place >= low)) & (F.col("_is_last") | (place < high))
+        along = F.try_divide(place - low, high - low)
         step = clamp(along * F.col("_slices"), 0, F.col("_slices") - 1).cast("long")
-        number = F.coalesce(F.col("_first_slice") + step, F.lit(_UNCUT))
-        numbered = [*self.rows.columns, number.alias(SLICE)]
-        return replace(
-            self,
-            rows=self.rows.join(pieces, holds, "left").select(*numbered),
-            long_rows=self.rows.where(nearby).join(pieces, holds).select(*numbered),
-        )
+        number = F.coalesce(F.col("_first_slice") + step, F.lit(_UNCUT)).alias(SLICE)
+
+        def numbered(rows: DataFrame, how: str) -> DataFrame:
+            joined = pieces.join(rows, [*self.keys, *self.sections], how, spread=self.position)
+            return joined.where(holds | F.isnull("_first_slice")).select(*rows.columns, number)
+
+        long_rows = numbered(self.rows.where(nearby), "inner")
+        return replace(self, rows=numbered(self.rows, "left"), long_rows=long_rows)
 
     def _pieces(self, rows: DataFrame, long: DataFrame, per_slice: int) -> DataFrame:
         """Stretches of about equal length that cover each section of the long series."""
         section = [*self.keys, *self.sections]
         fractions = [step / _QUANTILES for step in range(_QUANTILES + 1)]
         quantiles = F.percentile_approx(F.col(self.position).cast("double"), fractions)
-        long_sections = long.select(*section).distinct()
-        own = rows.join(long_sections, section, "left_semi")
+        long_sections = Lookup.of(long.select(*section).distinct())
+        own = long_sections.join(rows, section, "left_semi", spread=self.position)
         estimates = self._estimate(own, section, quantiles.alias("_quantiles"))
         wanted = F.greatest(F.ceil(F.col("_length") / per_slice), F.lit(1))
         count = F.least(wanted, F.lit(_QUANTILES))
@@ -213,10 +210,10 @@ class Series:
         piece = F.col("_piece")
         in_order = Window.partitionBy(*self.keys).orderBy(*self.sections, piece)
         return (
-            long_sections.join(estimates, section, "left")
+            long_sections.table.join(estimates, section, "left")
             .withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1)))
             .select(
-                *(F.col(name).alias(f"_piece_{name}") for name in section),
+                *section,
                 (piece == 0).alias("_is_first"),
                 (piece == count - 1).alias("_is_last"),
                 F.get("_quantiles", (piece * _QUANTILES / count).cast("int")).alias("_low"),

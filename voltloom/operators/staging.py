@@ -1,4 +1,4 @@
-"""Intermediate results that outlive an executor, and broadcasts of a measured size."""
+"""Intermediate results that outlive an executor."""
 
 import tempfile
 import uuid
@@ -7,14 +7,6 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from voltloom.session import broadcast_limit
-
-_FIELD_BYTES = 8
-_ROW_OVERHEAD_BYTES = 32
-_MOST_PUSHED_VALUES = 1000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,48 +47,6 @@ def pin_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[s
     return pin(rows.observe(observation, *named)), observation.get
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The memory that each row takes in a hash table."""
-    fixed, texts = _ROW_OVERHEAD_BYTES, []
-    fields = [(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema]
-    while fields:
-        value, kind = fields.pop()
-        fixed += _FIELD_BYTES
-        if isinstance(kind, T.StructType):
-            fields += [(value[field.name], field.dataType) for field in kind]
-        elif isinstance(kind, T.StringType):
-            texts.append(F.coalesce(F.octet_length(value), F.lit(0)))
-        elif isinstance(kind, (T.ArrayType, T.MapType, T.BinaryType)):
-            raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
-    return sum(texts, F.lit(fixed).cast("long"))
-
-
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: broadcast if it measures small, shuffled otherwise."""
-    pinned, measured = pin_measured(rows, size=F.sum(row_bytes(rows)))
-    return join_side(pinned, measured["size"])
-
-
-def join_side(rows: DataFrame, size: int | None) -> DataFrame:
-    """Choose the join strategy for rows of a known size in bytes."""
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, size) else rows.hint("merge")
-
-
-def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
-    return (size or 0) <= broadcast_limit(spark)
-
-
-def scan_filter(wanted: DataFrame, column: str) -> Column:
-    """A literal filter with which a scan can skip the values that `wanted` does not have.
-
-    It only saves work ahead of a join: with too many values to list, it passes every row.
-    """
-    found = wanted.select(column).distinct().take(_MOST_PUSHED_VALUES + 1)
-    if len(found) > _MOST_PUSHED_VALUES:
-        return F.lit(True)
-    return F.col(column).isin([row[column] for row in found])
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are recomputed."""

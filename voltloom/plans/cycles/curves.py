@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from voltloom.functions import ticks
 from voltloom.functions.numbers import clamp
 from voltloom.keys import CYCLE, UNIT
+from voltloom.operators.lookups import Lookup
 from voltloom.operators.saturating import saturating_sum
 from voltloom.operators.series import Series
-from voltloom.operators.staging import lookup_table
 from voltloom.plans.frame.assembly import with_previous
 
 # The common voltage grid, in millivolts.
@@ -82,8 +82,10 @@ def discharge_grid(frame: Series) -> DataFrame:
 def state_of_charge(frame: Series, cells: DataFrame) -> DataFrame:
     """The charge counted since the start as a share of the rated capacity, held in 0 to 1."""
     rated = cells.where(F.isnotnull("nominal_capacity")).select(*UNIT, "nominal_capacity")
-    capacities = lookup_table(rated)
-    rows = with_previous(frame, "Current").transform(lambda part: part.join(capacities, UNIT))
+    capacities = Lookup.of(rated)
+    rows = with_previous(frame, "Current").transform(
+        lambda part: capacities.join(part, UNIT, spread="date_time")
+    )
     hours = ticks.to_hours(F.col("date_time") - F.col("previous.date_time"))
     change = F.zeroifnull(F.col("previous.Current") * hours / F.col("nominal_capacity"))
     return saturating_sum(rows, change, 0, 1, "soc", keep=["Data_Point"])

@@ -9,8 +9,8 @@ from voltloom.functions import signals
 from voltloom.functions.numbers import nan_as_null
 from voltloom.keys import CHANNEL, SAMPLE, UNIT
 from voltloom.operators import running
+from voltloom.operators.lookups import Lookup
 from voltloom.operators.series import Series
-from voltloom.operators.staging import lookup_table
 from voltloom.plans.cycles.summary import run_seconds
 from voltloom.plans.frame.assembly import SECTIONS
 from voltloom.plans.signals.readings import as_channel_rows
@@ -97,26 +97,23 @@ def conflicts(readings: DataFrame, aux_readings: DataFrame) -> DataFrame:
         as_channel_rows(aux_readings).withColumn("source_table", F.lit("aux_readings"))
     )
     value = nan_as_null("data_value")
-    low, high = F.col("min_value"), F.col("max_value")
-    contested = (
-        rows.groupBy(*key)
-        .agg(
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.bool_or(value.isNull()).alias("ever_missing"),
-        )
-        .where((low < high) | (F.col("ever_missing") & low.isNotNull()))
-        .select(*key)
-    )
+    low, high = F.min(value), F.max(value)
+    disagree = ((low < high) | (F.bool_or(value.isNull()) & low.isNotNull())).alias("disagree")
+    # A digest keeps the lookup small. What it lets through by chance fails the test again below.
+    digest = F.xxhash64(*key).alias("digest")
+    contested = Lookup.of(rows.groupBy(*key).agg(disagree).where("disagree").select(digest))
     return (
-        rows.join(lookup_table(contested), key, "left_semi")
+        contested.join(rows.select("*", digest), ["digest"], "left_semi", spread="src_seq")
         .groupBy(*key)
         .agg(
             F.count_distinct("src_seq").alias("n_versions"),
             signals.first_sent().alias("kept_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
+            low.alias("min_value"),
+            high.alias("max_value"),
+            disagree,
         )
+        .where("disagree")
+        .drop("disagree")
     )
 
 

@@ -13,8 +13,8 @@ from voltloom.functions.signals import READING_SIGNALS
 from voltloom.keys import CHANNEL, SEGMENT, UNIT
 from voltloom.operators import running
 from voltloom.operators.intervals import IntervalIndex
+from voltloom.operators.lookups import Lookup
 from voltloom.operators.series import Series
-from voltloom.operators.staging import join_side
 from voltloom.operators.unions import stack
 from voltloom.plans.signals import seeds
 
@@ -67,7 +67,7 @@ def census(
         )
     )
     # There is at most one count per segment, so the index's measured size bounds them too.
-    described = segments.intervals.join(join_side(counted, segments.size), SEGMENT, "left")
+    described = Lookup(counted, segments.size).join(segments.intervals, SEGMENT, "left")
     return described.fillna(0, [*tables, "logged"])
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from voltloom.functions import signals
 from voltloom.functions.numbers import nan_as_null
 from voltloom.keys import CHANNEL, SAMPLE
-from voltloom.operators.staging import lookup_table, pin_as_table
+from voltloom.operators.lookups import Lookup
+from voltloom.operators.staging import pin_as_table
 from voltloom.operators.unions import stack
 from voltloom.sources.schemas import SCHEMAS
 from voltloom.sources.stored import StoredTable
@@ -90,5 +91,6 @@ def _first_rows(sound: DataFrame) -> DataFrame:
 
 def _repeats(sound: DataFrame, firsts: DataFrame) -> DataFrame:
     """All rows but one first row of each sample. Only the resent samples are looked up."""
-    resent = lookup_table(firsts.where(F.col("n_sent") > 1).select(*SAMPLE, "first_line"))
-    return sound.join(resent, SAMPLE).where(F.col("line_no") != F.col("first_line"))
+    resent = Lookup.of(firsts.where(F.col("n_sent") > 1).select(*SAMPLE, "first_line"))
+    versions = resent.join(sound, SAMPLE, spread="line_no")
+    return versions.where(F.col("line_no") != F.col("first_line"))

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltloom.operators.staging import scan_filter
+from voltloom.operators.lookups import scan_filter
 from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS, conform, require_keys
 
 

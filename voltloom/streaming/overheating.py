@@ -7,7 +7,8 @@ from voltloom.functions import signals, ticks
 from voltloom.functions.numbers import floor_div, floor_to, nan_as_null
 from voltloom.keys import CHANNEL
 from voltloom.operators import running
-from voltloom.operators.staging import lookup_table, pin
+from voltloom.operators.lookups import Lookup
+from voltloom.operators.staging import pin
 from voltloom.operators.trailing import over_trailing_span
 from voltloom.plans.signals.readings import as_channel_rows
 from voltloom.sources.reading_store import append_unseen, reading_table
@@ -62,11 +63,11 @@ class OverheatAlerts(TableJob):
     def _stored_around(self, table: StoredTable, rows: DataFrame, offset: int) -> DataFrame:
         """At least the stored rows that lie between a row's tick and that tick plus `offset`."""
         both = F.array(self._block(), self._block() + offset)
-        blocks = lookup_table(rows.select(*CHANNEL, F.explode(both).alias("block")).distinct())
+        blocks = Lookup.of(rows.select(*CHANNEL, F.explode(both).alias("block")).distinct())
         first_day = floor_to("block", ticks.DAY)
         days = F.sequence(first_day, F.col("block") + (self.lookback - 1), F.lit(ticks.DAY))
-        stored = table.read(near=blocks.select(F.explode(days).alias("date_time")))
-        return stored.withColumn("block", self._block()).join(blocks, _BLOCK, "left_semi")
+        stored = table.read(near=blocks.table.select(F.explode(days).alias("date_time")))
+        return blocks.join(stored.withColumn("block", self._block()), _BLOCK, "left_semi")
 
     def _block(self) -> Column:
         return floor_to("date_time", self.lookback)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from voltloom.functions import ticks
 from voltloom.operators import running
+from voltloom.operators.lookups import Lookup
 from voltloom.operators.series import Series
-from voltloom.operators.staging import lookup_table
 from voltloom.sources.schemas import SCHEMAS
 from voltloom.sources.stored import StoredTable
 from voltloom.sources.tables import Tables
@@ -31,11 +31,12 @@ class StepLog(TableJob):
         return arriving["step_events"]
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        runs = lookup_table(rows.select(*_RUN).distinct())
+        runs = Lookup.of(rows.select(*_RUN).distinct())
 
         def corrected(stored: DataFrame) -> DataFrame:
-            events = stored.join(runs, _RUN, "left_semi").select(*_EVENT).unionByName(rows)
-            return stored.join(runs, _RUN, "left_anti").unionByName(timed_events(events))
+            earlier = runs.join(stored, _RUN, "left_semi", spread="date_time")
+            untouched = runs.join(stored, _RUN, "left_anti", spread="date_time")
+            return untouched.unionByName(timed_events(earlier.select(*_EVENT).unionByName(rows)))
 
         self.table.rewrite(rows, corrected, batch)
 
