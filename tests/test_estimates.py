@@ -47,12 +47,15 @@ def test_thinned_voltages_rebuild_every_sample_within_the_tolerance(spark, data_
     for channel, series in samples.groupby(CHANNEL):
         thin = kept.groupby(CHANNEL).get_group(channel)
         assert [*thin.date_time.iloc[[0, -1]]] == [*series.date_time.iloc[[0, -1]]]
-        after = np.searchsorted(thin.date_time, series.date_time).clip(1)
+        bands = np.floor(series.voltage * 50)
+        assert len(thin) <= ((bands != bands.shift(1)) | (bands != bands.shift(-1))).sum()
+        dropped = series[~series.date_time.isin(thin.date_time)]
+        after = np.searchsorted(thin.date_time, dropped.date_time)
         left, right = thin.iloc[after - 1], thin.iloc[after]
-        elapsed = series.date_time.values - left.date_time.values
+        elapsed = dropped.date_time.values - left.date_time.values
         share = elapsed / (right.date_time.values - left.date_time.values)
         rebuilt = left.voltage.values + share * (right.voltage.values - left.voltage.values)
-        assert np.abs(rebuilt - series.voltage).max() <= 0.02 + 1e-9
+        assert (np.abs(rebuilt - dropped.voltage) <= 0.02 + 1e-9).all()
 
 
 def test_signal_quantiles_are_within_their_rank_error(spark, data_dir):

@@ -1,6 +1,7 @@
 """Declared schemas, stored tables, dumps and databases."""
 
 import math
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,18 +15,14 @@ from tests.labs import demo_lab, tick
 from voltloom.exports import passes
 from voltloom.exports.queries import export_frame_csv
 from voltloom.keys import SAMPLE
-from voltloom.plans.lab import Lab
+from voltloom.operators.staging import shared_folder
 from voltloom.sources import jdbc
-from voltloom.sources.databases import (
-    CYCLER_TABLES,
-    CyclerServer,
-    FolderDatabases,
-    Landing,
-    ServerTables,
-)
+from voltloom.sources.databases import FolderDatabases, Landing
 from voltloom.sources.dumps import DumpLoader
+from voltloom.sources.files import Folder
 from voltloom.sources.reading_store import merge_first_values, reading_table
 from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS, SchemaError
+from voltloom.sources.server import CYCLER_TABLES, CyclerServer, ServerTables
 from voltloom.sources.stored import StoredTable, UnreadableTable
 from voltloom.sources.tables import Tables, read_table
 
@@ -151,6 +148,7 @@ def server(spark, tmp_path_factory) -> jdbc.Connection:
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
     lab = demo_lab()
     lab.drop("readings", data_value=9.9)
+    lab.window(200, 300, "gone,a;shutdown=true,")
     tables = Tables.in_folder(spark, lab.write(home))
 
     def store(rows, database, table):
@@ -171,8 +169,8 @@ def server(spark, tmp_path_factory) -> jdbc.Connection:
 
 @pytest.mark.parametrize("connections", [1, 7])
 def test_a_time_range_lands_whole_however_it_is_divided(spark, server, tmp_path, connections):
-    within = jdbc.TimeRange(tick(5), tick(50), connections)
-    declared, source = SCHEMAS["readings"][1:5], server.to_database("a")
+    within = jdbc.TimeRange(tick(5), tick(50))
+    declared, source = SCHEMAS["readings"][1:5], replace(server.to("a"), parallelism=connections)
     table = CYCLER_TABLES["readings"]
     landed = jdbc.land_range(spark, source, table, declared, within, str(tmp_path))
     expected = [tick(second) for second in (10, 20, 20, 40, 40, 42)]
@@ -181,22 +179,26 @@ def test_a_time_range_lands_whole_however_it_is_divided(spark, server, tmp_path,
 
 def test_the_database_applies_the_time_range(spark, server, capsys):
     within = jdbc.TimeRange(tick(5), tick(50))
-    rows = jdbc.read_rows(spark, server.to_database("a"), CYCLER_TABLES["readings"], within)
+    rows = jdbc.read_measurements(spark, server.to("a"), CYCLER_TABLES["readings"], within)
     rows.explain("formatted")
     assert f"*GreaterThan(DATE_TIME,{tick(5)})" in capsys.readouterr().out
 
 
 def test_a_database_table_is_checked_before_it_is_landed(spark, server, tmp_path):
-    source, table = server.to_database("a"), CYCLER_TABLES["readings"]
+    source, table = server.to("a"), CYCLER_TABLES["readings"]
     with pytest.raises(SchemaError, match="new_step_id is missing"):
         within = jdbc.TimeRange(0, tick(100))
         jdbc.land_range(spark, source, table, SCHEMAS["step_events"], within, str(tmp_path))
 
 
-def test_a_pass_runs_straight_from_the_server(spark, server, tmp_path):
-    lab = Lab(ServerTables(CyclerServer(spark, server), "master"))
+def test_a_pass_runs_straight_from_the_server_and_leaves_no_copies(spark, server, tmp_path):
+    tables = ServerTables(CyclerServer(spark, server, existing=["a", "b"]), "master")
     folder, saved = passes.outputs_under(spark, str(tmp_path / "out"))
-    passes.export_changed(lab, folder, saved)
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
+    (report,) = passes.poll(lambda: tables, folder, saved, passes.pass_times(passes=1))
+    assert [row.status for row in report.collect()] == ["new"]
+    assert scratch.names() == before
     assert_same_rows(folder.read_series(), export_frame_csv(spark, demo_lab().write(tmp_path)))
 
 

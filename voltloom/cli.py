@@ -17,11 +17,12 @@ from voltloom.exports.ledger import ledger_table
 from voltloom.plans.lab import Lab
 from voltloom.registry import named_queries
 from voltloom.session import build_session, local_session
-from voltloom.sources.databases import CyclerServer, FolderDatabases, Landing, ServerTables
+from voltloom.sources.databases import FolderDatabases, Landing
 from voltloom.sources.dumps import DumpLoader
 from voltloom.sources.jdbc import Connection
 from voltloom.sources.reading_store import merge_first_values, reading_table
 from voltloom.sources.schemas import SCHEMAS, conform
+from voltloom.sources.server import CyclerServer, ServerTables
 from voltloom.sources.tables import Tables, read_table
 from voltloom.streaming import channels, frames, overheating, steps
 
@@ -113,7 +114,7 @@ def _tables(spark: SparkSession, arguments: Arguments) -> Tables:
     if arguments.catalog_db is None:
         raise SystemExit("reading from a server needs --catalog-db")
     login = json.loads(arguments.login.read_text()) if arguments.login else {}
-    server = CyclerServer(spark, Connection(arguments.input, login))
+    server = CyclerServer(spark, Connection(arguments.input, login), arguments.existing)
     return ServerTables(server, arguments.catalog_db, arguments.exclude or ())
 
 
@@ -143,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     for added in (export, poll, archive):
         _add_work_list(added)
         added.add_argument("--catalog-db", help="the server's database with the catalog")
+        added.add_argument("--existing", nargs="+", help="its result databases, if some are gone")
         added.add_argument("--login", type=Path, help="JSON file of JDBC properties")
 
     copies = {"databases": "copied result databases", "output": "the landed tables"}

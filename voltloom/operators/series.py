@@ -69,10 +69,11 @@ class Series:
         """
         whole = cls(rows, tuple(keys), position, tuple(sections), tuple(ties))
         probe = rows if probe is None else probe
+        sources = [source] if source and source not in keys else []
         # Without sections a key has one source, so its length can carry that along.
-        grain = dict.fromkeys([*keys, source] if source and not sections else keys)
+        grain = keys if sections else [*keys, *sources]
         lengths, measured = pin_measured(
-            whole._estimate(probe, [*grain]), total=F.sum("_length"), longest=F.max("_length")
+            whole._estimate(probe, grain), total=F.sum("_length"), longest=F.max("_length")
         )
         limit = long_series_rows(rows.sparkSession, measured["total"] or 0)
         if (measured["longest"] or 0) <= limit:
@@ -80,7 +81,8 @@ class Series:
         long = lengths.where(F.col("_length") > limit)
         if sections:
             long = (rows if outline is None else outline).join(long, [*keys], "left_semi")
-        nearby = scan_filter(long, source) if source else F.lit(True)
+        long = Lookup.of(long.select(*keys, *sections, *sources).distinct())
+        nearby = scan_filter(long.table, source) if source else F.lit(True)
         per_slice = min(math.ceil(limit / _SLICES_AT_LEAST), _MOST_SLICE_ROWS)
         return whole._cut(Lookup.of(whole._pieces(probe.where(nearby), long, per_slice)), nearby)
 
@@ -196,13 +198,12 @@ class Series:
         long_rows = numbered(self.rows.where(nearby), "inner")
         return replace(self, rows=numbered(self.rows, "left"), long_rows=long_rows)
 
-    def _pieces(self, rows: DataFrame, long: DataFrame, per_slice: int) -> DataFrame:
+    def _pieces(self, rows: DataFrame, long: Lookup, per_slice: int) -> DataFrame:
         """Stretches of about equal length that cover each section of the long series."""
         section = [*self.keys, *self.sections]
         fractions = [step / _QUANTILES for step in range(_QUANTILES + 1)]
         quantiles = F.percentile_approx(F.col(self.position).cast("double"), fractions)
-        long_sections = Lookup.of(long.select(*section).distinct())
-        own = long_sections.join(rows, section, "left_semi", spread=self.position)
+        own = long.join(rows, section, "left_semi", spread=self.position)
         estimates = self._estimate(own, section, quantiles.alias("_quantiles"))
         wanted = F.greatest(F.ceil(F.col("_length") / per_slice), F.lit(1))
         count = F.least(wanted, F.lit(_QUANTILES))
@@ -210,7 +211,7 @@ class Series:
         piece = F.col("_piece")
         in_order = Window.partitionBy(*self.keys).orderBy(*self.sections, piece)
         return (
-            long_sections.table.join(estimates, section, "left")
+            long.table.join(estimates, section, "left")
             .withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1)))
             .select(
                 *section,

@@ -4,10 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share for intermediate results: `spark.checkpoint.dir`.
@@ -15,16 +19,37 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may do without the setting.
     """
     context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if named is None and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if named is not None:
+        if in_use is None or urlparse(named).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(named)
+        return named.rstrip("/")
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="voltloom-"))
-    return (named or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="voltloom-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new, unique path in the shared folder."""
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block made, so that endless jobs do not pile them up."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        context = spark.sparkContext
+        for path in map(context._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def pin(rows: DataFrame) -> DataFrame:
