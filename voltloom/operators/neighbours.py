@@ -125,10 +125,10 @@ def _nearest(asking: pa.Table, living: pa.Table, count: int) -> list[np.ndarray]
         own_group, their_group = asking["group"].to_numpy(), living["group"].to_numpy()
         chunks = math.ceil(len(asking) * len(living) / _DISTANCES_AT_ONCE)
         for askers in np.array_split(np.arange(len(asking)), chunks):
-            distances = np.linalg.norm(here[askers, None] - there, axis=2)
-            distances[own_group[askers, None] == their_group] = np.inf
-            closest = np.argsort(distances, axis=1)[:, :count]
-            distances = np.take_along_axis(distances, closest, axis=1)
+            squares = sum((a[askers, None] - b) ** 2 for a, b in zip(here.T, there.T.copy()))
+            squares[own_group[askers, None] == their_group] = np.inf
+            closest = np.argpartition(squares, min(count, len(living)) - 1, axis=1)[:, :count]
+            distances = np.sqrt(np.take_along_axis(squares, closest, axis=1))
             row, place = np.nonzero(np.isfinite(distances))
             found.append((askers[row], closest[row, place], distances[row, place]))
     return [np.concatenate(parts) for parts in zip(*found)]
