@@ -70,6 +70,9 @@ def windows_over(partition: Sequence[str], order: Sequence[str]) -> Windows:
         direction = F.desc if backwards else F.asc
         remaining = [direction(name) for name in order if name not in scope]
         ordered = Window.partitionBy(*partition, *scope).orderBy(*remaining)
+        if up_to == _LAST_ROW:
+            # As a range, all aggregates over the whole partition share one pass over it.
+            return ordered.rangeBetween(Window.unboundedPreceding, up_to)
         return ordered if up_to is None else ordered.rowsBetween(Window.unboundedPreceding, up_to)
 
     return window
