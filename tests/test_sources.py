@@ -153,8 +153,9 @@ def server(spark, tmp_path_factory) -> jdbc.Connection:
 
     def store(rows, database, table):
         narrow = {name: F.col(name).cast("int") for name in rows.columns if name.endswith("_id")}
-        shouted = rows.withColumns(narrow).toDF(*map(str.upper, rows.columns))
-        shouted.write.jdbc(f"jdbc:derby:{home}/{database};create=true", CYCLER_TABLES[table])
+        spell = str.upper if database == "a" else str.title
+        spelled = rows.withColumns(narrow).toDF(*map(spell, rows.columns))
+        spelled.write.jdbc(f"jdbc:derby:{home}/{database};create=true", CYCLER_TABLES[table])
 
     store(tables["tests"], "master", "tests")
     store(tables["test_channels"], "master", "test_channels")
