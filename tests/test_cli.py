@@ -8,6 +8,8 @@ from voltloom.cli import main
 from voltloom.exports.archive import Archive
 from voltloom.exports.csv_files import ExportFolder
 from voltloom.exports.ledger import ledger_table
+from voltloom.sources.databases import Landing
+from voltloom.sources.dumps import DumpLoader
 from voltloom.sources.reading_store import reading_table
 from voltloom.sources.schemas import MEASUREMENT_TABLES
 
@@ -49,6 +51,22 @@ def test_archive_keeps_excluded_tests(spark, run, tmp_path):
     assert index.select("on_work_list", "n_rows").collect() == [(False, 7)]
 
 
+def test_gather_lands_the_listed_databases(spark, run, tmp_path):
+    for table in MEASUREMENT_TABLES:
+        rows = demo_lab().arrow(table).rename_columns({"db": "database"})
+        pq.write_to_dataset(rows, tmp_path / "copies" / table, partition_cols=["database"])
+    run("gather --input ~/lab --databases ~/copies --output ~/landed")
+    landed = Landing(spark, f"{tmp_path}/landed").read()
+    assert sorted(landed["readings"].collect()) == sorted(demo_lab().rows["readings"])
+
+
+def test_ingest_quarantines_the_resent_and_the_unknown(spark, run, tmp_path):
+    demo_lab().arrow("readings").to_pandas().to_csv(tmp_path / "dump.csv", index=False)
+    run("ingest --input ~/dump.csv --output ~/loaded")
+    rejected = DumpLoader(spark, f"{tmp_path}/loaded").quarantine.read()
+    assert sorted(row.verdict for row in rejected.collect()) == ["repeat", "unknown_code"]
+
+
 def test_merge_drops_the_resent_value(spark, run, tmp_path):
     run("merge --input ~/lab/readings.parquet --output ~/store")
     stored = reading_table(spark, f"{tmp_path}/store").read()

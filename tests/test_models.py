@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated
-from tests.labs import SmallLab, cycling_lab
+from tests.labs import SmallLab, cycling_lab, tick
 from tests.sessions import as_if_huge
 from voltloom.functions.ticks import SECOND
 from voltloom.keys import CHANNEL, CYCLE, UNIT
@@ -146,6 +146,14 @@ def test_circuit_fit_recovers_a_known_circuit(spark, tmp_path, either_scale):
     assert [*found.tau_seconds] == pytest.approx([100] * 3)
 
 
+def test_a_load_hidden_by_an_outage_gives_no_polarization(spark, tmp_path):
+    lab = cycling_lab(cycles=1, r0=lambda cycle: 0.01)
+    lab.rows["readings"] = [row for row in lab.rows["readings"] if row[2] > tick(1800)]
+    (fit,) = queries.equivalent_circuit_fit(spark, lab.write(tmp_path)).collect()
+    assert fit.r0_ohm == pytest.approx(0.01, rel=0.01)
+    assert fit.r1_ohm is None
+
+
 def test_anomaly_scores_find_planted_faults_and_name_them(spark, tmp_path):
     lab = cycling_lab(
         cycles=30,

@@ -1,4 +1,4 @@
-"""The command line: `python -m voltloom <command>`, or this package under `spark-submit`."""
+"""The command line: `python -m voltloom <command>`."""
 
 import argparse
 import inspect

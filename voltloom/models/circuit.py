@@ -24,6 +24,8 @@ _POINT = ["date_time", "Current", "Voltage"]
 _TAUS = np.geomspace(*TAU_SECONDS, 31).tolist()
 # A rest has a level of its own to fit, so it takes three points to show a curvature.
 _FEWEST_REST_POINTS = 3
+# A load that an outage has hidden seems to leave less than this share of its current in R1.
+_WEAKEST_DRIVE = 0.02
 
 
 def fit_circuits(frame: Series) -> DataFrame:
@@ -76,17 +78,19 @@ def _ohmic(episodes: DataFrame) -> DataFrame:
 
 
 def _polarization(episodes: DataFrame) -> DataFrame:
-    """The best R1 and time constant. One at the end of the range was not really found."""
+    """The best R1 and time constant, unless at the end of the range or without a load."""
     r1 = F.col("sxy") / F.col("sxx")
     rmse = F.sqrt(F.abs(F.col("syy") - r1 * F.col("sxy")) / F.col("n_rest_points"))
-    candidate = F.struct(rmse.alias("rmse"), r1.alias("r1_ohm"), "tau_seconds", "n_rest_points")
+    candidate = F.struct(
+        rmse.alias("rmse"), r1.alias("r1_ohm"), "tau_seconds", "n_rest_points", "is_driven"
+    )
     return (
         _sums_per_tau(episodes)
         .where((F.col("sxx") > 0) & (F.col("sxy") > 0))
         .groupBy(*CYCLE)
         .agg(F.min(candidate).alias("best"))
         .select(*CYCLE, "best.*")
-        .where(~F.col("tau_seconds").isin(_TAUS[0], _TAUS[-1]))
+        .where(F.col("is_driven") & ~F.col("tau_seconds").isin(_TAUS[0], _TAUS[-1]))
     )
 
 
@@ -106,6 +110,7 @@ def _sums_per_tau(episodes: DataFrame) -> DataFrame:
         .groupBy(*CYCLE, *SECTIONS, "rest_start", "tau_seconds")
         .agg(
             F.sum(lingering).alias("drive"),
+            F.max(F.abs("previous.Current")).alias("peak"),
             F.count(at_rest).alias("n"),
             F.regr_sxx("Voltage", at_rest).alias("sxx"),
             F.regr_sxy("Voltage", at_rest).alias("sxy"),
@@ -115,6 +120,7 @@ def _sums_per_tau(episodes: DataFrame) -> DataFrame:
         .groupBy(*CYCLE, "tau_seconds")
         .agg(
             F.sum("n").alias("n_rest_points"),
+            F.bool_or(F.abs(drive) >= _WEAKEST_DRIVE * F.col("peak")).alias("is_driven"),
             F.sum(drive * drive * F.col("sxx")).alias("sxx"),
             F.sum(drive * F.col("sxy")).alias("sxy"),
             F.sum("syy").alias("syy"),
