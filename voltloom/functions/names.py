@@ -1,6 +1,6 @@
 """Text in the catalog: database lists, export names and the folders named after them."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.numbers import ColumnOrName, as_column
@@ -16,6 +16,15 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a helper column that clashes with none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def listed_databases(databases: ColumnOrName = "databases") -> Column:
     """The names in a comma-terminated list. Text after the last comma is not a name."""
     pieces = F.split(databases, ",")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltloom.functions.names import quoted
+from voltloom.functions.names import quoted, unused_name
 from voltloom.operators.staging import pin_measured
 from voltloom.session import broadcast_limit
 
@@ -50,9 +50,10 @@ class Lookup:
         """
         if spread is None or self.is_small:
             return rows.join(self.hinted, [*on], how)
-        copies = self.table.withColumn("_salt", F.explode(F.lit([*range(_SALTS)])))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(spread), F.lit(_SALTS)))
-        return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        salt = unused_name(rows, "salt")
+        copies = self.table.withColumn(salt, F.explode(F.lit([*range(_SALTS)])))
+        salted = rows.withColumn(salt, F.pmod(F.hash(spread), F.lit(_SALTS)))
+        return salted.join(copies.hint("merge"), [*on, salt], how).drop(salt)
 
 
 def total_bytes(rows: DataFrame, copies: Column | int = 1) -> Column:

@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The address with its scheme, by which tasks can reach the folder through PyArrow."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
