@@ -27,9 +27,10 @@ _RANKS = {name: {char: at for at, char in enumerate(of)} for name, of in ENCODIN
 def infer_encoding(token: str) -> str:
     """The smallest alphabet that holds the token.
 
-    Letters without a digit count as base62, or every long word would pass for base32 or base36.
+    Letters alone or digits alone count as base62. Otherwise long words would pass for base36, and
+    long numbers for hex.
     """
-    if token.isalpha():
+    if token.isalpha() or token.isdigit():
         return "base62"
     used = set(token)
     return next(name for name, ranks in _RANKS.items() if used <= ranks.keys())
