@@ -91,23 +91,30 @@ def overlapping_windows(segments: DataFrame) -> DataFrame:
 def barcode_history(run_windows: DataFrame, now: int) -> DataFrame:
     """The units that each cell label was used for, numbered by start.
 
-    A cell can be tested again, but not in two places at once: a use that begins while an earlier
-    one is still going `is_clash`. A stock label may be on any number of units, hence the series.
+    A cell can be tested again, even during another test's pause, but not in two places at once: a
+    use that starts or resumes while another one is running `is_clash`. A stock label may be on any
+    number of units, hence the series.
     """
-    start, stop = F.col("first_start_datetime"), F.col("last_end_datetime")
-    uses = (
-        run_windows.where(F.col("cell_barcode") != "")
-        .groupBy("cell_barcode", *UNIT)
-        .agg(
-            F.min(start).alias("first_start"),
-            F.max(F.when(stop == 0, now).otherwise(stop)).alias("last_end"),
-        )
+    use, stop = ["cell_barcode", *UNIT], F.col("last_end_datetime")
+    windows = run_windows.where(F.col("cell_barcode") != "").select(
+        *use,
+        F.col("first_start_datetime").alias("start"),
+        F.when(stop == 0, now).otherwise(stop).alias("end"),
     )
-    ordered = Series.of(pin(uses), ["cell_barcode"], "first_start", ties=UNIT).scan(
-        use_no=running.row_number(), busy_until=running.highest("last_end", strictly=True)
+    # Once a use's own windows are merged, whatever still runs at the start of one is another use.
+    real = windows.where(F.col("start") < F.col("end"))
+    runs = pin(merge_intervals(real, use, "start", "end", reach=-1))
+    in_time = Series.of(runs, ["cell_barcode"], "start", ties=UNIT)
+    compared = in_time.scan(busy_until=running.highest("end", strictly=True)).rows
+    clashes = compared.groupBy(*use).agg(
+        F.bool_or(F.col("start") < F.col("busy_until")).alias("is_clash")
     )
-    is_clash = F.coalesce(F.col("first_start") < F.col("busy_until"), F.lit(False))
-    return ordered.rows.select(*uses.columns, "use_no", is_clash.alias("is_clash"))
+
+    spans = F.min("start").alias("first_start"), F.max("end").alias("last_end")
+    uses = pin(windows.groupBy(*use).agg(*spans))
+    by_start = Series.of(uses, ["cell_barcode"], "first_start", ties=UNIT)
+    numbered = by_start.scan(use_no=running.row_number()).rows.select(*uses.columns, "use_no")
+    return numbered.join(clashes, use, "left").fillna(False, ["is_clash"])
 
 
 def daily_utilization(run_windows: DataFrame, now: int) -> DataFrame:

@@ -70,11 +70,12 @@ def lifetime_cycles(frame: DataFrame) -> DataFrame:
     """Each window's cycles, numbered through the unit's whole life.
 
     A resumed test sometimes counts from 1 again, and `summarize_cycles` then merges cycles that
-    lie far apart. A window whose first cycle is below the last of the window before has started
-    over, and is numbered on from there.
+    lie far apart. So cycles are put in the order of their markers, and where the number falls from
+    one to the next, counting goes on from there. Repeated and overlapping windows share their
+    markers, and give one physical cycle one number.
     """
-    cycle, window = F.col("Cycle_Index"), F.col("window_no")
-    in_order = Window.partitionBy(*UNIT).orderBy(window, cycle)
+    cycle = F.col("Cycle_Index")
+    in_order = Window.partitionBy(*UNIT).orderBy("began", cycle, "window_no")
     set_back = F.lag(cycle).over(in_order) - cycle
     return (
         frame.where(cycle.isNotNull())
@@ -83,10 +84,11 @@ def lifetime_cycles(frame: DataFrame) -> DataFrame:
             F.min("Data_Point").alias("first_point"),
             F.count("*").alias("n_rows"),
             F.max("Discharge_Capacity").alias("Discharge_Capacity"),
+            F.min("step_start").alias("began"),
         )
         .withColumn("skipped", F.when(set_back > 0, set_back + 1).otherwise(0))
         .withColumn("lifetime_cycle", cycle + F.sum("skipped").over(in_order))
-        .drop("skipped")
+        .drop("began", "skipped")
     )
 
 
