@@ -102,8 +102,9 @@ def cycling_lab(
     r0: Callable[[int], float],
     efficiency: Callable[[int], float] = lambda cycle: 1.0,
     warming: Callable[[int], float] = lambda cycle: 3.0,
+    tau: float = 100,
 ) -> SmallLab:
-    """One ideal cell: 3.7 V behind R0 and an R1 of 15 milliohms that relaxes in 100 seconds."""
+    """One ideal cell: 3.7 V behind R0 and an R1 of 15 milliohms that relaxes in `tau` seconds."""
     lab, start, polarized = SmallLab(), 1, 0.0
     lab.test(7, "ideal")
     lab.window(0, None, "a,")
@@ -112,7 +113,7 @@ def cycling_lab(
             lab.event("a", start, step, cycle)
             lab.warm("a", start + 300, 25 + warming(cycle) * abs(amperes))
             for t in [0.01, *range(60, 600, 60), 599.99]:
-                in_r1 = amperes + (polarized - amperes) * math.exp(-t / 100)
+                in_r1 = amperes + (polarized - amperes) * math.exp(-t / tau)
                 values = {22: amperes, 21: 3.7 + r0(cycle) * amperes + 0.015 * in_r1}
                 delivered = efficiency(cycle) * t / 3600
                 counters = {1.0: {23: t / 3600}, -1.0: {24: delivered, 26: 3.7 * delivered}}

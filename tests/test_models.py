@@ -146,6 +146,14 @@ def test_circuit_fit_recovers_a_known_circuit(spark, tmp_path, either_scale):
     assert [*found.tau_seconds] == pytest.approx([100] * 3)
 
 
+@pytest.mark.parametrize("tau", [37, 112, 850])
+def test_circuit_fit_recovers_any_time_constant(spark, tmp_path, tau):
+    lab = cycling_lab(cycles=2, r0=lambda cycle: 0.01, tau=tau)
+    for fit in queries.equivalent_circuit_fit(spark, lab.write(tmp_path)).collect():
+        found = (fit.r0_ohm, fit.r1_ohm, fit.tau_seconds)
+        assert found == pytest.approx((0.01, 0.015, tau), rel=0.02)
+
+
 def test_a_load_hidden_by_an_outage_gives_no_polarization(spark, tmp_path):
     lab = cycling_lab(cycles=1, r0=lambda cycle: 0.01)
     lab.rows["readings"] = [row for row in lab.rows["readings"] if row[2] > tick(1800)]

@@ -2,30 +2,38 @@
 
 The open-circuit voltage is unknown and moves with the charge, so the fit uses the two places
 where it cancels. Across a sudden change of current only R0 responds. During a rest only the
-polarization across R1 decays, from a level set by the load before, with time constant R1 * C1.
-For a fixed time constant that is linear least squares, which plain sums can solve.
+polarization across R1 decays, from a level set by the loads before, with time constant R1 * C1.
+For a fixed time constant that is linear least squares, which plain sums can solve. The time
+constant is searched on a coarse scale first, and then on finer ones around each cycle's best.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltloom.functions import ticks
-from voltloom.keys import CYCLE
+from voltloom.functions.numbers import ColumnOrName, as_column, clamp
+from voltloom.keys import CYCLE, SEGMENT
 from voltloom.models.relaxation import TAU_SECONDS
 from voltloom.operators import running
+from voltloom.operators.lookups import Lookup
 from voltloom.operators.series import Series
-from voltloom.operators.staging import pin_as_table
+from voltloom.operators.staging import pin, pin_as_table
 from voltloom.plans.cycles.pulses import SUDDEN_AMPERES, SUDDEN_TICKS
 from voltloom.plans.frame.assembly import SECTIONS, measured
 
 _POINT = ["date_time", "Current", "Voltage"]
-# The time constants that are tried, ten per decade.
+# The first search tries ten time constants per decade. Each later one spans the neighbours of the
+# best so far in steps eight times as fine, which ends within 0.2 percent of the optimum.
 _TAUS = np.geomspace(*TAU_SECONDS, 31).tolist()
+_FINER_FACTORS = [np.logspace(-decades, decades, 17).tolist() for decades in (0.1, 0.1 / 8)]
 # A rest has a level of its own to fit, so it takes three points to show a curvature.
 _FEWEST_REST_POINTS = 3
 # A load that an outage has hidden seems to leave less than this share of its current in R1.
 _WEAKEST_DRIVE = 0.02
+# After ten of the longest time constants, nothing measurable is left of a load.
+_MEMORY_TICKS = int(10 * TAU_SECONDS[-1]) * ticks.SECOND
+_REST = [*SEGMENT, "rest_start"]
 
 
 def fit_circuits(frame: Series) -> DataFrame:
@@ -79,48 +87,77 @@ def _ohmic(episodes: DataFrame) -> DataFrame:
 
 def _polarization(episodes: DataFrame) -> DataFrame:
     """The best R1 and time constant, unless at the end of the range or without a load."""
+    history, tau = pin(_earlier_loads(episodes)), F.col("tau_seconds")
+    best = _best_of(episodes, history, F.lit(_TAUS))
+    for factors in _FINER_FACTORS:
+        so_far = Lookup.of(best.select(*CYCLE, tau.alias("centre")))
+        around = F.transform(F.lit(factors), lambda by: clamp(by * F.col("centre"), *TAU_SECONDS))
+        centred = so_far.join(episodes, CYCLE, spread="date_time")
+        best = _best_of(centred, history, F.array_distinct(around))
+    return best.where(F.col("is_driven") & ~tau.isin(*TAU_SECONDS))
+
+
+def _earlier_loads(episodes: DataFrame) -> DataFrame:
+    """Per rest, the loads before its own, each as its mean current from one tick to another.
+
+    A rest that is short for the time constant hands some of their polarization on.
+    """
+    loaded, since = F.col("previous.Current") != 0, F.col("previous.date_time")
+    began, ended = F.min(F.when(loaded, since)), F.max(F.when(loaded, F.col("date_time")))
+    amperes = F.sum(F.col("previous.Current") * (F.col("date_time") - since)) / (ended - began)
+    load = F.struct(amperes.alias("amperes"), began.alias("began"), ended.alias("ended"))
+    loads = episodes.groupBy(*_REST).agg(F.when(began.isNotNull(), load).alias("load"))
+    recent = Window.partitionBy(*SEGMENT).orderBy("rest_start").rangeBetween(-_MEMORY_TICKS, -1)
+    return loads.select(*_REST, F.collect_list("load").over(recent).alias("earlier"))
+
+
+def _best_of(episodes: DataFrame, history: DataFrame, taus: Column) -> DataFrame:
+    """Per cycle, the one of these time constants that leaves the smallest error, with its R1."""
     r1 = F.col("sxy") / F.col("sxx")
     rmse = F.sqrt(F.abs(F.col("syy") - r1 * F.col("sxy")) / F.col("n_rest_points"))
     candidate = F.struct(
         rmse.alias("rmse"), r1.alias("r1_ohm"), "tau_seconds", "n_rest_points", "is_driven"
     )
     return (
-        _sums_per_tau(episodes)
+        _sums_per_tau(episodes.withColumn("tau_seconds", F.explode(taus)), history)
         .where((F.col("sxx") > 0) & (F.col("sxy") > 0))
         .groupBy(*CYCLE)
         .agg(F.min(candidate).alias("best"))
         .select(*CYCLE, "best.*")
-        .where(F.col("is_driven") & ~F.col("tau_seconds").isin(_TAUS[0], _TAUS[-1]))
     )
 
 
-def _sums_per_tau(episodes: DataFrame) -> DataFrame:
+def _sums_per_tau(episodes: DataFrame, history: DataFrame) -> DataFrame:
     """A cycle's regression sums for each time constant, pooled over its rests."""
 
-    def decay(tick: str) -> Column:
-        apart = ticks.to_seconds(F.abs(F.col(tick) - F.col("rest_start")))
+    def decay(tick: ColumnOrName) -> Column:
+        apart = ticks.to_seconds(F.abs(as_column(tick) - F.col("rest_start")))
         return F.exp(-apart / F.col("tau_seconds"))
 
+    def with_remainder(total: Column, load: Column) -> Column:
+        return total + load["amperes"] * (decay(load["ended"]) - decay(load["began"]))
+
     at_rest = F.when(F.col("Current") == 0, decay("date_time"))
     # The part of the current since the row before that still flows in R1 when the rest begins.
     lingering = F.col("previous.Current") * (decay("date_time") - decay("previous.date_time"))
     drive = F.col("drive")
     return (
-        episodes.withColumn("tau_seconds", F.explode(F.lit(_TAUS)))
-        .groupBy(*CYCLE, *SECTIONS, "rest_start", "tau_seconds")
+        episodes.groupBy(*CYCLE, *SECTIONS, "rest_start", "tau_seconds")
         .agg(
-            F.sum(lingering).alias("drive"),
+            F.sum(lingering).alias("own_drive"),
             F.max(F.abs("previous.Current")).alias("peak"),
             F.count(at_rest).alias("n"),
             F.regr_sxx("Voltage", at_rest).alias("sxx"),
             F.regr_sxy("Voltage", at_rest).alias("sxy"),
             F.regr_syy("Voltage", at_rest).alias("syy"),
         )
-        .where((F.col("n") >= _FEWEST_REST_POINTS) & drive.isNotNull())
+        .where((F.col("n") >= _FEWEST_REST_POINTS) & F.isnotnull("own_drive"))
+        .join(history, _REST)
+        .withColumn("drive", F.aggregate("earlier", "own_drive", with_remainder))
         .groupBy(*CYCLE, "tau_seconds")
         .agg(
             F.sum("n").alias("n_rest_points"),
-            F.bool_or(F.abs(drive) >= _WEAKEST_DRIVE * F.col("peak")).alias("is_driven"),
+            F.bool_or(F.abs("own_drive") >= _WEAKEST_DRIVE * F.col("peak")).alias("is_driven"),
             F.sum(drive * drive * F.col("sxx")).alias("sxx"),
             F.sum(drive * F.col("sxy")).alias("sxy"),
             F.sum("syy").alias("syy"),
