@@ -41,6 +41,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.to_pylist() == wanted.to_pylist(), name
 
 
+def stamps(root: Path, pattern: str) -> dict[Path, int]:
+    """When each matching file was last written."""
+    return {file: file.stat().st_mtime_ns for file in root.glob(pattern)}
+
+
 def _described(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -31,6 +31,14 @@ def test_export_starts_from_an_imported_ledger(spark, run, tmp_path):
     assert ExportFolder(spark, f"{tmp_path}/out").read_series().count() == 7
 
 
+def test_export_and_reconcile_take_a_layout(spark, run, tmp_path):
+    run("export --input ~/lab --output ~/out --ledger ~/saved --layout extended --summaries")
+    run("reconcile --input ~/lab --output ~/out --layout extended --report ~/report")
+    assert ExportFolder(spark, f"{tmp_path}/out").read_summaries().count() == 2
+    (report,) = pq.read_table(tmp_path / "report").to_pylist()
+    assert (report["stored_rows"], report["repaired"]) == (7, False)
+
+
 def test_poll_saves_the_ledger_after_each_pass(spark, run, tmp_path):
     run(f"poll --input ~/lab --output ~/out --ledger ~/saved --now {ORIGIN + 200} --passes 2")
     saved = ledger_table(spark, f"{tmp_path}/saved")

@@ -1,6 +1,10 @@
 """CSV exports and the ledger, checked on the files themselves."""
 
 import csv
+import math
+from datetime import UTC, datetime
+from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,15 +12,19 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, stamps
 from tests.labs import ORIGIN, demo_lab, tick
 from voltloom.exports import passes
 from voltloom.exports.archive import Archive
 from voltloom.exports.csv_files import ExportFolder
+from voltloom.exports.part_files import PartFiles
 from voltloom.exports.queries import export_frame_csv, export_metadata_csv, export_summary_csv
+from voltloom.exports.reconcile import reconcile
+from voltloom.plans.frame.assembly import EXTENDED
 from voltloom.plans.frame.queries import full_frame
 from voltloom.plans.lab import Lab
 from voltloom.sources.files import Folder
+from voltloom.sources.schemas import SchemaError
 from voltloom.sources.stored import UnreadableTable
 
 NOW = 1000
@@ -93,6 +101,85 @@ def test_metadata_passes_on_unknown_columns_and_any_text(spark, lab, tmp_path, o
     assert [record[-2] for record in records] == remarks
 
 
+def test_metadata_keeps_unknown_columns_of_any_name_and_type(spark, lab, tmp_path, out):
+    moment = datetime(2024, 1, 2, 3, 4, 5, 678901)
+    extras = {
+        "export": pa.array([moment.replace(tzinfo=UTC)]),
+        "row_index": pa.array([b"ab"]),
+        "export_name": pa.array([math.nan], pa.float32()),
+        "line": pa.array([moment]),
+        "_stem": pa.array([Decimal("0.0000001")]),
+        "dV_dt": pa.array([[("k,", [1, None])]], pa.map_(pa.string(), pa.list_(pa.int32()))),
+        "checked": pa.array([True]),
+    }
+    data_dir, known = lab.write(tmp_path), lab.arrow("run_windows")
+    widened = pa.table(dict(zip(known.column_names, known.columns)) | extras)
+    pq.write_table(widened, tmp_path / "run_windows.parquet")
+    (found,) = export_metadata_csv(spark, data_dir, out_dir=str(out)).toArrow().to_pylist()
+    expected = widened.to_pylist()[0] | {"export_name": "demo_CH1", "row_index": 0}
+    assert found == expected | {"catalog_row_index": b"ab", "catalog_export_name": None}
+    header, _ = lines(out / "metadata/export=demo_CH1_Metadata")
+    assert header == ["row_index", *widened.column_names]
+
+
+def test_an_export_that_shrinks_keeps_no_old_rows(spark, lab, tmp_path, out):
+    opened = Lab.open(spark, lab.write(tmp_path))
+    for block_rows in (2, 5):
+        ExportFolder(spark, str(out), block_rows).write_series(opened.frame.rows, opened.units)
+    assert [record[0] for record in lines(out / "series/export=demo_CH1")[1:]] == [*"0123456"]
+    assert [entry.name for entry in out.iterdir()] == ["series"]
+
+
+def test_a_task_that_publishes_again_changes_nothing(tmp_path):
+    files = PartFiles(tmp_path.as_uri(), "series", "drafts", b"n\n", block_rows=2)
+    (tmp_path / "drafts").mkdir()
+    unit = {"test_id": 7, "channel_id": 0, "counted": True}
+    rows = [pa.RecordBatch.from_pylist([unit | {"row": n, "line": f"{n}\n"}]) for n in range(3)]
+    drafts = [entry["draft"][0].as_py() for entry in files.draft(iter(rows))]
+    for _ in range(2):
+        files.publish(iter([pa.record_batch({"folder": ["x"], "drafts": [drafts]})]))
+        assert len(drafts) == 2 and lines(tmp_path / "series/x") == [["n"], ["0"], ["1"], ["2"]]
+
+
+def test_reconciling_repairs_only_the_exports_that_differ(spark, lab, run_pass, tmp_path, out):
+    lab.test(8, "intact")
+    lab.window(0, 100, "a,", test_id=8)
+    run_pass(lab)
+    before = stamps(out, "*/export=intact*/*") | stamps(out, "ledger/**/*")
+    lab.read("b", 75, {21: 3.0})
+    late, folder = Lab.open(spark, lab.write(tmp_path / "late")), ExportFolder(spark, str(out))
+    assert sorted(reconcile(late, folder).collect()) == [
+        ("demo_CH1", 7, 1, 0, ORIGIN + 75, True, 8),
+        ("intact_CH1", 5, 0, 0, None, False, 5),
+    ]
+    assert stamps(out, "*/export=intact*/*") | stamps(out, "ledger/**/*") == before
+    assert reconcile(late, folder).where("repaired").isEmpty()
+
+
+def test_a_pass_keeps_summaries_and_a_wider_layout_current(lab, run_pass, out):
+    rules = partial(passes.export_changed, layout=EXTENDED, summaries=True)
+    lab.window(100, None, "b,")
+    lab.send("aux_readings", "b", 0, tick(90), 0, 1.5)
+    assert run_pass(lab, rules)[1] == {"demo_CH1": (tick(100), 8)}
+    lab.event("b", 85, step=1, cycle=3)
+    run_pass(lab, rules)
+    header, *records = lines(out / "series/export=demo_CH1")
+    assert (header[-1], records[-1][-1]) == ("Aux_Voltage", "1.5")
+    assert [record[0] for record in lines(out / "summaries/export=CycSum_demo_CH1")[1:]] == [*"123"]
+
+
+def test_a_second_file_without_a_column_stops_the_pass_before_it_writes(spark, lab, tmp_path, out):
+    for table in lab.rows:
+        (tmp_path / f"{table}.parquet").mkdir()
+        pq.write_table(lab.arrow(table), tmp_path / f"{table}.parquet/a.parquet")
+    broken = lab.arrow("readings").drop_columns("date_time")
+    pq.write_table(broken, tmp_path / "readings.parquet/z.parquet")
+    with pytest.raises(SchemaError, match="date_time is missing"):
+        outputs = passes.outputs_under(spark, str(out))
+        passes.export_changed(Lab.open(spark, str(tmp_path)), *outputs)
+    assert not out.exists()
+
+
 def test_summaries_list_cycles_as_they_first_appear(spark, lab, tmp_path, out):
     lab.event("a", 1, step=1, cycle=9)
     export_summary_csv(spark, lab.write(tmp_path), out_dir=str(out))
@@ -102,13 +189,13 @@ def test_summaries_list_cycles_as_they_first_appear(spark, lab, tmp_path, out):
 
 def test_a_second_pass_skips_a_finished_unit_and_leaves_its_files(lab, run_pass, out):
     assert run_pass(lab) == ({"demo_CH1": "new"}, {"demo_CH1": (tick(100), 7)})
-    files = set(out.glob("*/export=demo_CH1*/*.csv"))
+    files = stamps(out, "*/export=demo_CH1*/*.csv")
     lab.test(8, "Demo")
     lab.window(0, 100, "b,", test_id=8)
     statuses, ledger = run_pass(lab)
     assert statuses == {"demo_CH1": "skipped", "Demo_CH1": "new"}
     assert ledger == {"demo_CH1": (tick(100), 7), "Demo_CH1": (tick(100), 2)}
-    assert set(out.glob("*/export=demo_CH1*/*.csv")) == files
+    assert stamps(out, "*/export=demo_CH1*/*.csv") == files
 
 
 @pytest.mark.parametrize(
@@ -168,14 +255,14 @@ def test_a_pass_that_died_is_simply_run_again(lab, run_pass, out, monkeypatch, o
 )
 def test_an_unreadable_ledger_stops_the_pass_before_it_writes(lab, run_pass, out, damaged, error):
     run_pass(lab)
-    files = set(out.glob("*/export=*/*"))
+    files = stamps(out, "*/export=*/*")
     for file in (out / "ledger").glob(damaged):
         # Corrupted on purpose for this test.
         file.write_text("not what was saved")
     lab.test(8, "newcomer")
     with pytest.raises(error):
         run_pass(lab)
-    assert set(out.glob("*/export=*/*")) == files
+    assert stamps(out, "*/export=*/*") == files
 
 
 def test_passes_wait_between_them_but_not_before_the_first(monkeypatch):

@@ -11,16 +11,18 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated
-from tests.labs import demo_lab, tick
+from tests.labs import SmallLab, demo_lab, tick
 from voltloom.exports import passes
 from voltloom.exports.queries import export_frame_csv
+from voltloom.functions.names import to_folder
 from voltloom.keys import SAMPLE
 from voltloom.operators.staging import shared_folder
+from voltloom.plans.lab import Lab
 from voltloom.sources import jdbc
 from voltloom.sources.databases import FolderDatabases, Landing
-from voltloom.sources.dumps import DumpLoader
+from voltloom.sources.dumps import DumpLoader, write_dumps
 from voltloom.sources.files import Folder
-from voltloom.sources.reading_store import merge_first_values, reading_table
+from voltloom.sources.reading_store import append_unseen, merge_first_values, reading_table
 from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS, SchemaError
 from voltloom.sources.server import CYCLER_TABLES, CyclerServer, ServerTables
 from voltloom.sources.stored import StoredTable, UnreadableTable
@@ -34,6 +36,40 @@ def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "tests")
 
 
+@pytest.mark.parametrize("column", SCHEMAS["readings"].names)
+def test_a_column_that_only_one_file_lacks_or_mistypes_is_noticed(spark, tmp_path, column):
+    sound, folder = demo_lab().arrow("readings"), tmp_path / "readings.parquet"
+    folder.mkdir()
+    for name in "ac":
+        pq.write_table(sound, folder / f"{name}.parquet")
+    assert read_table(spark, str(tmp_path), "readings").count() == 2 * len(sound)
+    pq.write_table(sound.drop_columns(column), folder / "b.parquet")
+    with pytest.raises(SchemaError, match=f"readings: {column} is missing in .*/b.parquet"):
+        read_table(spark, str(tmp_path), "readings")
+    narrow = pa.array([1] * len(sound), pa.int16())
+    pq.write_table(sound.drop_columns(column).append_column(column, narrow), folder / "b.parquet")
+    with pytest.raises(SchemaError, match="disagree on the type"):
+        read_table(spark, str(tmp_path), "readings")
+
+
+def test_a_job_for_over_a_thousand_databases_opens_no_file_of_the_others(spark, tmp_path):
+    data_dir, names = demo_lab().write(tmp_path / "lab"), [f"{number:04}" for number in range(2000)]
+    rows = demo_lab().arrow("readings").drop_columns("db")[:1]
+    for table in ("step_events", "aux_readings"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{data_dir}/{table}.parquet")
+    for number, name in enumerate(names):
+        file = tmp_path / f"readings.parquet/db={name}/rows.parquet"
+        file.parent.mkdir(parents=True)
+        if number <= 1000:
+            pq.write_table(rows, file)
+        else:
+            # Unreadable on purpose, so that opening it would fail the test.
+            file.write_text("no table")
+    wanted = spark.createDataFrame(pa.table({"db": names[:1001]}))
+    readings = Tables.in_folder(spark, str(tmp_path)).covering(wanted)["readings"]
+    assert sorted(row.db for row in readings.collect()) == names[:1001]
+
+
 @pytest.fixture
 def numbers(spark, tmp_path) -> StoredTable:
     """Keys 0 to 29 in three parts, each with the value 0."""
@@ -73,6 +109,30 @@ def test_of_two_writers_the_slower_one_fails(spark, numbers):
     assert len(numbers.unused_folders()) == 1
 
 
+def test_many_appends_leave_few_files_and_spare_what_another_run_wrote(spark, numbers, tmp_path):
+    earlier = {*tmp_path.glob("data/*/*"), *tmp_path.glob("commits/*.json")}
+    part = F.floor(F.col("id") / 10)
+    table = StoredTable(spark, str(tmp_path), numbers.schema, part, retention_seconds=0)
+    for batch in range(20):
+        table.append(spark.range(9, 10 + batch % 2).withColumn("value", F.lit(1)), batch)
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (60, 30)
+    present = {*tmp_path.glob("data/*/part=*"), *tmp_path.glob("commits/*.json")}
+    assert all(path.exists() for path in earlier) and len(present - earlier) <= 2 * 8 + 1
+
+
+@pytest.mark.parametrize("add", [merge_first_values, append_unseen])
+def test_a_small_delivery_meets_only_its_own_database(spark, tmp_path, add):
+    readings = read_table(spark, demo_lab().write(tmp_path), "readings")
+    store = reading_table(spark, str(tmp_path / "store"))
+    add(store, readings.where("db = 'a'"))
+    for file in tmp_path.glob("store/data/*/*/*.parquet"):
+        # Unreadable on purpose, so that opening it would fail the test.
+        file.write_text("no table")
+    delivery = readings.where("db = 'b'")
+    add(store, delivery)
+    assert_same_rows(store.read(near=delivery), delivery)
+
+
 def test_foreign_files_are_not_taken_for_an_empty_table(spark, tmp_path):
     (tmp_path / "old.parquet").write_text("")
     for location in (tmp_path, tmp_path / "old.parquet"):
@@ -115,6 +175,23 @@ def test_each_line_of_a_dump_gets_its_verdict_once(spark, tmp_path):
     assert rejected[-1].line == '"a,0,5'
 
 
+def test_dumps_add_up_in_any_order_and_keep_every_name(spark, tmp_path):
+    lab, names = SmallLab(), ["a", "a ", " a", "", 'q"\\,', "two\nlines"]
+    for name in names * 2:
+        lab.read(name, 1, {21: 3.0})
+    lab.read("a", 2, {21: 3.0})
+    readings = read_table(spark, lab.write(tmp_path), "readings")
+    write_dumps(readings.where("src_seq > 6"), f"{tmp_path}/dumps/later")
+    write_dumps(readings.where("src_seq <= 6"), f"{tmp_path}/dumps/earlier")
+    in_turn, at_once = (DumpLoader(spark, f"{tmp_path}/{name}") for name in ("in_turn", "at_once"))
+    for dump in ("later", "earlier", "later"):
+        in_turn.load(f"{tmp_path}/dumps/{dump}", multi_line=True)
+    at_once.load(f"{tmp_path}/dumps/*", multi_line=True)
+    assert_same_rows(in_turn.accepted.read(), readings.where("src_seq NOT BETWEEN 7 AND 12"))
+    assert_same_rows(in_turn.quarantine.read(), at_once.quarantine.read())
+    assert [row.verdict for row in in_turn.quarantine.read().collect()] == ["repeat"] * 6
+
+
 def test_a_dump_with_other_columns_stops_the_load(spark, tmp_path):
     (tmp_path / "dump.csv").write_text("db,date_time,channel_id,data_type,data_value,src_seq\n")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
@@ -141,13 +218,33 @@ def test_only_listed_databases_are_opened_and_absent_ones_reported(spark, tmp_pa
     assert "'gone'" in caplog.text
 
 
+def test_a_name_too_long_for_a_folder_is_landed_in_full(spark, tmp_path):
+    lab, name = demo_lab(), "試" * 90
+    lab.window(0, 100, f"{name},")
+    (spelled,) = spark.range(1).select(to_folder(F.lit(name))).first()
+    rows = lab.arrow("readings").drop_columns("db")
+    pq.write_to_dataset(rows, tmp_path / "readings" / f"database={spelled}")
+    landing = Landing(spark, str(tmp_path / "landed"))
+    run_windows = read_table(spark, lab.write(tmp_path), "run_windows")
+    landing.gather(run_windows, FolderDatabases(spark, str(tmp_path)))
+    assert [row.db for row in landing.read()["readings"].collect()] == [name] * len(rows)
+
+
+# What the server calls the small lab's databases.
+ON_SERVER = {"a": "a", "b": "lab 1_res1"}
+
+
 @pytest.fixture(scope="module")
 def server(spark, tmp_path_factory) -> jdbc.Connection:
     """The small lab in embedded databases, laid out and typed as the cyclers keep it."""
     home = tmp_path_factory.mktemp("databases")
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
     lab = demo_lab()
-    lab.drop("readings", data_value=9.9)
+    lab.rows["readings"].insert(0, ("a", 0, tick(40), 21, None, 0))
+    lab.read("a", 50, {21: 1.0}, channel=1)
+    lab.warm("a", 50, 20.0, sensor=49)
+    lab.drop("run_windows")
+    lab.window(0, 100, "a,lab 1_res1,")
     lab.window(200, 300, "gone,a;shutdown=true,")
     tables = Tables.in_folder(spark, lab.write(home))
 
@@ -164,7 +261,7 @@ def server(spark, tmp_path_factory) -> jdbc.Connection:
     for table in MEASUREMENT_TABLES:
         for database in "ab":
             own = tables[table].where(F.col("db") == database)
-            store(own.drop("db", "src_seq"), database, table)
+            store(own.drop("db", "src_seq"), ON_SERVER[database], table)
     return jdbc.Connection(f"jdbc:derby:{home}/{{db}}")
 
 
@@ -174,13 +271,13 @@ def test_a_time_range_lands_whole_however_it_is_divided(spark, server, tmp_path,
     declared, source = SCHEMAS["readings"][1:5], replace(server.to("a"), parallelism=connections)
     table = CYCLER_TABLES["readings"]
     landed = jdbc.land_range(spark, source, table, declared, within, str(tmp_path))
-    expected = [tick(second) for second in (10, 20, 20, 40, 40, 42)]
+    expected = [tick(second) for second in (10, 20, 20, 20, 40, 40, 40, 42)]
     assert sorted(row.date_time for row in landed.collect()) == expected
 
 
 def test_the_database_applies_the_time_range(spark, server, capsys):
     within = jdbc.TimeRange(tick(5), tick(50))
-    rows = jdbc.read_measurements(spark, server.to("a"), CYCLER_TABLES["readings"], within)
+    rows = jdbc.MeasurementTable(spark, server.to("a"), CYCLER_TABLES["readings"]).read(within)
     rows.explain("formatted")
     assert f"*GreaterThan(DATE_TIME,{tick(5)})" in capsys.readouterr().out
 
@@ -193,7 +290,7 @@ def test_a_database_table_is_checked_before_it_is_landed(spark, server, tmp_path
 
 
 def test_a_pass_runs_straight_from_the_server_and_leaves_no_copies(spark, server, tmp_path):
-    tables = ServerTables(CyclerServer(spark, server, existing=["a", "b"]), "master")
+    tables = ServerTables(CyclerServer(spark, server, existing=ON_SERVER.values()), "master")
     folder, saved = passes.outputs_under(spark, str(tmp_path / "out"))
     scratch = Folder(spark, shared_folder(spark))
     before = scratch.names()
@@ -203,6 +300,30 @@ def test_a_pass_runs_straight_from_the_server_and_leaves_no_copies(spark, server
     assert_same_rows(folder.read_series(), export_frame_csv(spark, demo_lab().write(tmp_path)))
 
 
+@pytest.mark.parametrize("with_shelf", [False, True])
+def test_only_the_channels_and_times_of_segments_are_fetched_and_once(spark, server, with_shelf):
+    stretches = [("a", 0, tick(start), tick(end)) for start, end in [(5, 26), (9, 40), (40, 51)]]
+    segments = spark.createDataFrame(stretches, ["db", "channel_id", "start_tick", "end_tick"])
+    fetched = ServerTables(CyclerServer(spark, server), "master").covering(segments, with_shelf)
+    seconds = {
+        "readings": [10, 20, 20, 42, 50, 50],
+        "step_events": [10, 30, 45],
+        "aux_readings": [25, 50, 50] if with_shelf else [25, 50],
+    }
+    for table, expected in seconds.items():
+        assert sorted(row.date_time for row in fetched[table].collect()) == [*map(tick, expected)]
+
+
+def test_a_name_that_would_change_the_url_stops_the_pass_before_the_ledger(spark, server, tmp_path):
+    source = CyclerServer(spark, server, existing=[*ON_SERVER.values(), "a;shutdown=true"])
+    folder, saved = passes.outputs_under(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="cannot stand in a URL"):
+        passes.export_changed(Lab(ServerTables(source, "master")), folder, saved)
+    assert saved.version().number == 0
+    by_property = jdbc.Connection("jdbc:x", {"databaseName": "{db}"})
+    assert by_property.to("a;{folder}").properties == {"databaseName": "a;{folder}"}
+
+
 def test_a_connection_never_shows_its_login():
     # These credentials are made up for the test.
     connection = jdbc.Connection("jdbc:x;password=made-up", {"password": "made-up"})

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, stated
+from tests.compare import assert_same_rows, stamps, stated
 from tests.labs import SmallLab, demo_lab, messy_lab, tick
 from voltloom.plans.lab import Lab
 from voltloom.sources.schemas import MEASUREMENT_TABLES
@@ -60,10 +60,13 @@ def test_a_row_that_comes_again_is_stored_once(spark, lab, state, deliver):
     assert sorted(stored.collect()) == [(1, 3.0), (2, None)]
 
 
-def test_a_file_that_lacks_a_column_stops_the_stream(spark, state, tmp_path):
-    pq.write_to_dataset(demo_lab().arrow("readings").drop("src_seq"), tmp_path / "readings.parquet")
-    with pytest.raises(StreamingQueryException, match="readings: src_seq is missing"):
-        LandedReadings(spark, state).catch_up(Tables.arriving_in(spark, str(tmp_path)))
+@pytest.mark.parametrize("kind", [LandedReadings, WindowStatistics, LoggingSessions])
+@pytest.mark.parametrize("column", ["src_seq", "data_value"])
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, state, tmp_path, kind, column):
+    for rows in (demo_lab().arrow("readings"), demo_lab().arrow("readings").drop(column)):
+        pq.write_to_dataset(rows, tmp_path / "readings.parquet")
+    with pytest.raises(StreamingQueryException, match=f"readings: {column} is missing"):
+        kind(spark, state).catch_up(Tables.arriving_in(spark, str(tmp_path)))
 
 
 def test_a_late_row_does_not_hide_a_newer_one_on_the_board(spark, lab, state, deliver):
@@ -138,11 +141,27 @@ def test_an_event_on_another_channel_prolongs_a_unit_and_no_other(spark, state,
     catalog, out = lab.write(tmp_path / "catalog"), tmp_path / "out"
     job = LiveExports(spark, state, lambda: Lab.open(spark, catalog), str(out))
     deliver(lab, job)
-    files = set(out.glob("*/export=bystander*/*.csv"))
+    files = stamps(out, "*/export=bystander*/*.csv")
     lab.event("b", 150, step=1, cycle=1, channel=5)
     sizes = deliver(lab, job).groupBy("export_name").count()
     assert dict(sizes.collect()) == {"demo_CH1": 8, "bystander_CH1": 5}
-    assert set(out.glob("*/export=bystander*/*.csv")) == files != set()
+    assert stamps(out, "*/export=bystander*/*.csv") == files != {}
+
+
+def test_a_batch_reads_no_history_of_other_databases(spark, state, deliver, tmp_path):
+    lab = demo_lab()
+    lab.test(8, "elsewhere")
+    lab.window(0, 100, "c,", test_id=8)
+    catalog = lab.write(tmp_path / "catalog")
+    job = LiveExports(spark, state, lambda: Lab.open(spark, catalog), str(tmp_path / "out"))
+    deliver(lab, job)
+    for file in tmp_path.glob("state/history/*/data/*/part=*/*.parquet"):
+        # Unreadable on purpose, so that opening it would fail the test.
+        file.write_text("no table")
+    lab.read("c", 1, {21: 3.0})
+    sizes = deliver(lab, job).groupBy("export_name").count()
+    assert dict(sizes.collect()) == {"demo_CH1": 7, "elsewhere_CH1": 1}
+    assert len(job.history.tables["readings"].folders()) == 3
 
 
 def test_streamed_exports_equal_a_batch_run(spark, lab, state, deliver, messy_dir, tmp_path):

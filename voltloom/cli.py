@@ -6,6 +6,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,14 +15,18 @@ from voltloom.exports import passes
 from voltloom.exports.archive import Archive
 from voltloom.exports.csv_files import ExportFolder
 from voltloom.exports.ledger import ledger_table
+from voltloom.exports.reconcile import reconcile
+from voltloom.operators.staging import scratch_scope
+from voltloom.plans.frame.assembly import LAYOUTS
 from voltloom.plans.lab import Lab
 from voltloom.registry import named_queries
 from voltloom.session import build_session, local_session
 from voltloom.sources.databases import FolderDatabases, Landing
 from voltloom.sources.dumps import DumpLoader
 from voltloom.sources.jdbc import Connection
+from voltloom.sources.parquet import read_parquet
 from voltloom.sources.reading_store import merge_first_values, reading_table
-from voltloom.sources.schemas import SCHEMAS, conform
+from voltloom.sources.schemas import SCHEMAS
 from voltloom.sources.server import CyclerServer, ServerTables
 from voltloom.sources.tables import Tables, read_table
 from voltloom.streaming import channels, frames, overheating, steps
@@ -49,14 +54,30 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
-    folder = ExportFolder(spark, arguments.output)
+    run_pass, folder = _pass_rules(arguments), ExportFolder(spark, arguments.output)
     saved = ledger_table(spark, arguments.ledger, start_from=arguments.import_ledger)
     moments = passes.pass_times(arguments.interval, arguments.passes, arguments.now)
-    run_pass = passes.export_pending if arguments.pending_only else passes.export_changed
     for report in passes.poll(lambda: _tables(spark, arguments), folder, saved, moments, run_pass):
         log.info("pass done: %s", dict(report.groupBy("status").count().collect()))
 
 
+def _pass_rules(arguments: Arguments) -> passes.Pass:
+    if not arguments.pending_only:
+        layout = LAYOUTS[arguments.layout]
+        return partial(passes.export_changed, layout=layout, summaries=arguments.summaries)
+    if arguments.summaries or arguments.layout != "standard":
+        raise SystemExit("the older rules know only the standard layout, without summaries")
+    return passes.export_pending
+
+
+def _reconcile(spark: SparkSession, arguments: Arguments) -> None:
+    lab = Lab(_tables(spark, arguments), _now(arguments))
+    report = reconcile(lab, ExportFolder(spark, arguments.output), LAYOUTS[arguments.layout])
+    log.info("repaired %d exports", report.where("repaired").count())
+    if arguments.report is not None:
+        report.write.parquet(arguments.report)
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     def open_catalog() -> Lab:
         catalog = arguments.catalog or arguments.input
@@ -85,12 +106,14 @@ def _gather(spark: SparkSession, arguments: Arguments) -> None:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     loader = DumpLoader(spark, arguments.output)
-    loader.load(arguments.input)
+    with scratch_scope(spark):
+        loader.load(arguments.input, arguments.multi_line)
     log.info("loaded: %s", dict(loader.report().groupBy("verdict").sum("n_rows").collect()))
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
-    delivery = conform(spark.read.parquet(arguments.input), SCHEMAS["readings"], arguments.input)
+    declared = SCHEMAS["readings"]
+    delivery = read_parquet(spark, arguments.input, declared).select(*declared.names)
     merge_first_values(reading_table(spark, arguments.output), delivery)
 
 
@@ -140,8 +163,15 @@ def _parser() -> argparse.ArgumentParser:
     for added in (export, poll):
         added.add_argument("--import-ledger", help="Parquet table to start a missing ledger from")
         added.add_argument("--pending-only", action="store_true", help="follow the older rules")
+        added.add_argument("--summaries", action="store_true", help="export cycle summaries too")
+    check = command(
+        "reconcile", _reconcile, "repair exports that differ", input=lab, output=places["output"]
+    )
+    check.add_argument("--report", help="new folder for a table of all differences")
+    for added in (export, poll, check):
+        added.add_argument("--layout", choices=LAYOUTS, default="standard", help="of the series")
     archive = command("archive", _archive, "archive all runs", input=lab, output="the archive")
-    for added in (export, poll, archive):
+    for added in (export, poll, check, archive):
         _add_work_list(added)
         added.add_argument("--catalog-db", help="the server's database with the catalog")
         added.add_argument("--existing", nargs="+", help="its result databases, if some are gone")
@@ -149,7 +179,8 @@ def _parser() -> argparse.ArgumentParser:
 
     copies = {"databases": "copied result databases", "output": "the landed tables"}
     command("gather", _gather, "combine the result databases", input="the catalog", **copies)
-    command("ingest", _ingest, "load reading dumps", input="CSV dumps", output="loaded tables")
+    ingest = command("ingest", _ingest, "load reading dumps", input="CSV dumps", output="tables")
+    ingest.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
     command("merge", _merge, "upsert readings", input="a Parquet delivery", output="the store")
     arriving = {"input": "folder of growing tables", "state": "folder for progress and results"}
     _add_stream_options(command("stream", _stream, "run a streaming job", **arriving))

@@ -5,77 +5,63 @@
     <root>/summaries/export=CycSum_<name>/   the cycle summary
 
 A short export is a folder with one file. A long one is written by many tasks, as part files that
-each have a header. Read in name order, the files give the rows in order.
+each have a header. Read in name order, the files give the rows in order. Where an export has
+shrunk, the parts that it no longer needs hold only the header.
 """
 
-import csv
-import io
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from voltloom.functions.names import from_folder, is_shortened, quoted, to_folder
-from voltloom.functions.numbers import floor_div, nan_as_null
+from voltloom.exports import csv_fields
+from voltloom.exports.part_files import DRAFTS, PartFiles
+from voltloom.functions.names import from_folder, is_shortened, to_folder
 from voltloom.functions.signals import label
 from voltloom.keys import UNIT
-from voltloom.operators.lookups import Lookup, total_bytes
-from voltloom.operators.staging import cached, pin, pin_measured
-from voltloom.plans.catalog.windows import window_records
+from voltloom.operators.staging import pin_measured
+from voltloom.plans.catalog.windows import record_columns, window_records
 from voltloom.plans.cycles.summary import MEASURES, summarize_cycles, summary_schema
-from voltloom.plans.frame.assembly import STANDARD, Layout, project, record_length
+from voltloom.plans.frame.assembly import STANDARD, Layout, is_recorded, project
 from voltloom.sources.files import Folder
 
 _EXPORT = "export"
 # An export name spelled as a folder, and the table of the names that were too long for that.
 _STEM = "_stem"
 _LONG_NAMES = "long_names"
-_ROWS_PER_TASK = 2_000_000
-# Creating a file costs about as much as writing this many rows.
-_ROWS_PER_NEW_FILE = 2_000
-# Spark numbers part files with five digits; more would not sort by name.
-_MOST_TASKS = 100_000
-# RFC 4180, with text kept exactly as it is.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 
 
 @dataclass(frozen=True)
 class _Kind:
     folder: str
-    # The column that numbers an export's rows from 0.
-    order: str
     prefix: str = ""
     suffix: str = ""
 
     def folder_of(self, stem: str) -> Column:
-        return F.concat(F.lit(self.prefix), F.col(stem), F.lit(self.suffix)).alias(_EXPORT)
+        return F.concat(F.lit(f"{_EXPORT}={self.prefix}"), F.col(stem), F.lit(self.suffix))
 
-    def stem_of(self, folder: str) -> Column:
-        length = F.length(folder) - len(self.prefix + self.suffix)
-        return F.col(folder).substr(F.lit(len(self.prefix) + 1), length)
+    def stem_of(self, export: str) -> Column:
+        length = F.length(export) - len(self.prefix + self.suffix)
+        return F.col(export).substr(F.lit(len(self.prefix) + 1), length)
 
 
-_SERIES = _Kind("series", "Data_Point")
-_METADATA = _Kind("metadata", "row_index", suffix="_Metadata")
-_SUMMARIES = _Kind("summaries", "row_index", prefix="CycSum_")
+_SERIES = _Kind("series")
+_METADATA = _Kind("metadata", suffix="_Metadata")
+_SUMMARIES = _Kind("summaries", prefix="CycSum_")
 
 
 class ExportFolder:
-    """The exports under one root.
+    """The exports under one root, on a file system that both Spark and PyArrow reach.
 
     Every `write_` method replaces the exports of exactly the `units` given, which need the
-    unit's key and `export_name`. A unit without rows is left with a header alone. Exports are
-    divided into files only at multiples of `block_rows`.
+    unit's key and `export_name`. A unit without rows is left with a header alone. No file holds
+    more than `block_rows`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, block_rows: int = 50_000):
+    def __init__(self, spark: SparkSession, root: str, block_rows: int = 2_000_000):
         self.spark = spark
         self.root = Folder(spark, root)
         self.block_rows = block_rows
@@ -83,105 +69,100 @@ class ExportFolder:
     def write_series(
         self, frame: DataFrame, units: DataFrame, layout: Layout = STANDARD
     ) -> DataFrame:
-        """Export the units' rows of a frame. Returns them with `n_rows` and `record_length`."""
-        with cached(project(frame, layout)) as rows:
-            return self._write(_SERIES, rows, layout.columns, units, record_length())
+        """Export the units' rows of a frame. Returns them with `n_rows` and `record_length`.
+
+        A frame comes with each unit or slice together and in order, so it is written where it is.
+        """
+        rows = _with_plain_times(project(frame, layout))
+        lines = _lines(rows, "Data_Point", layout.columns, counted=is_recorded())
+        written = self._write(_SERIES, lines, [*map(label, layout.columns)], units)
+        return written.withColumnRenamed("n_counted", "record_length")
 
     def write_metadata(self, run_windows: DataFrame, units: DataFrame) -> None:
         """Export the units' run windows as the catalog has them, with every column."""
-        rows = pin(window_records(run_windows, units).drop("export_name"))
-        self._write(_METADATA, rows, rows.columns, units)
+        rows = window_records(run_windows, units).drop("export_name")
+        lines = _lines(rows, "row_index", rows.columns)
+        self._write(_METADATA, lines, ["row_index", *run_windows.columns], units)
 
     def write_summaries(self, frame: DataFrame, units: DataFrame) -> None:
         """Export the units' cycle summaries, with cycles in order of first appearance."""
         cycles = summarize_cycles(frame, F.min("Data_Point").alias("first_point"))
         place = F.row_number().over(Window.partitionBy(*UNIT).orderBy("first_point"))
-        rows = pin(cycles.withColumn("row_index", place - 1))
-        self._write(_SUMMARIES, rows, ["Cycle_Index", *MEASURES], units)
+        rows = _with_plain_times(cycles.withColumn("row_index", place - 1))
+        columns = ["Cycle_Index", *MEASURES]
+        self._write(_SUMMARIES, _lines(rows, "row_index", columns), columns, units)
 
     def read_series(self, layout: Layout = STANDARD) -> DataFrame:
         """All time series as one table, each row under its `export_name`."""
         return self._read(_SERIES, layout.schema())
 
     def read_metadata(self, run_windows: T.StructType) -> DataFrame:
-        """All metadata as one table, given the schema of the run windows it was made from."""
-        row_index = T.StructField("row_index", T.LongType())
-        return self._read(_METADATA, T.StructType([row_index, *run_windows]))
+        """All metadata as `window_records`, given the schema of the run windows behind it."""
+        names = ["row_index", *record_columns(run_windows.names)]
+        kinds = [T.LongType(), *(field.dataType for field in run_windows)]
+        return self._read(_METADATA, T.StructType([*map(T.StructField, names, kinds)]))
 
     def read_summaries(self) -> DataFrame:
         return self._read(_SUMMARIES, summary_schema("Cycle_Index"))
 
     def _write(
-        self, kind: _Kind, rows: DataFrame, columns: list[str], units: DataFrame, *counts: Column
+        self, kind: _Kind, lines: DataFrame, names: list[str], units: DataFrame
     ) -> DataFrame:
-        """Returns the units with their `n_rows` and any further `counts` over their rows."""
-        sizes = rows.groupBy(*UNIT).agg(F.count("*").alias("n_rows"), *counts)
-        sized = units.join(sizes, UNIT, "left").fillna(0, sizes.columns)
-        sized = sized.withColumn(_STEM, to_folder("export_name"))
-        sized, measured = pin_measured(
-            sized,
-            size=total_bytes(sized),
-            work=F.zeroifnull(F.sum(F.col("n_rows") + _ROWS_PER_NEW_FILE)),
-            empty=F.count_if(F.col("n_rows") == 0),
-            shortened=F.count_if(is_shortened(_STEM)),
-        )
-        if measured["shortened"]:
-            notes = sized.where(is_shortened(_STEM)).select(_STEM, "export_name")
-            notes.write.parquet(self.root / _LONG_NAMES, mode="append")
-        folders = Lookup(sized.select(*UNIT, kind.folder_of(_STEM)), measured["size"])
-        tasks = max(measured["work"] // _ROWS_PER_TASK, self.spark.sparkContext.defaultParallelism)
-        placed = folders.join(rows, UNIT, spread=kind.order)
-        self._write_rows(kind, placed, columns, min(tasks, _MOST_TASKS))
-        if measured["empty"]:
-            self._write_header_only(kind, sized.where(F.col("n_rows") == 0), columns)
-        return sized.drop(_STEM)
-
-    def _write_rows(self, kind: _Kind, rows: DataFrame, columns: list[str], tasks: int) -> None:
-        # Ranges of blocks, so a long export is shared out and its parts are numbered in order.
-        lines = (
-            rows.repartitionByRange(tasks, _EXPORT, floor_div(kind.order, self.block_rows))
-            .sortWithinPartitions(_EXPORT, kind.order)
-            .select(_EXPORT, *(_as_field(rows.schema[name]).alias(label(name)) for name in columns))
-        )
-        _replacing(lines).options(**_DIALECT).csv(self.root / kind.folder)
-
-    def _write_header_only(self, kind: _Kind, units: DataFrame, columns: list[str]) -> None:
-        """Spark writes no file for no rows, which would leave an outdated export in place."""
-        header = io.StringIO()
-        csv.writer(header, lineterminator="").writerow(map(label, columns))
-        lines = units.select(kind.folder_of(_STEM), F.lit(header.getvalue()).alias("line"))
-        # The line is already CSV, so the writer must find nothing in it to quote.
-        _replacing(lines).csv(self.root / kind.folder, sep="\x01", quote="")
+        """Returns the units with their `n_rows` and `n_counted`.
+
+        No export changes until all of them are drafted.
+        """
+        drafts, header = f"_drafts-{uuid.uuid4().hex}", csv_fields.header_line(names)
+        files = PartFiles(self.root.uri, kind.folder, drafts, header, self.block_rows)
+        counts = ["n_rows", "n_counted"]
+        in_order = F.sort_array(F.collect_list(F.struct("first_row", "draft")))["draft"]
+        drafted = lines.mapInArrow(files.draft, from_arrow_schema(DRAFTS)).groupBy(*UNIT)
+        drafted = drafted.agg(in_order.alias("drafts"), *(F.sum(n).alias(n) for n in counts))
+        sized = units.join(drafted, UNIT, "left").fillna(0, counts)
+        with self.root.temporary(drafts):
+            sized, measured = pin_measured(
+                sized.withColumn(_STEM, to_folder("export_name")),
+                shortened=F.count_if(is_shortened(_STEM)),
+            )
+            if measured["shortened"]:
+                notes = sized.where(is_shortened(_STEM)).select(_STEM, "export_name")
+                notes.write.parquet(self.root / _LONG_NAMES, mode="append")
+            moves = sized.select(kind.folder_of(_STEM).alias("folder"), "drafts")
+            spread = moves.repartition(self.spark.sparkContext.defaultParallelism)
+            spread.mapInArrow(files.publish, "nothing int").collect()
+        return sized.drop(_STEM, "drafts")
 
     def _read(self, kind: _Kind, schema: T.StructType) -> DataFrame:
-        has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
-        labelled = [T.StructField(label(field.name), field.dataType) for field in schema]
-        reader = self.spark.read.schema(T.StructType(labelled).add(_EXPORT, "string")).options(
-            **_DIALECT, multiLine=has_text, mode="FAILFAST"
+        # Fields go by their position, so no name of theirs can meet one that is used here.
+        stored = {f"_field{at}": field for at, field in enumerate(schema)}
+        kinds = [csv_fields.read_as(field.dataType) for field in schema]
+        typed = T.StructType([*map(T.StructField, stored, kinds)]).add(_EXPORT, "string")
+        reader = self.spark.read.schema(typed).options(
+            **csv_fields.DIALECT, multiLine=T.StringType() in kinds, mode="FAILFAST"
         )
-        paths = [self.root / kind.folder] if self.root.holds(kind.folder) else []
-        rows = reader.csv(paths).toDF(*schema.names, _EXPORT)
+        rows = reader.csv([self.root / kind.folder] if self.root.holds(kind.folder) else [])
         rows, name = rows.withColumn(_STEM, kind.stem_of(_EXPORT)), from_folder(_STEM)
         if self.root.holds(_LONG_NAMES):
             notes = self.spark.read.parquet(self.root / _LONG_NAMES).distinct()
             rows, name = rows.join(notes, _STEM, "left"), F.coalesce(name, "export_name")
-        return rows.select(name.alias("export_name"), *map(quoted, schema.names))
-
-
-def _replacing(lines: DataFrame) -> DataFrameWriter:
-    """A writer that swaps in only the exports that it has lines for, once all tasks are done."""
-    writer = lines.write.partitionBy(_EXPORT).mode("overwrite")
-    return writer.option("partitionOverwriteMode", "dynamic")
-
-
-def _as_field(field: T.StructField) -> Column:
-    """A value as CSV should hold it: anything missing is an empty field."""
-    value = quoted(field.name)
-    if isinstance(field.dataType, T.StringType):
-        return F.nullif(value, F.lit(""))
-    if not isinstance(field.dataType, T.DoubleType):
-        return value
-    if field.name == "DateTime":
-        # Spark would write 1.7040672E9. Seven decimals hold every tick.
-        return value.cast("decimal(19,7)")
-    return nan_as_null(value)
+        values = (
+            csv_fields.from_field(F.col(column), field.dataType).alias(field.name)
+            for column, field in stored.items()
+        )
+        return rows.select(name.alias("export_name"), *values)
+
+
+def _with_plain_times(rows: DataFrame) -> DataFrame:
+    """A double would be written as 1.7040672E9. Seven decimals hold every tick."""
+    return rows.withColumn("DateTime", F.col("DateTime").cast("decimal(19,7)"))
+
+
+def _lines(
+    rows: DataFrame, order: str, columns: list[str], counted: Column | bool = False
+) -> DataFrame:
+    return rows.select(
+        *UNIT,
+        F.col(order).cast("long").alias("row"),
+        csv_fields.as_line(rows.schema[name] for name in columns).alias("line"),
+        F.lit(counted).alias("counted"),
+    )

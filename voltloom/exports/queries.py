@@ -12,7 +12,7 @@ from voltloom.exports.csv_files import ExportFolder
 from voltloom.keys import UNIT
 from voltloom.operators.staging import pin, scratch_path
 from voltloom.operators.unions import stack
-from voltloom.plans.frame.assembly import project, record_lengths
+from voltloom.plans.frame.assembly import EXTENDED, project, record_lengths
 from voltloom.plans.lab import AS_OF, Lab
 from voltloom.sources.stored import StoredTable
 from voltloom.sources.tables import Tables, read_table, table_path
@@ -102,6 +102,20 @@ def export_pass(
     return saved.read().join(statuses, ledger.NAME, "left").fillna("unrelated", ["status"])
 
 
+def export_pass_summaries(
+    spark: SparkSession, data_dir: str, now: int = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Run a pass in the extended layout with summaries, and set those beside the stored series."""
+    folder, saved = _outputs(spark, data_dir, out_dir)
+    passes.export_changed(Lab.open(spark, data_dir, now), folder, saved, EXTENDED, summaries=True)
+    # As a struct, a key with a null cycle still matches itself.
+    key = F.struct("export_name", "Cycle_Index").alias("key")
+    stored = folder.read_series(EXTENDED).groupBy(key)
+    stored = stored.agg(F.count("*").alias("n_rows"), F.max("Aux_Voltage").alias("max_aux_voltage"))
+    cycles = folder.read_summaries().select("*", key).join(stored, "key", "left").drop("key")
+    return ledger.with_entries(cycles, saved.read())
+
+
 def export_first_pass(
     spark: SparkSession, data_dir: str, now: int = AS_OF, out_dir: str | None = None
 ) -> DataFrame:

@@ -42,6 +42,11 @@ class IntervalIndex:
         )
         return cls(pinned, **{name: value or 0 for name, value in measured.items()})
 
+    @property
+    def is_small(self) -> bool:
+        """Whether rows meet the intervals where they are, without a shuffle."""
+        return Lookup(self.intervals, self.size).is_small
+
     def match(
         self,
         rows: DataFrame,
@@ -55,7 +60,7 @@ class IntervalIndex:
         The result has the rows' columns and the intervals' `bring` columns. `derived` defines
         join columns that the intervals do not store.
         """
-        width = ticks.DAY if Lookup(self.intervals, self.size).is_small else ticks.HOUR
+        width = ticks.DAY if self.is_small else ticks.HOUR
         keys = {name: (derived or {}).get(name, F.col(name)) for name in on}
         brought = [name for name in bring if name not in on]
         binned = (

@@ -14,7 +14,6 @@ from voltloom.session import broadcast_limit
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 _SALTS = 8
-_MOST_PUSHED_VALUES = 1000
 
 
 @dataclass(frozen=True)
@@ -72,12 +71,9 @@ def total_bytes(rows: DataFrame, copies: Column | int = 1) -> Column:
     return F.zeroifnull(F.sum(sum(texts, F.lit(fixed).cast("long")) * copies))
 
 
-def scan_filter(wanted: DataFrame, column: str) -> Column:
-    """A literal filter with which a scan can skip the values that `wanted` does not have.
+def distinct_values(wanted: DataFrame, column: str) -> list:
+    """The values of a column that names parts of the storage, for a filter that reaches the scan.
 
-    It only saves work ahead of a join: with too many values to list, it passes every row.
+    There are no more of them than the files that planning such a scan has to list anyway.
     """
-    found = wanted.select(column).distinct().take(_MOST_PUSHED_VALUES + 1)
-    if len(found) > _MOST_PUSHED_VALUES:
-        return F.lit(True)
-    return F.col(column).isin([row[column] for row in found])
+    return [value for (value,) in wanted.select(column).distinct().collect()]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.numbers import ColumnOrName, clamp
 from voltloom.operators import running
-from voltloom.operators.lookups import Lookup, scan_filter
+from voltloom.operators.lookups import Lookup, distinct_values
 from voltloom.operators.running import Running
 from voltloom.operators.staging import pin_as_table, pin_measured
 from voltloom.session import long_series_rows
@@ -82,7 +82,7 @@ class Series:
         if sections:
             long = (rows if outline is None else outline).join(long, [*keys], "left_semi")
         long = Lookup.of(long.select(*keys, *sections, *sources).distinct())
-        nearby = scan_filter(long.table, source) if source else F.lit(True)
+        nearby = F.col(source).isin(distinct_values(long.table, source)) if source else F.lit(True)
         per_slice = min(math.ceil(limit / _SLICES_AT_LEAST), _MOST_SLICE_ROWS)
         return whole._cut(Lookup.of(whole._pieces(probe.where(nearby), long, per_slice)), nearby)
 
@@ -111,6 +111,17 @@ class Series:
         place = [*self.partition, *self.order]
         return self.transform(lambda rows: rows.groupBy(*place).agg(*aggregates))
 
+    def merge_positions(self, *aggregates: Column) -> "Series":
+        """Like `per_position` where few rows share a place, so that it needs no shuffle of its own.
+
+        The aggregates must keep their columns' names and leave a single row as it is.
+        """
+        long_rows = self.per_position(*aggregates).long_rows
+        merged = [*self.partition, *self.order, *self.rows.agg(*aggregates).columns]
+        together = replace(self, rows=self.rows.select(*merged), long_rows=long_rows).cluster()
+        rows = together.per_position(*aggregates).rows
+        return replace(together, rows=rows)
+
     def subdivide(self, *keys: str) -> "Series":
         """Treat the rows of each value of further non-null columns as a series of their own."""
         sections = tuple(name for name in self.sections if name not in keys)

@@ -1,5 +1,7 @@
 """When each unit really ran, and in which result databases."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,10 +68,14 @@ def end_open_windows(windows: DataFrame, now: int) -> DataFrame:
 
 
 def resolve_windows(
-    run_windows: DataFrame, units: DataFrame, step_events: DataFrame, now: int
+    run_windows: DataFrame, units: DataFrame, events_in: Callable[[DataFrame], DataFrame], now: int
 ) -> DataFrame:
-    """The units' windows with stale stops moved and open ends closed."""
-    extended = extend_stops(numbered_windows(run_windows, units), step_events)
+    """The units' windows with stale stops moved and open ends closed.
+
+    `events_in` gives at least each test's last step event in the `db`s that it is passed.
+    """
+    numbered = numbered_windows(run_windows, units)
+    extended = extend_stops(numbered, events_in(numbered.select(F.col("event_db").alias("db"))))
     return end_open_windows(extended, now).select(
         *WINDOW, "start_tick", "stop_tick", "end_tick", "extended", "databases"
     )
@@ -90,11 +96,24 @@ def split_into_segments(windows: DataFrame) -> DataFrame:
 
 def window_records(run_windows: DataFrame, units: DataFrame) -> DataFrame:
     """The units' catalog rows with every column, known or not, numbered from 0 by start."""
-    start = "first_start_datetime"
-    others = [quoted(name) for name in run_windows.columns if name not in (*UNIT, start)]
+    records, start = run_windows.toDF(*record_columns(run_windows.columns)), "first_start_datetime"
+    others = [
+        F.to_json(quoted(name)) if "map<" in kind else quoted(name)
+        for name, kind in records.dtypes
+        if name not in (*UNIT, start)
+    ]
     place = F.row_number().over(Window.partitionBy(*UNIT).orderBy(start, *others))
-    return run_windows.join(units.select(*UNIT, "export_name"), UNIT).select(
-        "export_name",
-        (place - 1).cast("long").alias("row_index"),
-        *(quoted(name) for name in run_windows.columns),
+    return records.join(units.select(*UNIT, "export_name"), UNIT).select(
+        "export_name", (place - 1).cast("long").alias("row_index"), *map(quoted, records.columns)
     )
+
+
+def record_columns(names: Sequence[str]) -> list[str]:
+    """The catalog's columns in `window_records`: `catalog_` goes before a name that those use."""
+    reserved = {"export_name", "row_index"}
+    taken = reserved | {name.lower() for name in names}
+
+    def freed(name: str) -> str:
+        return freed(f"catalog_{name}") if name.lower() in taken else name
+
+    return [freed(name) if name.lower() in reserved else name for name in names]

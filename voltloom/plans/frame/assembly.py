@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from voltloom.functions import signals, ticks
 from voltloom.functions.signals import READING_SIGNALS
-from voltloom.keys import UNIT
+from voltloom.keys import CHANNEL, UNIT
 from voltloom.operators import running
 from voltloom.operators.intervals import IntervalIndex
 from voltloom.operators.running import Running
@@ -75,6 +75,7 @@ EXTENDED = Layout(
     placeholders=("Is_FC_Data", "AC_Impedance", "ACI_Phase_Angle"),
 )
 SHELF = Layout(with_shelf=True)
+LAYOUTS = {"standard": STANDARD, "extended": EXTENDED, "shelf": SHELF}
 
 
 @dataclass(frozen=True)
@@ -90,20 +91,16 @@ class Timeline:
 
         Further `scans` of each segment share the pass that this needs anyway.
         """
-        ticked = (readings.as_channel_rows(self.tables[name]) for name in MEASUREMENT_TABLES)
-        stacked = Series.of(
-            self._stacked(),
-            UNIT,
-            sections=SECTIONS,
-            source="db",
-            probe=readings.in_segments(stack(ticked).drop("test_id"), self.segments),
-            outline=self.segments.intervals,
-        )
-        wide = stacked.per_position(
-            *(F.max(name).alias(name) for name in (*LABELS, *self.layout.shelf_signals)),
-            *signals.first_sent_per_signal(READING_SIGNALS | self.layout.probe_signals),
-            seeds.codes_on_tick(),
-        )
+        pivot = signals.first_sent_per_signal(READING_SIGNALS | self.layout.probe_signals)
+        pivot.append(seeds.codes_on_tick())
+        if self.segments.is_small:
+            others = (F.max(name).alias(name) for name in (*LABELS, *self.layout.shelf_signals))
+            wide = self._stacked(self._samples()).per_position(*others, *pivot)
+        else:
+            # Finding the segments takes a shuffle now, so the samples shrink to their ticks first.
+            per_tick = self._samples().groupBy(*CHANNEL, "date_time").agg(*pivot)
+            columns = (F.max(name).alias(name) for name in (*LABELS, *self.layout.signals))
+            wide = self._stacked(per_tick).merge_positions(*columns, seeds.merged_codes())
         scans |= seeds.segment_scans()
         return seeds.sow(wide.scan(**{name: run.per(*SECTIONS) for name, run in scans.items()}))
 
@@ -134,17 +131,27 @@ class Timeline:
         """The finished rows, still with their segment and exact tick."""
         return self.filled().where(~F.col("on_marker"))
 
-    def _stacked(self) -> DataFrame:
-        aux_readings = self.tables["aux_readings"]
-        probed = aux_readings.where(F.col("data_type").isin([*self.layout.probe_signals]))
-        samples = seeds.coded(self.tables["readings"]).unionByName(readings.as_channel_rows(probed))
+    def _samples(self) -> DataFrame:
+        is_probed = F.col("data_type").isin([*self.layout.probe_signals])
+        probed = readings.as_channel_rows(self.tables["aux_readings"].where(is_probed))
+        return seeds.coded(self.tables["readings"]).unionByName(probed)
+
+    def _stacked(self, samples: DataFrame) -> Series:
         sources = [
             readings.in_segments(samples, self.segments),
             markers.step_markers(self.tables["step_events"], self.segments),
         ]
         if self.layout.with_shelf:
-            sources.append(temperature.same_scan(aux_readings, self.segments))
-        return stack(sources)
+            sources.append(temperature.same_scan(self.tables["aux_readings"], self.segments))
+        ticked = (readings.as_channel_rows(self.tables[name]) for name in MEASUREMENT_TABLES)
+        return Series.of(
+            stack(sources),
+            UNIT,
+            sections=SECTIONS,
+            source="db",
+            probe=readings.in_segments(stack(ticked).drop("test_id"), self.segments),
+            outline=self.segments.intervals,
+        )
 
 
 def measured(name: str) -> str:
@@ -182,12 +189,14 @@ def with_previous(frame: Series, *columns: str) -> Series:
     return frame.scan(previous=running.previous_row("date_time", *columns).per(*SECTIONS))
 
 
-def record_length() -> Column:
-    """Aggregate: the length that the ledger records, which counts only rows that have a cycle."""
-    return F.count("Cycle_Index").alias("record_length")
+def is_recorded() -> Column:
+    """Whether a row counts towards the length in the ledger: only those with a cycle do."""
+    return F.isnotnull("Cycle_Index")
 
 
 def record_lengths(frame: DataFrame, units: DataFrame) -> DataFrame:
     """The units with their `frame_rows` and `record_length`."""
-    lengths = frame.groupBy(*UNIT).agg(F.count("*").alias("frame_rows"), record_length())
+    lengths = frame.groupBy(*UNIT).agg(
+        F.count("*").alias("frame_rows"), F.count_if(is_recorded()).alias("record_length")
+    )
     return units.join(lengths, UNIT, "left").fillna(0, ["frame_rows", "record_length"])

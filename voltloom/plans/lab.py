@@ -75,12 +75,14 @@ class Lab:
 
     def windows_of(self, chosen: DataFrame) -> DataFrame:
         """The resolved run windows of any units."""
-        return windows.resolve_windows(self["run_windows"], chosen, self["step_events"], self.now)
+        events_in = self.tables.latest_events
+        return windows.resolve_windows(self["run_windows"], chosen, events_in, self.now)
 
-    def frame_of(self, chosen: DataFrame) -> Series:
-        """The frame of only these resolved windows, reading only the databases they list."""
+    def frame_of(self, chosen: DataFrame, layout: Layout = STANDARD) -> Series:
+        """The frame of only these resolved windows, reading as little else as the source allows."""
         segments = segments_of(chosen)
-        return Timeline(self.tables.of_databases(segments.intervals), segments).frame()
+        tables = self.tables.covering(segments.intervals, layout.with_shelf)
+        return Timeline(tables, segments, layout).frame()
 
 
 def segments_of(resolved: DataFrame) -> IntervalIndex:

@@ -38,6 +38,11 @@ def codes_on_tick() -> Column:
     return F.bit_or(bit(F.coalesce("data_type", F.lit(_NO_CODE)))).alias("codes")
 
 
+def merged_codes() -> Column:
+    """The same over rows that have their `codes` already, or have none, such as markers."""
+    return F.bit_or(F.coalesce("codes", F.lit(_bits([_NO_CODE])))).alias("codes")
+
+
 def segment_scans() -> dict[str, Running]:
     """The two columns that describe a segment, from the `codes` of its ticks."""
     is_reading = F.col("codes").bitwiseAND(_bits([*READING_SIGNALS, _UNKNOWN])) != 0

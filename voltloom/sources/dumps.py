@@ -13,31 +13,56 @@ from voltloom.keys import CHANNEL, SAMPLE
 from voltloom.operators.lookups import Lookup
 from voltloom.operators.staging import pin_as_table
 from voltloom.operators.unions import stack
-from voltloom.sources.schemas import SCHEMAS
-from voltloom.sources.stored import StoredTable
+from voltloom.sources.schemas import SCHEMAS, schema_of
+from voltloom.sources.stored import StoredTable, by_database_and_day
 
 _READING = SCHEMAS["readings"]
 # `line` holds the text of a line that could not be parsed.
 _PARSED = T.StructType([*_READING, T.StructField("line", T.StringType())])
 _QUARANTINED = T.StructType([*_PARSED, T.StructField("verdict", T.StringType())])
+# `dump` stands for a file's path and content, and `line_no` tells its lines apart.
+_RECEIVED = T.StructType([*_PARSED, *schema_of(dump=T.LongType(), line_no=T.LongType())])
+
+# RFC 4180, with text kept exactly as it is.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_dumps(readings: DataFrame, folder: str) -> None:
+    """Dump readings so that `DumpLoader` gets them back unchanged."""
+    readings.select(*_READING.names).write.options(**_DIALECT).csv(folder)
 
 
 class DumpLoader:
-    """The `accepted` and `quarantine` tables that a folder of dumps is loaded into.
+    """The `accepted` and `quarantine` tables that dumps are loaded into, one load after another.
 
     A row's verdict is the first that applies: 'unparsable', 'bad_time', 'unknown_code',
     'repeat' (any but one first-sent row of its signal and tick), 'missing_value', 'accepted'.
     """
 
     def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
-        self.accepted = StoredTable(spark, f"{target}/accepted", _READING)
-        self.quarantine = StoredTable(spark, f"{target}/quarantine", _QUARANTINED)
-
-    def load(self, dumps: str) -> None:
-        """Make both tables reflect all the dumps, so loading them again doubles nothing."""
-        numbered = self._parse(dumps).withColumn("line_no", F.monotonically_increasing_id())
-        screened = pin_as_table(_screen(numbered), "dumps")
+        self.spark, part = spark, by_database_and_day()
+        self.accepted = StoredTable(spark, f"{target}/accepted", _READING, part)
+        self.quarantine = StoredTable(spark, f"{target}/quarantine", _QUARANTINED, part)
+        self._received = StoredTable(spark, f"{target}/received", _RECEIVED, part)
+
+    def load(self, dumps: str, multi_line: bool = False) -> None:
+        """Add the dumps to those loaded before. A file that is unchanged since adds nothing.
+
+        Their lines are recorded first. Then the days and databases that they touch are judged
+        anew from that record, so a load that dies is completed by running it again. `multi_line`
+        allows line breaks within quotes, at the price of one task per file.
+        """
+        lines = self._identified(dumps, multi_line)
+        known = Lookup.of(self._received.read(near=lines).select("dump").distinct())
+        self._received.append(known.join(lines, ["dump"], "left_anti", spread="line_no"))
+
+        place = F.xxhash64("dump", "line_no")
+        screened = _screen(self._received.read(near=lines)).withColumn("place", place)
         sound = screened.where(F.isnull("verdict"))
         firsts = pin_as_table(_first_rows(sound), "first-rows")
         has_value = nan_as_null("data_value").isNotNull()
@@ -46,8 +71,8 @@ class DumpLoader:
             _repeats(sound, firsts).withColumn("verdict", F.lit("repeat")),
             firsts.where(~has_value).withColumn("verdict", F.lit("missing_value")),
         ]
-        self.quarantine.replace(stack(rejected))
-        self.accepted.replace(firsts.where(has_value))
+        self.quarantine.rewrite(lines, lambda outdated: stack(rejected))
+        self.accepted.rewrite(lines, lambda outdated: firsts.where(has_value))
 
     def report(self) -> DataFrame:
         """The stored rows counted by channel and verdict."""
@@ -62,10 +87,18 @@ class DumpLoader:
             )
         )
 
-    def _parse(self, dumps: str) -> DataFrame:
-        # A bad line is kept, but a header that names other columns stops the load.
-        reader = self.spark.read.options(header=True, enforceSchema=False)
-        return reader.csv(dumps, _PARSED, mode="PERMISSIVE", columnNameOfCorruptRecord="line")
+    def _identified(self, dumps: str, multi_line: bool) -> DataFrame:
+        # A bad line is kept, but a header that names other columns stops the load. With a null
+        # value that no text has, only a field without quotes is null when it is empty.
+        options = {"enforceSchema": False, "nullValue": "\0null", "multiLine": multi_line}
+        reader = self.spark.read.options(**_DIALECT, **options, columnNameOfCorruptRecord="line")
+        parsed = reader.csv(dumps, _PARSED, mode="PERMISSIVE").withColumns(
+            {"file": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id()}
+        )
+        lines = pin_as_table(parsed, "dumps")
+        content = F.sum(F.xxhash64(*_PARSED.names).cast("decimal(38,0)"))
+        files = lines.groupBy("file").agg(F.xxhash64("file", content).alias("dump"))
+        return Lookup.of(files).join(lines, ["file"], spread="line_no")
 
 
 def _screen(parsed: DataFrame) -> DataFrame:
@@ -84,7 +117,7 @@ def _first_rows(sound: DataFrame) -> DataFrame:
     return sound.groupBy(*SAMPLE).agg(
         F.min_by("data_value", "src_seq").alias("data_value"),
         F.min("src_seq").alias("src_seq"),
-        F.min_by("line_no", "src_seq").alias("first_line"),
+        F.min_by("place", "src_seq").alias("first_line"),
         F.count("*").alias("n_sent"),
     )
 
@@ -93,4 +126,4 @@ def _repeats(sound: DataFrame, firsts: DataFrame) -> DataFrame:
     """All rows but one first row of each sample. Only the resent samples are looked up."""
     resent = Lookup.of(firsts.where(F.col("n_sent") > 1).select(*SAMPLE, "first_line"))
     versions = resent.join(sound, SAMPLE, spread="line_no")
-    return versions.where(F.col("line_no") != F.col("first_line"))
+    return versions.where(F.col("place") != F.col("first_line"))

@@ -1,8 +1,11 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +14,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._as_path = self._hadoop.Path
         self._root = self._as_path(self.path)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -30,9 +35,26 @@ class Folder:
         """The entries in order, without hidden ones. A plain file lists itself."""
         if not self._system.exists(self._root):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._root))
+        # One string crosses over from the JVM, however many entries there are.
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[None]:
+        """Make a new folder in this one for a block of code, and remove it afterwards."""
+        if self.holds(name) or not self._system.mkdirs(self._child(name)):
+            raise FileExistsError(self / name)
+        try:
+            yield
+        finally:
+            self.remove_own(name)
+
+    def remove_own(self, name: str) -> None:
+        """Remove an entry that the caller has itself made in this run."""
+        self._system.delete(self._child(name), True)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -53,3 +75,8 @@ class Folder:
 
     def _child(self, name: str) -> JavaObject:
         return self._as_path(self / name)
+
+
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a `Folder.uri`."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

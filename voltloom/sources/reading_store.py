@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltloom.functions import signals, ticks
-from voltloom.functions.numbers import floor_div, nan_as_null
+from voltloom.functions import signals
+from voltloom.functions.numbers import nan_as_null
 from voltloom.keys import CHANNEL, SAMPLE
 from voltloom.sources.schemas import SCHEMAS
-from voltloom.sources.stored import StoredTable
+from voltloom.sources.stored import StoredTable, by_database_and_day
 
 
 def reading_table(spark: SparkSession, path: str) -> StoredTable:
-    """A table of readings in one part per day, so a delivery meets only the days it covers."""
-    day = floor_div("date_time", ticks.DAY)
-    return StoredTable(spark, path, SCHEMAS["readings"], day, sort_by=[*CHANNEL, "date_time"])
+    """A table of readings in which a delivery meets only its own days of its own databases."""
+    order = [*CHANNEL, "date_time"]
+    return StoredTable(spark, path, SCHEMAS["readings"], by_database_and_day(), sort_by=order)
 
 
 def merge_first_values(table: StoredTable, delivery: DataFrame) -> None:
@@ -32,9 +32,9 @@ def merge_first_values(table: StoredTable, delivery: DataFrame) -> None:
 def append_unseen(table: StoredTable, delivery: DataFrame, batch: int | None = None) -> None:
     """Add the rows whose `src_seq` the table does not hold yet.
 
-    Copies of a row share its tick, so the stored days are all the memory that this needs, and
-    a copy is caught however late it comes.
+    Copies of a row share its database and tick, so the stored parts are all the memory that this
+    needs, and a copy is caught however late it comes.
     """
     once = delivery.withColumn("data_value", nan_as_null("data_value")).distinct()
-    seen = table.read(near=delivery).select("src_seq")
-    table.append(once.join(seen, "src_seq", "left_anti"), batch)
+    seen = table.read(near=delivery).select("db", "src_seq")
+    table.append(once.join(seen, seen.columns, "left_anti"), batch)

@@ -74,10 +74,7 @@ def conform(
 
 
 def require_keys(rows: DataFrame, table: str) -> DataFrame:
-    """Measurements that fail when they are read with a null in any column but the value.
-
-    Where many files are read under one schema, that is how a missing column shows.
-    """
+    """Measurements that fail when they are read with a null in any column but the value."""
     keys = [name for name in SCHEMAS[table].names if name != "data_value"]
     return rows.withColumns(
         {name: F.coalesce(name, F.raise_error(f"{table}: {name} is missing")) for name in keys}

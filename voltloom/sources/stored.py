@@ -3,25 +3,37 @@
 New rows always go to a new folder under `data`. They count only once a small file under
 `commits` lists that folder. So a job that dies midway leaves the table as it was, and a plan
 that still reads the old version is never disturbed. A table has one writer at a time.
+
+A writer that keeps running removes what it wrote itself, some hours after superseding it. What
+other runs left behind is never removed, only listed by `unused_folders`.
 """
 
 import json
+import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltloom.functions import ticks
+from voltloom.functions.numbers import floor_div
 from voltloom.sources.files import Folder
 from voltloom.sources.schemas import conform
 
 _PART = "part"
-# Part numbers wrap, which keeps the list of parts small whatever the data holds.
-_MOST_PARTS = 4096
+# Part numbers wrap, which bounds the list of parts whatever the data holds.
+_DATABASE_BUCKETS = 1024
+_MOST_PARTS = 4096 * _DATABASE_BUCKETS
 _ONLY_PART = "0"
+# A part with this many folders is merged into one by the next append.
+_MOST_FOLDERS = 8
+_RETENTION_SECONDS = 6 * 3600
 
 
 class UnreadableTable(RuntimeError):
@@ -42,6 +54,7 @@ class StoredTable:
 
     `part` numbers the parts of the table from its columns; a change rewrites only the parts
     that it touches. Files are sorted by `sort_by`, so that scans can skip by those columns.
+    Readers have `retention_seconds` to finish with a version that has been superseded.
     """
 
     def __init__(
@@ -51,6 +64,7 @@ class StoredTable:
         schema: StructType | str,
         part: Column | None = None,
         sort_by: Sequence[str] = (),
+        retention_seconds: float = _RETENTION_SECONDS,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -58,6 +72,10 @@ class StoredTable:
         self._commits = Folder(spark, self._root / "commits")
         self._part = None if part is None else F.pmod(part, F.lit(_MOST_PARTS))
         self._sort_by = sort_by
+        self.retention_seconds = retention_seconds
+        # What this object has written: still in use, or superseded at some time.
+        self._own: set[str] = set()
+        self._superseded: deque[tuple[float, set[str]]] = deque()
 
     def version(self) -> Version:
         """The latest committed version."""
@@ -101,8 +119,12 @@ class StoredTable:
         self._commit(base, parts, None)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add the rows, and merge the folders of any part that has gathered many."""
         base = self.version()
-        self._commit(base, _extended(base.parts, self._write(rows)), batch)
+        crowded = {part for part, names in base.parts.items() if len(names) >= _MOST_FOLDERS}
+        kept = {part: names for part, names in base.parts.items() if part not in crowded}
+        added = conform(rows, self.schema, self._root.path).union(self._read(base, crowded))
+        self._commit(base, _extended(kept, self._write(added)), batch)
 
     def rewrite(
         self, near: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None
@@ -157,7 +179,37 @@ class StoredTable:
 
     def _commit(self, base: Version, parts: dict[str, list[str]], batch: int | None) -> None:
         version = Version(base.number + 1, parts, base.batch if batch is None else batch)
-        self._commits.publish_text(f"{version.number:012}.json", json.dumps(asdict(version)))
+        file = f"{version.number:012}.json"
+        self._commits.publish_text(file, json.dumps(asdict(version)))
+        in_use = {f"commits/{file}", *chain(*parts.values())}
+        self._superseded.append((time.monotonic(), self._own - in_use))
+        self._own = (self._own & in_use) | in_use.difference(*base.parts.values())
+        self._remove_expired()
+
+    def _remove_expired(self) -> None:
+        expired, deadline = set(), time.monotonic() - self.retention_seconds
+        while self._superseded and self._superseded[0][0] <= deadline:
+            expired |= self._superseded.popleft()[1]
+        needed = self._own.union(*(names for _, names in self._superseded))
+        writes = {_write_of(name) for name in needed}
+        for name in {name if _write_of(name) in writes else _write_of(name) for name in expired}:
+            self._root.remove_own(name)
+
+
+def by_database() -> Column:
+    """A table's part by database. Cyclers move on to new ones, and old parts stay untouched."""
+    return F.xxhash64("db")
+
+
+def by_database_and_day() -> Column:
+    """A part for each day of each database. Only the databases of a very large lab share one."""
+    day = F.zeroifnull(floor_div("date_time", ticks.DAY))
+    return day * _DATABASE_BUCKETS + F.pmod(by_database(), F.lit(_DATABASE_BUCKETS))
+
+
+def _write_of(name: str) -> str:
+    """The folder of the write that made a part's folder. Any other name stays as it is."""
+    return name.partition(f"/{_PART}=")[0]
 
 
 def _extended(parts: dict[str, list[str]], more: dict[str, list[str]]) -> dict[str, list[str]]:

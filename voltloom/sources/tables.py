@@ -1,11 +1,13 @@
 """The lab's input tables, opened on first use."""
 
 from collections.abc import Callable, Iterable
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltloom.operators.lookups import scan_filter
+from voltloom.operators.lookups import distinct_values
+from voltloom.sources.parquet import database_folders, read_parquet, stream_parquet
 from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS, conform, require_keys
 
 
@@ -16,45 +18,83 @@ class Tables:
         self.spark = spark
         self._load = load
         self._opened: dict[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
 
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files."""
-        return cls(spark, lambda name: spark.read.parquet(table_path(folder, name)))
+    @staticmethod
+    def in_folder(spark: SparkSession, folder: str) -> "Tables":
+        """Tables kept as `<folder>/<name>.parquet`, each a file or a folder of files.
 
-    @classmethod
+        Measurements may be laid out in one `db=<name>` folder per database. Incremental jobs then
+        open no file of the databases that they do not need.
+        """
+        return _FolderTables(spark, folder)
+
+    @staticmethod
     def arriving_in(
-        cls, spark: SparkSession, folder: str, files_per_batch: int | None = None
+        spark: SparkSession, folder: str, files_per_batch: int | None = None
     ) -> "Tables":
         """Measurements as streams: the same layout, with new files landing in each folder."""
         limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
 
         def stream(name: str) -> DataFrame:
-            reader = spark.readStream.schema(SCHEMAS[name]).options(**limit)
-            return require_keys(reader.parquet(table_path(folder, name)), name)
+            rows = stream_parquet(spark, table_path(folder, name), SCHEMAS[name], name, **limit)
+            return require_keys(rows, name)
 
-        return cls(spark, stream)
+        return Tables(spark, stream)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._replaced:
+            return self._replaced[name]
         if name not in self._opened:
-            # Labs add columns of their own to the run windows, and exports pass them on.
-            keep_extra = name == "run_windows"
-            self._opened[name] = conform(self._load(name), SCHEMAS[name], name, keep_extra)
+            self._opened[name] = _checked(name, self._load(name))
         return self._opened[name]
 
     def replacing(self, **tables: DataFrame) -> "Tables":
         """The same tables, with some taken from elsewhere."""
-        return Tables(self.spark, lambda name: tables[name] if name in tables else self[name])
-
-    def of_databases(self, wanted: DataFrame) -> "Tables":
-        """The same tables for a job that needs the measurements of only the `db`s wanted."""
-        listed = scan_filter(wanted, "db")
-        return self.replacing(**{name: self[name].where(listed) for name in MEASUREMENT_TABLES})
+        changed = copy(self)
+        changed._replaced = self._replaced | {name: _checked(name, tables[name]) for name in tables}
+        return changed
 
     def excluding(self, test_names: Iterable[str]) -> "Tables":
         """The same tables, with these names in place of the stored exclusion list."""
         return self.replacing(excluded_tests=exclusion_list(self.spark, test_names))
 
+    def covering(self, segments: DataFrame, with_shelf: bool = False) -> "Tables":
+        """The same tables for a job that needs only the measurements that lie in these segments.
+
+        `with_shelf` says that it also needs the sensors on the shelves of their channels.
+        """
+        databases, narrowed = distinct_values(segments, "db"), {}
+        for name in MEASUREMENT_TABLES:
+            rows = self[name] if name in self._replaced else self._load_only(name, databases)
+            narrowed[name] = rows.where(F.col("db").isin(databases))
+        return self.replacing(**narrowed)
+
+    def latest_events(self, databases: DataFrame) -> DataFrame:
+        """Step events, among which is the last of each test in each `db` of `databases`."""
+        return self["step_events"]
+
+    def _load_only(self, name: str, databases: list[str]) -> DataFrame:
+        """At least the measurements of these databases."""
+        return self[name]
+
+
+class _FolderTables(Tables):
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, self._read)
+        self._folder = folder
+
+    def _read(self, name: str) -> DataFrame:
+        path = table_path(self._folder, name)
+        return read_parquet(self.spark, path, SCHEMAS[name], database_folders(self.spark, path))
+
+    def _load_only(self, name: str, databases: list[str]) -> DataFrame:
+        path = table_path(self._folder, name)
+        folders = database_folders(self.spark, path, set(databases))
+        if folders is None:
+            return self[name]
+        return read_parquet(self.spark, path, SCHEMAS[name], folders)
+
 
 def exclusion_list(spark: SparkSession, test_names: Iterable[str]) -> DataFrame:
     names = F.lit([*test_names]).cast("array<string>")
@@ -68,3 +108,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One checked table of a lab folder."""
     return Tables.in_folder(spark, folder)[name]
+
+
+def _checked(name: str, rows: DataFrame) -> DataFrame:
+    # Labs add columns of their own to the run windows, and exports pass them on.
+    return conform(rows, SCHEMAS[name], name, keep_extra=name == "run_windows")

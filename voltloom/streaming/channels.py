@@ -10,9 +10,9 @@ from voltloom.keys import CHANNEL
 from voltloom.operators.intervals import merge_intervals
 from voltloom.session import temporarily
 from voltloom.sources.reading_store import append_unseen, reading_table
-from voltloom.sources.stored import StoredTable
+from voltloom.sources.stored import StoredTable, by_database
 from voltloom.sources.tables import Tables
-from voltloom.streaming.job import TableJob, by_database
+from voltloom.streaming.job import TableJob
 
 
 class LandedReadings(TableJob):

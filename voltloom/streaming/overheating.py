@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltloom.functions import signals, ticks
-from voltloom.functions.numbers import floor_div, floor_to, nan_as_null
+from voltloom.functions.numbers import floor_to, nan_as_null
 from voltloom.keys import CHANNEL
 from voltloom.operators import running
 from voltloom.operators.lookups import Lookup
@@ -12,7 +12,7 @@ from voltloom.operators.staging import pin
 from voltloom.operators.trailing import over_trailing_span
 from voltloom.plans.signals.readings import as_channel_rows
 from voltloom.sources.reading_store import append_unseen, reading_table
-from voltloom.sources.stored import StoredTable
+from voltloom.sources.stored import StoredTable, by_database_and_day
 from voltloom.sources.tables import Tables
 from voltloom.streaming.job import TableJob
 
@@ -40,7 +40,7 @@ class OverheatAlerts(TableJob):
             "src_seq bigint, db string, channel_id bigint, date_time bigint, temperature double, "
             "n_currents bigint, peak_current double"
         )
-        return StoredTable(self.spark, path, columns, floor_div("date_time", ticks.DAY))
+        return StoredTable(self.spark, path, columns, by_database_and_day())
 
     def stream(self, arriving: Tables) -> DataFrame:
         code, value = F.col("data_type"), nan_as_null("data_value")
@@ -66,7 +66,7 @@ class OverheatAlerts(TableJob):
         blocks = Lookup.of(rows.select(*CHANNEL, F.explode(both).alias("block")).distinct())
         first_day = floor_to("block", ticks.DAY)
         days = F.sequence(first_day, F.col("block") + (self.lookback - 1), F.lit(ticks.DAY))
-        stored = table.read(near=blocks.table.select(F.explode(days).alias("date_time")))
+        stored = table.read(near=blocks.table.select("db", F.explode(days).alias("date_time")))
         return blocks.join(stored.withColumn("block", self._block()), _BLOCK, "left_semi")
 
     def _block(self) -> Column:

@@ -8,9 +8,9 @@ from voltloom.operators import running
 from voltloom.operators.lookups import Lookup
 from voltloom.operators.series import Series
 from voltloom.sources.schemas import SCHEMAS
-from voltloom.sources.stored import StoredTable
+from voltloom.sources.stored import StoredTable, by_database
 from voltloom.sources.tables import Tables
-from voltloom.streaming.job import TableJob, by_database
+from voltloom.streaming.job import TableJob
 
 _RUN = ["db", "test_id", "channel_id"]
 _PAIR = ["new_cycle_id", "new_step_id"]
