@@ -177,9 +177,10 @@ def _tile_links(pools: DataFrame, likeness: Likeness) -> DataFrame:
     tiles = dealt.withColumns(
         {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     )
-    return tiles.groupBy("home", "left", "right").applyInArrow(
-        lambda tile: _links_in(tile, likeness), "class long, other long"
-    )
+    # Left to itself, Spark would reuse the join's partitioning and give a whole pool to one task.
+    tile = ["home", "left", "right"]
+    grouped = tiles.repartition(*tile).groupBy(*tile)
+    return grouped.applyInArrow(lambda rows: _links_in(rows, likeness), "class long, other long")
 
 
 def _doc_id() -> Column:
