@@ -1,15 +1,17 @@
 import random
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from tests.llm import corpora
 from voltloom.llm import queries
-from voltloom.llm.license_texts import FULL_TEXTS, HEADERS
+from voltloom.llm.license_texts import FULL_TEXTS, HEADERS, LONG_TEXT_DIGESTS
 from voltloom.llm.licenses import licenses_in_folder, scan_licenses
 
 MIT, BSD = FULL_TEXTS["MIT"][1], FULL_TEXTS["BSD-3-Clause"][1]
 RESERVED = "LicenseRef-All-Rights-Reserved"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 PROSE = corpora.prose(random.Random(1), 60)
 
 # The copyright holders are made up for the test.
@@ -82,6 +84,13 @@ def test_known_licences_can_come_from_a_folder(spark, tmp_path):
     assert sorted(scanned.collect()) == [(1, ["Own-1.0", "Twin"], True), (2, [], False)]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    texts = [file.read_text().upper() for file in SYSTEM_LICENSES.iterdir()]
+    scanned = scan_licenses(corpora.documents(spark, enumerate(texts))).where("is_license_text")
+    assert {name for row in scanned.collect() for name in row.licenses} >= {*LONG_TEXT_DIGESTS}
+
+
 def test_no_documents_have_no_licences(spark):
     assert scan_licenses(corpora.documents(spark, [])).collect() == []
 

@@ -87,6 +87,18 @@ FULL_TEXTS = {
     "MIT": ("MIT License", _MIT),
 }
 
+# Long licences in full, as `licenses_in_folder` digests the texts that Debian ships.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
+    "CC0-1.0": "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a",
+    "GFDL-1.3-only": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
+    "GPL-2.0-only": "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
+    "GPL-3.0-only": "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
+    "LGPL-2.1-only": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
+    "LGPL-3.0-only": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
+    "MPL-2.0": "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",
+}
+
 # The first paragraphs of standard file headers.
 HEADERS = {
     "AGPL-3.0-or-later": _GPL_HEADER.format(name="Affero General Public License", version=3),

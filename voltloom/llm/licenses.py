@@ -28,14 +28,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     The entire text is looked up, and so is each entire paragraph and line, where notices stand.
     `licenses` holds the sorted identifiers, and `is_license_text` says that the entire text
-    matched. `known` has a `license` and a `text` per wording, by default `common_licenses`.
+    matched. `known` has a `license` and a `digest` per wording, by default `common_licenses`.
 
     A null or empty text has no licence. Rows that share a `doc_id`, or have none, give one row
     with the licences of all. A wording that is known under several identifiers reports them all.
     """
     known = common_licenses(docs.sparkSession) if known is None else known
-    digests = known.select("license", let(_canonical_lines(), _digest).alias("digest"))
-    catalog = Lookup.of(digests.dropna().distinct())
+    catalog = Lookup.of(known.select("license", "digest").dropna().distinct())
 
     units = docs.select("doc_id", F.inline_outer(let(_canonical_lines(), _units)))
     found = catalog.join(units, ["digest"], "left", spread="doc_id")
@@ -50,8 +49,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def license_digests(wordings: DataFrame) -> DataFrame:
+    """Known licences from rows with a `license` and its `text`."""
+    return wordings.select("license", let(_canonical_lines(), _digest).alias("digest"))
+
+
 def common_licenses(spark: SparkSession) -> DataFrame:
-    """Short licences in full, standard file headers and one-line notices: `license`, `text`."""
+    """The digests of common licences in full, of their file headers and of one-line notices."""
     texts = [*wording.HEADERS.items()]
     for name, (title, body) in wording.FULL_TEXTS.items():
         texts += [(name, f"{heading}\n{body}") for heading in ("", title, f"The {title} ({name})")]
@@ -62,14 +66,15 @@ def common_licenses(spark: SparkSession) -> DataFrame:
         .withColumn("ending", F.explode(F.lit(wording.NOTICE_ENDINGS)))
         .select("license", F.concat_ws(" ", "opening", "text", "ending").alias("text"))
     )
-    return _wordings(spark, texts).unionByName(notices)
+    spelled_out = license_digests(_wordings(spark, texts).unionByName(notices))
+    return spelled_out.union(_wordings(spark, [*wording.LONG_TEXT_DIGESTS.items()]))
 
 
 def licenses_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Known licences from one text file each, named after its identifier, as SPDX ships them."""
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
     files = spark.read.text(folder, wholetext=True)
-    return files.select(name.alias("license"), F.col("value").alias("text"))
+    return license_digests(files.select(name.alias("license"), F.col("value").alias("text")))
 
 
 def _wordings(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataFrame:
