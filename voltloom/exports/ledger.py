@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from voltloom.functions import ticks
 from voltloom.keys import UNIT
 from voltloom.plans.catalog.windows import last_stops
+from voltloom.sources.parquet import read_parquet
 from voltloom.sources.schemas import SCHEMAS
 from voltloom.sources.stored import StoredTable
 
@@ -20,7 +21,7 @@ def ledger_table(spark: SparkSession, path: str, start_from: str | None = None)
     """
     saved = StoredTable(spark, path, SCHEMAS["ledger"])
     if saved.version().number == 0 and start_from is not None:
-        saved.replace(spark.read.parquet(start_from))
+        saved.replace(read_parquet(spark, start_from, SCHEMAS["ledger"]))
     return saved
 
 

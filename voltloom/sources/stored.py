@@ -123,8 +123,9 @@ class StoredTable:
         base = self.version()
         crowded = {part for part, names in base.parts.items() if len(names) >= _MOST_FOLDERS}
         kept = {part: names for part, names in base.parts.items() if part not in crowded}
-        added = conform(rows, self.schema, self._root.path).union(self._read(base, crowded))
-        self._commit(base, _extended(kept, self._write(added)), batch)
+        if crowded:
+            rows = self._read(base, crowded).union(conform(rows, self.schema, self._root.path))
+        self._commit(base, _extended(kept, self._write(rows)), batch)
 
     def rewrite(
         self, near: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None
@@ -201,9 +202,9 @@ def by_database() -> Column:
     return F.xxhash64("db")
 
 
-def by_database_and_day() -> Column:
+def by_database_and_day(tick: str = "date_time") -> Column:
     """A part for each day of each database. Only the databases of a very large lab share one."""
-    day = F.zeroifnull(floor_div("date_time", ticks.DAY))
+    day = F.zeroifnull(floor_div(tick, ticks.DAY))
     return day * _DATABASE_BUCKETS + F.pmod(by_database(), F.lit(_DATABASE_BUCKETS))
 
 

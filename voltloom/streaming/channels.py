@@ -10,7 +10,7 @@ from voltloom.keys import CHANNEL
 from voltloom.operators.intervals import merge_intervals
 from voltloom.session import temporarily
 from voltloom.sources.reading_store import append_unseen, reading_table
-from voltloom.sources.stored import StoredTable, by_database
+from voltloom.sources.stored import StoredTable, by_database, by_database_and_day
 from voltloom.sources.tables import Tables
 from voltloom.streaming.job import TableJob
 
@@ -88,7 +88,7 @@ class WindowStatistics(TableJob):
             "db string, channel_id bigint, data_type int, window_start bigint, "
             "n_values bigint, min_value double, max_value double, total double"
         )
-        return StoredTable(self.spark, path, columns, floor_div("window_start", ticks.DAY))
+        return StoredTable(self.spark, path, columns, by_database_and_day("window_start"))
 
     def stream(self, arriving: Tables) -> DataFrame:
         usable = signals.is_known() & (F.col("date_time") > 0) & _has_value()
