@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.names import unused_name
 from voltloom.llm.columns import document_key, has_words, let, whole_text
-from voltloom.llm.stages import self_contained, stage, summary
+from voltloom.llm.stages import corpus_sized, self_contained, stage, summary
 
 # A half line is cut up to four times into up to 32 blocks, until they are this short.
 _BLOCK_CHARS = 16
@@ -54,7 +54,7 @@ def remove_repeated_lines(
     changes = {"text": F.coalesce(shortened, "text")}
     if report_as is not None:
         changes[report_as] = F.coalesce(gone, F.array())
-    joined = docs.withColumn(key, document_key()).join(removed, key, "left")
+    joined = docs.withColumn(key, document_key()).join(corpus_sized(removed), key, "left")
     return joined.withColumns(changes).drop(*{key, gone} - {report_as})
 
 
@@ -132,7 +132,7 @@ def _suspect_blocks(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]]))
 
-    found = texts.join(stage(wanted, "suspect-lines"), "document")
+    found = texts.join(corpus_sized(stage(wanted, "suspect-lines")), "document")
     lines = found.select("document", F.inline(let(F.split("text", "\n"), picked)))
     half = F.array(*_halves(F.col("line")))[F.col("half")]
     blocks = lines.select(_place(), F.inline(F.array(half)))

@@ -25,7 +25,7 @@ from voltloom.llm.batches import over_texts
 from voltloom.llm.columns import document_key, whole_text
 from voltloom.llm.components import connected_components, spanning_links, with_roots
 from voltloom.llm.shingles import band_keys, fast_sketches, intersection_sizes, shingle_sets
-from voltloom.llm.stages import self_contained, stage, summary
+from voltloom.llm.stages import corpus_sized, self_contained, stage, summary
 
 _SHINGLES_PER_BLOCK_DOC = 1000
 
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     with_details = named.withColumn(copy, F.to_json(F.struct("*").dropFields("text", key)))
     first = F.row_number().over(Window.partitionBy(key).orderBy(copy))
     once = with_details.withColumn(copy, first).where(F.col(copy) == 1)
-    survivors = once.join(kept.select(F.col("document").alias(key)), key, "left_semi")
+    survivors = once.join(corpus_sized(kept.select(F.col("document").alias(key))), key, "left_semi")
     return survivors.drop(key, copy).union(docs.where(F.col("doc_id").isNull()))
 
 
@@ -120,7 +120,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
 
 def _sets_of(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The full `shingles` of the documents that share a bucket."""
-    wanted = texts.join(members.select("document"), "document", "left_semi")
+    wanted = texts.join(corpus_sized(members.select("document")), "document", "left_semi")
     once = wanted.groupBy(_doc_id()).agg(F.first("text").alias("text"))
     shingles = over_texts(partial(_shingle_lists, width=likeness.shingle_words), "array<long>")
     return once.select("doc_id", shingles.alias("shingles"))

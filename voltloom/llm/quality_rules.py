@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.names import unused_name
-from voltloom.llm.columns import document_key, has_words, let, whole_text, words_of
+from voltloom.llm.columns import has_words, let, whole_text, words_of
 from voltloom.llm.stages import stage
 from voltloom.operators.lookups import Lookup
 
@@ -42,9 +42,8 @@ class Rule:
     least_spread: float
     two_sided: bool = False
 
-    @property
-    def signal(self) -> Column:
-        return F.try_divide(self.count, self.per)
+    def signal(self, counts: Column) -> Column:
+        return F.try_divide(counts[self.count], counts[self.per])
 
 
 RULES = (
@@ -66,50 +65,45 @@ def judge_quality(
     group, for which see `thresholds`; a value on a threshold passes. A null `lang` or `source` is
     a value like any other. Repeated rows each count, and get the same verdict.
     """
-    return _verdicts(docs, rules, reach, fewest_docs).drop("document", "group")
+    measured, counts = stage(measure(docs), "quality-counts"), F.col("counts")
+    limits = Lookup.of(_thresholds_of(measured, rules, reach, fewest_docs))
+    failed, broken = _fails_base(counts), _broken(rules, counts, F.col("bounds"))
+    return limits.join(measured, ["group"], "left", spread="doc_id").select(
+        "doc_id",
+        "counts.*",
+        failed.alias("base_failed"),
+        (~failed & (F.size(broken) == 0)).alias("kept"),
+        broken.alias("broken_rules"),
+    )
 
 
 def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 4.0, fewest_docs: int = 50
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all their columns."""
-    key = unused_name(docs, "key")
-    verdicts = _verdicts(docs, rules, reach, fewest_docs)
-    rejected = verdicts.where(~F.col("kept")).select(F.struct("document", "group").alias(key))
-    keyed = docs.withColumn(key, F.struct(*_identity()))
-    return keyed.join(stage(rejected.distinct(), "rejected"), key, "left_anti").drop(key)
+    """The rows that `judge_quality` keeps, with all their columns.
+
+    Texts are read twice, to find the thresholds and to apply them, and are never shuffled for it.
+    """
+    group, bounds = unused_name(docs, "group"), unused_name(docs, "bounds")
+    measured = measure(docs, any("n_repeat_words" in (rule.count, rule.per) for rule in rules))
+    limits = Lookup.of(_thresholds_of(measured, rules, reach, fewest_docs).toDF(group, bounds))
+
+    def is_good(counts: Column) -> Column:
+        return ~_fails_base(counts) & (F.size(_broken(rules, counts, F.col(bounds))) == 0)
 
+    joined = limits.join(docs.withColumn(group, _group()), [group], "left", spread="doc_id")
+    return joined.where(let(_text_counts(with_repeats=True), is_good)).drop(group, bounds)
 
-def measure(docs: DataFrame) -> DataFrame:
-    """The counts behind the rules, beside each row's `doc_id`, `document` key and `group`.
+
+def measure(docs: DataFrame, with_repeats: bool = True) -> DataFrame:
+    """Each row's `doc_id`, its `group` of language and source, and the `counts` behind the rules.
 
     `n_lines` counts lines with a word, and `n_dup_lines` those of them that equal an earlier one.
-    `n_repeat_words` counts words in a window of eight that the text has more than once.
+    `n_repeat_words` counts words in a window of eight that the text has more than once. It is the
+    dearest, and can be left out.
     """
-    text = whole_text()
-
-    def of_words(words: Column) -> Column:
-        return _counts(
-            n_words=F.size(words),
-            word_chars=F.length(F.array_join(words, "")),
-            n_repeat_words=_repeated_words(words),
-        )
-
-    def of_lines(lines: Column) -> Column:
-        distinct = F.size(F.array_distinct(lines))
-        return _counts(n_lines=F.size(lines), n_dup_lines=F.size(lines) - distinct)
-
-    characters = _counts(
-        n_symbols=F.regexp_count(text, F.lit(_SYMBOL)),
-        n_capitals=F.regexp_count(text, F.lit(_CAPITAL)),
-        n_non_letters=F.regexp_count(text, F.lit(_NON_LETTER)),
-    )
-    return docs.select(
-        *_identity(),
-        let(words_of(text), of_words).alias("words"),
-        let(F.filter(F.split(text, "\n"), has_words), of_lines).alias("lines"),
-        characters.alias("characters"),
-    ).select("document.doc_id", "document", "group", "words.*", "lines.*", "characters.*")
+    counts = _text_counts(with_repeats)
+    return docs.select("doc_id", _group().alias("group"), counts.alias("counts"))
 
 
 def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -119,10 +113,10 @@ def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     """
 
     def sketch(rule: Rule) -> Column:
-        return F.kll_sketch_agg_double(rule.signal, _SKETCH_SIZE).alias(rule.name)
+        return F.kll_sketch_agg_double(rule.signal(F.col("counts")), _SKETCH_SIZE).alias(rule.name)
 
     salt = (F.spark_partition_id() % _MERGE_TASKS).alias("salt")
-    partial = measured.where(F.col("n_words") > 0).groupBy("group", salt)
+    partial = measured.where(F.col("counts.n_words") > 0).groupBy("group", salt)
     return _merged(partial.agg(F.count("*").alias("n_docs"), *map(sketch, rules)), rules, "group")
 
 
@@ -154,27 +148,50 @@ def thresholds(
     return groups.join(languages, "language").select("group", chosen.alias("bounds"))
 
 
-def _verdicts(docs: DataFrame, rules: Sequence[Rule], reach: float, fewest_docs: int) -> DataFrame:
-    measured = stage(measure(docs), "quality-counts")
+def _thresholds_of(
+    measured: DataFrame, rules: Sequence[Rule], reach: float, fewest_docs: int
+) -> DataFrame:
     sketches = stage(sketch_signals(measured, rules), "quality-sketches")
-    limits = Lookup.of(thresholds(sketches, rules, reach, fewest_docs))
+    return thresholds(sketches, rules, reach, fewest_docs)
+
+
+def _fails_base(counts: Column) -> Column:
+    is_repetitive = 100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * counts["n_words"]
+    return (counts["n_words"] < FEWEST_WORDS) | is_repetitive
+
 
+def _broken(rules: Sequence[Rule], counts: Column, bounds: Column) -> Column:
     def breach(rule: Rule) -> Column:
-        bounds = F.col("bounds")[rule.name]
-        return F.when(~rule.signal.between(bounds["low"], bounds["high"]), rule.name)
+        own = bounds[rule.name]
+        return F.when(~rule.signal(counts).between(own["low"], own["high"]), rule.name)
 
-    words = F.col("n_words")
-    repetitive = 100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * words
-    failed = (words < FEWEST_WORDS) | repetitive
-    broken = F.array_compact(F.array(*map(breach, rules)))
-    verdict = {"base_failed": failed, "kept": ~failed & (F.size(broken) == 0)}
-    bounded = limits.join(measured, ["group"], "left", spread="document")
-    return bounded.withColumns(verdict | {"broken_rules": broken}).drop("bounds")
+    return F.array_compact(F.array(*map(breach, rules)))
 
 
-def _identity() -> list[Column]:
-    group = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
-    return [document_key().alias("document"), group.alias("group")]
+def _group() -> Column:
+    return F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
+
+
+def _text_counts(with_repeats: bool) -> Column:
+    text = whole_text()
+
+    def counted(parts: Column) -> Column:
+        words, lines = parts["words"], parts["lines"]
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.array_join(words, "")),
+            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
+            "n_non_letters": F.regexp_count(text, F.lit(_NON_LETTER)),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        }
+        if with_repeats:
+            counts["n_repeat_words"] = let(words, _repeated_words)
+        return _counts(**counts)
+
+    lines = F.filter(F.split(text, "\n"), has_words)
+    return let(F.struct(words_of(text).alias("words"), lines.alias("lines")), counted)
 
 
 def _counts(**counts: Column) -> Column:

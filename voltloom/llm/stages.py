@@ -50,3 +50,8 @@ def summary(rows: DataFrame, key: str, aggregates: Sequence[Column]) -> DataFram
     shuffle. The redundant grouping column keeps the join from reusing this one's partitioning.
     """
     return rows.groupBy(key, F.hash(key).alias("_hash")).agg(*aggregates).drop("_hash")
+
+
+def corpus_sized(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is shuffled at every size."""
+    return rows.hint("merge")
