@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm import corpora
-from voltloom.llm import queries
+from voltloom.llm import near_dedup, queries
 from voltloom.llm.components import connected_components
 from voltloom.llm.near_dedup import Likeness, drop_near_duplicates, find_near_duplicates
 from voltloom.llm.shingles import band_keys, fast_sketches
@@ -70,6 +70,22 @@ def test_families_around_the_threshold_match_brute_force(spark):
     assert sorted(found) == by_brute_force(texts, 5)
 
 
+def test_two_families_that_share_a_passage_are_never_compared(spark, monkeypatch):
+    rng, compared = random.Random(21), []
+    passage = corpora.prose(rng, 220)
+    originals = [f"{passage} {corpora.prose(rng, 80)}" for _ in range(2)]
+    texts = [f"{originals[number % 2]} copy{number}" for number in range(200)]
+    tile_links = near_dedup._tile_links
+
+    def recording(pools, likeness):
+        compared.append(pools.count())
+        return tile_links(pools, likeness)
+
+    monkeypatch.setattr(near_dedup, "_tile_links", recording)
+    found = find_near_duplicates(corpora.documents(spark, enumerate(texts))).collect()
+    assert compared == [0] and all(row.component_id == row.doc_id % 2 for row in found)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long = corpora.prose(random.Random(10), 200_000)
     texts = [None, "", " \n", None, "Two words", "two\tWORDS ", "words two", "É a", "é a"]

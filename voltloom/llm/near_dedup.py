@@ -7,7 +7,8 @@ every pair of every bucket on its full shingle sets would find, but those pairs
 2. Each member of a bucket is verified against the bucket's most typical member, its leader. That
    joins up a family of copies of any size in linear work.
 3. Buckets whose other members still lie in different classes are settled exactly, in tiles of
-   bounded size. Only the strays, which did not join their leader, are compared with the rest.
+   bounded size. Only the strays, which did not join their leader, are compared with the rest, and
+   only if other classes hold enough of their shingles for a link to be possible.
 """
 
 from dataclasses import dataclass
@@ -84,7 +85,9 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     by_leaders = connected_components(_leader_links(members, sets, likeness))
     placed = with_roots(members.withColumn("class", F.col("doc_id")), "class", by_leaders)
-    by_tiles = connected_components(_tile_links(_unsettled(placed, sets, likeness), likeness))
+    pools = stage(_unsettled(placed).join(sets, "doc_id"), "pools")
+    linkable = stage(_linkable(pools, likeness), "linkable")
+    by_tiles = connected_components(_tile_links(linkable, likeness))
 
     classes = summary(with_words, "digest", [F.min("doc_id").alias("class")])
     classes = with_roots(with_roots(classes, "class", by_leaders), "class", by_tiles)
@@ -134,28 +137,35 @@ def _leader_links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> Da
     return both.where(likeness.links(*sizes)).select("doc_id", "leader")
 
 
-def _unsettled(placed: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The followers in buckets that still mix classes, pooled by `home`, their leader's class.
-
-    A document with too many shingles that no other in its pool has can link with none of them.
-    That clears the pools which form around a shared header or passage.
-    """
+def _unsettled(placed: DataFrame) -> DataFrame:
+    """The followers in buckets that still mix classes, pooled by `home`, their leader's class."""
     follows = F.col("doc_id") != F.col("leader")
     of_follower, of_leader = F.when(follows, F.col("class")), F.when(~follows, F.col("class"))
     is_mixed = F.min(of_follower) != F.max(of_follower)
     buckets = summary(placed, "band", [is_mixed.alias("mixed"), F.max(of_leader).alias("home")])
     followers = placed.where(follows).join(buckets.where("mixed"), "band")
-    pools = followers.select("home", "doc_id", "class").distinct().join(sets, "doc_id")
-    pools = stage(pools.withColumn("size", F.size("shingles").cast("long")), "pools")
+    return followers.select("home", "doc_id", "class").distinct()
 
-    uses = pools.select("home", "doc_id", F.explode("shingles").alias("shingle"))
-    holders = uses.groupBy("home", "shingle").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")
-    )
-    private = holders.where(F.col("holders") == 1).groupBy("home", "doc_id").count()
-    shared = F.col("size") - F.zeroifnull("count")
-    counted = pools.join(private, ["home", "doc_id"], "left")
-    return counted.where(likeness.links(shared, F.col("size"), shared)).drop("count")
+
+def _linkable(pools: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that could link with another class, with the `shingles` that such classes hold.
+
+    No intersection is larger than those, while `size` stays that of the full set. The smaller one
+    of a linked pair would also pass against its own size, which bounds a partner's size from below.
+    That clears pools that formed around a shared passage, even one between two large families.
+    """
+    size = F.size("shingles").cast("long").alias("size")
+    uses = pools.select("home", "doc_id", "class", size, F.explode("shingles").alias("shingle"))
+    uses = uses.withColumn("shingle", F.xxhash64("home", "shingle"))
+    holders = summary(uses, "shingle", [(F.min("class") != F.max("class")).alias("crosses")])
+    crossing = uses.join(holders.where("crosses"), "shingle", "left_semi")
+    members = crossing.groupBy("home", "doc_id", "class", "size")
+    members = stage(members.agg(F.collect_list("shingle").alias("shingles")), "crossing-shingles")
+
+    shared, size = F.size("shingles").cast("long"), F.col("size")
+    able = members.where(likeness.links(shared, size, size))
+    bounded = members.join(summary(able, "home", [F.min(size).alias("smallest")]), "home")
+    return bounded.where(likeness.links(shared, size, F.greatest(shared, "smallest")))
 
 
 def _tile_links(pools: DataFrame, likeness: Likeness) -> DataFrame:
@@ -171,9 +181,8 @@ def _tile_links(pools: DataFrame, likeness: Likeness) -> DataFrame:
     sized = pools.join(summary(pools, "home", counts).where(strays > 0), "home")
     block = F.when(is_stray, F.pmod(spot, strays)).otherwise(strays + F.pmod(spot, others))
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)
-    dealt = sized.select(
-        "home", "class", "shingles", block.alias("block"), F.explode(partners).alias("partner")
-    )
+    places = block.alias("block"), F.explode(partners).alias("partner")
+    dealt = sized.select("home", "class", "size", "shingles", *places)
     tiles = dealt.withColumns(
         {"left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
     )
@@ -204,8 +213,8 @@ def _shingle_lists(texts: pa.Array, width: int) -> pa.Array:
 
 def _links_in(tile: pa.Table, likeness: Likeness) -> pa.Table:
     left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("left", "right"))
-    sets = [side["shingles"].combine_chunks() for side in (left, right)]
-    sizes, others = (side.value_lengths().to_numpy().astype(np.int64) for side in sets)
-    rows, columns = np.nonzero(likeness.links(intersection_sizes(*sets), sizes[:, None], others))
+    shared = intersection_sizes(*(side["shingles"].combine_chunks() for side in (left, right)))
+    sizes, others = left["size"].to_numpy(), right["size"].to_numpy()
+    rows, columns = np.nonzero(likeness.links(shared, sizes[:, None], others))
     ends = spanning_links(left["class"].to_numpy()[rows], right["class"].to_numpy()[columns])
     return pa.table(ends, names=["class", "other"])
