@@ -1,15 +1,19 @@
 import random
 import struct
 import zlib
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm import corpora
 from voltloom.llm import queries
 from voltloom.llm.batches import tokenizer_file
+from voltloom.llm.encoder import Encoder
 from voltloom.llm.token_files import open_shard, read_token_files, sequence_at, write_token_files
 from voltloom.session import temporarily
 
@@ -30,6 +34,27 @@ def described(rows, file: str, end_id: int) -> list[tuple]:
     return found
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    return Encoder(Path(BY_WORD).read_bytes(), end_id=1, by_word=True), Tokenizer.from_file(BY_WORD)
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.text(st.sampled_from("   .,'!ast") | st.characters(max_codepoint=0x3FF)))
+def test_encoding_by_word_equals_encoding_the_whole_text(encoders, text):
+    by_word, package = encoders
+    ids, _ = by_word.encode(pa.array([text]))
+    assert ids.tolist() == [*package.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_every_pair_of_latin_characters_is_encoded_as_the_package_does(encoders):
+    by_word, package = encoders
+    characters = [*map(chr, range(0x20, 0x180))]
+    text = " ".join(f"{first}{second}," for first in characters for second in characters)
+    ids, _ = by_word.encode(pa.array([text]))
+    assert ids[:-1].tolist() == package.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("file, end_id", [(BY_WORD, 1), (BY_BYTE, 70_000)], ids=["word", "byte"])
 def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, file, end_id):
     rng = random.Random(19)

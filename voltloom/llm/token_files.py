@@ -12,30 +12,28 @@ one sequence:
 
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from voltloom.llm.batches import ID_LISTS, PerWorker, WordCache, Words, chunks_of, offsets_of
+from voltloom.llm.batches import PerWorker, chunks_of, offsets_of
 from voltloom.llm.columns import whole_text
+from voltloom.llm.encoder import Encoder
 from voltloom.llm.stages import write_table
-from voltloom.sources.files import Folder
+from voltloom.sources.files import Folder, arrow_location
 
 _MANIFEST = pa.schema(
     {"shard": pa.int32(), "file": pa.string(), "n_sequences": pa.int64(), "n_tokens": pa.int64()}
 )
 _DOCUMENTS = pa.schema(dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64()))
 _DOCUMENTS_AT_ONCE = 256
-_SPACED_PROBE = " It's  two\twords,\nor 12 . "
 
 
 def write_token_files(
@@ -58,7 +56,7 @@ def write_token_files(
     if end_id < 0 or sequence_length < 1:
         raise ValueError("end_id must not be negative, and sequence_length must be at least 1")
     spark = docs.sparkSession
-    encoder = PerWorker(spark, tokenizer_file, partial(_Encoder, end_id=end_id, by_word=by_word))
+    encoder = PerWorker(spark, tokenizer_file, partial(Encoder, end_id=end_id, by_word=by_word))
     target = Folder(spark, folder)
     uri = target.uri
 
@@ -110,36 +108,6 @@ def sequence_at(shard: pa.Table, row: int) -> tuple[np.ndarray, pa.BooleanArray]
     return shard["input_ids"][row].values.to_numpy(), shard["attention_mask"][row].values
 
 
-class _Encoder:
-    def __init__(self, content: bytes, end_id: int, by_word: bool):
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self._end = np.array(end_id, np.uint16 if largest < 2**16 else np.uint32)
-        self._cache = WordCache(self._ids_of) if by_word else None
-        whole, *words = self._ids_of([_SPACED_PROBE, *_SPACED_PROBE.split()])
-        if by_word and whole != [*chain(*words)]:
-            raise ValueError("this tokenizer encodes white space, so it cannot work by word")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and a mask of those that begin a text."""
-        if self._cache is None:
-            lists = pa.array(self._ids_of(texts.to_pylist()), ID_LISTS)
-        else:
-            lists = self._cache.ids_of(Words.split(texts.cast(pa.string())))
-        offsets = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy().astype(self._end.dtype), offsets[1:], self._end)
-        begins = np.zeros(len(ids), bool)
-        begins[offsets[:-1] + np.arange(len(texts))] = True
-        return ids, begins
-
-    def _ids_of(self, texts: Sequence[str]) -> list[list[int]]:
-        # One text at a time, since a batch would start a thread on every core of the machine.
-        encode = self._tokenizer.encode
-        return [encode(text, add_special_tokens=False).ids for text in texts]
-
-
 def _packed(
     encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], length: int
 ) -> Iterator[pa.RecordBatch]:
@@ -174,7 +142,7 @@ def _write_shard(
     first = next(batches, None)
     if first is None:
         return
-    system, folder = FileSystem.from_uri(uri)
+    system, folder = arrow_location(uri)
     entry = {"shard": shard, "file": f"shard-{shard:05d}.arrows", "n_sequences": 0, "n_tokens": 0}
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     with system.open_output_stream(draft) as sink, pa.ipc.new_stream(sink, first.schema) as writer:
@@ -196,7 +164,7 @@ def _described(uri: str, start: int) -> Iterator[dict]:
 
 def _documents_in(uri: str) -> Iterator[tuple[int | None, list[np.ndarray]]]:
     """Each document of a shard, with its ids from every batch that it reaches into."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = arrow_location(uri)
     current = None
     with system.open_input_stream(path) as source:
         for batch in pa.ipc.open_stream(source):
