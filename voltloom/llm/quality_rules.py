@@ -23,6 +23,8 @@ _WINDOW_WORDS = 8
 _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
 _NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
+# Most of a text is none of these three, so it is taken out once before they are counted.
+_ORDINARY = "[a-z ]+"
 # Sketches are exact up to this many documents, and off by about 0.1% in rank beyond.
 _SKETCH_SIZE = 2048
 _MERGE_TASKS = 64
@@ -176,13 +178,13 @@ def _text_counts(with_repeats: bool) -> Column:
     text = whole_text()
 
     def counted(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, rest = parts["words"], parts["lines"], parts["rest"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
-            "n_non_letters": F.regexp_count(text, F.lit(_NON_LETTER)),
+            "n_symbols": F.regexp_count(rest, F.lit(_SYMBOL)),
+            "n_capitals": F.regexp_count(rest, F.lit(_CAPITAL)),
+            "n_non_letters": F.regexp_count(rest, F.lit(_NON_LETTER)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         }
@@ -190,8 +192,12 @@ def _text_counts(with_repeats: bool) -> Column:
             counts["n_repeat_words"] = let(words, _repeated_words)
         return _counts(**counts)
 
-    lines = F.filter(F.split(text, "\n"), has_words)
-    return let(F.struct(words_of(text).alias("words"), lines.alias("lines")), counted)
+    parts = F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), has_words).alias("lines"),
+        F.regexp_replace(text, _ORDINARY, "").alias("rest"),
+    )
+    return let(parts, counted)
 
 
 def _counts(**counts: Column) -> Column:
