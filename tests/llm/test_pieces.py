@@ -104,6 +104,13 @@ def test_odd_rows_make_the_round_trip(spark, library):
     corpora.assert_clashing_columns_survive(found.select(corpora.CLASHING).to_pylist())
 
 
+def test_bytes_that_are_not_text_are_encoded_as_the_replacement_character(spark, library):
+    # Corrupted on purpose for this test.
+    broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    (ids,) = encode_pieces(broken, MODEL_FILE).select("piece_ids").first()
+    assert ids == library.encode("a\ufffdb")
+
+
 def test_odd_ids_decode_to_something(spark, library):
     word = library.encode("word")
     cases = [(None, ""), ([], ""), ([1, *word, 2], "word"), ([3 + 0xE2], "�"), ([3 + 32], " ")]

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from voltloom.llm.columns import whole_text
+from voltloom.llm.columns import decodable_text
 
 ID_LISTS = pa.list_(pa.int32())
 
@@ -31,7 +31,7 @@ def over_texts(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
             for rows in chunks_of(texts):
                 yield kernel(texts[rows].cast(pa.string()))
 
-    return F.arrow_udf(apply, returns)(whole_text())
+    return F.arrow_udf(apply, returns)(decodable_text())
 
 
 def chunks_of(texts: pa.Array) -> list[slice]:

@@ -14,6 +14,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The `whole_text` for Python, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 

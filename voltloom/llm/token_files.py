@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from voltloom.llm.batches import PerWorker, chunks_of, offsets_of
-from voltloom.llm.columns import whole_text
+from voltloom.llm.columns import decodable_text
 from voltloom.llm.encoder import Encoder
 from voltloom.llm.stages import write_table
 from voltloom.sources.files import Folder, arrow_location
@@ -66,7 +66,7 @@ def write_token_files(
         sequences = _packed(encoded, sequence_length)
         return _write_shard(sequences, uri, TaskContext.get().partitionId())
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ranged = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order)
     ordered = ranged.sortWithinPartitions(*order)
