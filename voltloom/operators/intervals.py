@@ -54,13 +54,15 @@ class IntervalIndex:
         bring: Sequence[str],
         derived: Mapping[str, Column] | None = None,
         how: str = "inner",
+        sparse: bool = False,
     ) -> DataFrame:
         """Pair each row with every interval that has its `on` columns and holds its tick.
 
         The result has the rows' columns and the intervals' `bring` columns. `derived` defines
-        join columns that the intervals do not store.
+        join columns that the intervals do not store. `sparse` rows are too few to be worth
+        hourly copies of the intervals.
         """
-        width = ticks.DAY if self.is_small else ticks.HOUR
+        width = ticks.DAY if self.is_small or sparse else ticks.HOUR
         keys = {name: (derived or {}).get(name, F.col(name)) for name in on}
         brought = [name for name in bring if name not in on]
         binned = (

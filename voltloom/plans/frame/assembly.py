@@ -149,7 +149,7 @@ class Timeline:
             UNIT,
             sections=SECTIONS,
             source="db",
-            probe=readings.in_segments(stack(ticked).drop("test_id"), self.segments),
+            probe=readings.in_segments(stack(ticked).drop("test_id"), self.segments, sparse=True),
             outline=self.segments.intervals,
         )
 

@@ -16,7 +16,7 @@ _PAIR = ["new_step_id", "new_cycle_id"]
 
 def segment_events(step_events: DataFrame, segments: IntervalIndex) -> DataFrame:
     """Events belong to a segment by channel and time, whichever test logged them."""
-    return in_segments(step_events.drop("test_id"), segments)
+    return in_segments(step_events.drop("test_id"), segments, sparse=True)
 
 
 def step_markers(step_events: DataFrame, segments: IntervalIndex) -> DataFrame:

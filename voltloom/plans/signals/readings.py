@@ -22,9 +22,9 @@ from voltloom.plans.signals import seeds
 _SKETCH_BITS = 14
 
 
-def in_segments(rows: DataFrame, segments: IntervalIndex) -> DataFrame:
+def in_segments(rows: DataFrame, segments: IntervalIndex, sparse: bool = False) -> DataFrame:
     """Rows with a `db`, `channel_id` and `date_time`, once for each segment that holds them."""
-    return segments.match(rows, on=CHANNEL, bring=SEGMENT)
+    return segments.match(rows, on=CHANNEL, bring=SEGMENT, sparse=sparse)
 
 
 def as_channel_rows(aux_readings: DataFrame) -> DataFrame:
