@@ -3,6 +3,7 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.labs import ORIGIN, SmallLab, demo_lab, tick
 from voltloom.plans.ageing import queries as ageing
 from voltloom.plans.catalog import queries as catalog
 from voltloom.plans.cycles import queries as cycles
+from voltloom.plans.frame import queries as frame
 from voltloom.plans.quality import queries as quality
 from voltloom.plans.signals import queries as signals
 
@@ -201,3 +203,140 @@ def test_resent_and_late_rows(lab, report):
     conflicts, late = report(lab, quality.duplicate_conflicts, quality.late_arrivals, skip=2)
     assert conflicts == [(0, 21, tick(10), 3, None, 3, 4)]
     assert late == [(8, 2, 12.5, 20)]
+
+
+def test_the_small_lab_on_a_clock_in_a_chart_and_by_provenance(report):
+    on_a_clock = partial(frame.frame_resample, period_seconds=15)
+    in_halves = partial(frame.plot_envelope, buckets=2)
+    clock, chart, origins = report(demo_lab(), on_a_clock, in_halves, frame.fill_provenance, skip=2)
+    assert [row[2:] for row in clock] == [
+        (tick(15), 1, 1, 1, 10 / 3, None),
+        (tick(30), 2, 1, 1, 3.375, 30.4),
+        (tick(45), 2, 1, -2, 2.875, 31.6),
+        (tick(60), None, None, 0, 2.75, None),
+        (tick(75), 1, 2, 0, 3.5, None),
+    ]
+    assert chart == [
+        (0, 0, ORIGIN + 5, 3),
+        (1, 0, ORIGIN + 20, 3.5),
+        (3, 0, ORIGIN + 40, 3.25),
+        (4, 1, ORIGIN + 50, 2.5),
+        (6, 1, ORIGIN + 80, 3.75),
+    ]
+    assert origins == [
+        ("Charge_Capacity", 0, 0, 2, 3, 2),
+        ("Charge_Energy", 0, 7, 0, 0, 0),
+        ("Current", 0, 0, 3, 3, 1),
+        ("Discharge_Capacity", 0, 2, 1, 0, 4),
+        ("Discharge_Energy", 0, 7, 0, 0, 0),
+        ("Internal_Resistance", 0, 7, 0, 0, 0),
+        ("Temperature", 2, 0, 2, 1, 2),
+        ("Voltage", 0, 0, 6, 1, 0),
+        ("dV_dt", 0, 7, 0, 0, 0),
+    ]
+
+
+def test_a_discharge_that_rebounds_counts_its_first_crossing_and_not_its_rest(lab, report):
+    lab.window(0, 100, "a,")
+    lab.event("a", 1, step=4, cycle=1)
+    samples = [(3.125, 0.0), (3.0, 0.25), (3.0625, 0.375), (3.0, 0.375), (2.9375, 0.875)]
+    for second, (volts, delivered) in enumerate(samples, start=2):
+        lab.read("a", second, {22: -1.0, 21: volts, 24: delivered})
+    lab.read("a", 9, {22: 0.0, 21: 2.5, 24: 1.0})
+    peaks, grid = report(lab, cycles.incremental_capacity, cycles.discharge_curve_grid, skip=3)
+    assert peaks == [(2950, 1, 0.5, 10), (3000, 1, 0.125, 2.5), (3050, 1, 0.25, 5)]
+    assert grid == [(2950, 0.775), (3000, 0.25), (3050, 0.15), (3100, 0.05)]
+
+
+def test_a_charge_turns_within_five_millivolts_of_its_top(lab, report):
+    lab.window(0, 100, "a,")
+    lab.event("a", 1, step=1, cycle=1)
+    samples = [(10, 3.5, 0.25), (20, 4.194, 2.0), (30, 4.196, 2.25), (60, 4.2, 2.5)]
+    for second, volts, charged in samples:
+        lab.read("a", second, {22: 1.0, 21: volts, 23: charged})
+    lab.read("a", 70, {22: 0.0, 21: 4.5})
+    assert report(lab, cycles.charge_profile, skip=4) == [[(4.2, 20, 30, 10)]]
+
+
+def test_two_early_discharges_are_compared_where_both_have_a_voltage(lab, report):
+    lab.window(0, 100, "a,")
+    lab.warm("a", 1, 25.0)
+    for cycle, top, capacity in [(2, 3.125, 1.0), (5, 3.0625, 0.5), (6, 3.125, 0.25)]:
+        lab.event("a", 10 * cycle, step=1, cycle=cycle)
+        lab.read("a", 10 * cycle + 1, {22: 2.0, 21: 4.0, 24: 0.0, 30: cycle / 64})
+        lab.read("a", 10 * cycle + 2, {22: -1.0, 21: top})
+        lab.read("a", 10 * cycle + 3, {21: 3.0, 24: capacity})
+    (features,) = report(lab, ageing.early_cycle_features, skip=2)
+    assert features == [(1, 0.5, 2 / 64, 2, 25, 2, -0.5, 0)]
+
+
+def test_replicates_that_fail_stop_early_or_stray(lab, report):
+    # Each cell's last cycle is unfinished, and so counts for nothing.
+    capacities = {0: [32, 28, 24, 1], 1: [32, 28, 28, 1], 2: [32, 24, 1], 3: [32, 27, 1]}
+    lab.test(8, "cells", channels=capacities)
+    for channel, by_cycle in capacities.items():
+        lab.window(0, 100, "a,", test_id=8, channel=channel)
+        for cycle, capacity in enumerate(by_cycle, start=1):
+            lab.event("a", 10 * cycle, step=1, cycle=cycle, test_id=8, channel=channel)
+            lab.read("a", 10 * cycle + 1, {24: capacity / 32}, channel=channel)
+    spread, survival, outliers = report(
+        lab, ageing.schedule_comparison, ageing.schedule_survival, ageing.replicate_outliers, skip=1
+    )
+    assert spread == [
+        (1, 4, 1, 1, 1, 1),
+        (2, 4, 26.75 / 32, 24.9 / 32, 27.5 / 32, 28 / 32),
+        (3, 2, 26 / 32, 24.4 / 32, 26 / 32, 27.6 / 32),
+    ]
+    assert survival == [(2, 4, 1, 1, 0.75), (3, 2, 1, 1, 0.375)]
+    usual = (2, 0, None, 0.5 / 32)
+    assert outliers == [(0, *usual), (1, *usual), (2, 2, 1, 2, 3.5 / 32), (3, *usual)]
+
+
+def test_each_fault_of_the_catalog_is_reported_once(lab, report):
+    lab.window(0, None, "a,")
+    lab.read("a", 1, {21: 3.0})
+    lab.test(8, "faulty", channels=[1, 1, 2, 3])
+    lab.test(9, "never assigned", channels=())
+    lab.window(10, 9, "a,a,", test_id=8, channel=2)
+    lab.window(10, 10, "a, a,", test_id=8, channel=2)
+    lab.window(10, 10, "a,cut off", test_id=8, channel=3)
+    lab.window(10, 20, None, test_id=99)
+    (issues,) = report(lab, catalog.catalog_audit, skip=0)
+    assert issues == [
+        ("bad_list", 8, 3),
+        ("bad_list", 99, 0),
+        ("no_channels", 9, None),
+        ("no_windows", 8, 1),
+        ("repeated_channel", 8, 1),
+        ("repeated_db", 8, 2),
+        ("repeated_window", 8, 2),
+        ("stop_before_start", 8, 2),
+        ("unknown_db", 8, 2),
+        ("unknown_test", 99, 0),
+        ("unlisted_channel", 99, 0),
+    ]
+
+
+def test_busy_time_counts_overlaps_once_and_is_cut_at_midnight(lab, report):
+    midnight = 76_800
+    windows = [(0, 0, 100, "c1_a,"), (0, 50, 150, "c1_b,"), (1, 150, midnight + 10, "c1_a,")]
+    windows += [(2, midnight, midnight + 5, "c1,"), (3, 10, 10, "c1_a,"), (3, 10, 20, None)]
+    for channel, *span in windows:
+        lab.window(*span, channel=channel)
+    (days,) = report(lab, catalog.channel_utilization, skip=0)
+    assert days == [("c1", date(2017, 7, 14), 2, midnight, 1), ("c1", date(2017, 7, 15), 2, 15, 2)]
+
+
+def test_a_run_is_abandoned_one_tick_after_a_fortnight_of_silence(lab, report):
+    fortnight = 14 * 86_400
+    lab.test(8, "cells", channels=range(4))
+    for channel, stop in enumerate([None, None, None, 50]):
+        lab.window(0, stop, "a,", test_id=8, channel=channel)
+    lab.read("a", 10, {99: None})
+    lab.read("a", 10 - ONE_TICK, {21: 3.0}, channel=1)
+    (runs,) = report(lab, partial(quality.abandoned_runs, now=ORIGIN + 10 + fortnight), skip=3)
+    assert runs == [
+        ("cells_CH1", tick(10), fortnight, False),
+        ("cells_CH2", tick(10) - 1, fortnight + ONE_TICK, True),
+        ("cells_CH3", None, fortnight + 10, True),
+    ]
