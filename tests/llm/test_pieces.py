@@ -61,6 +61,22 @@ def test_random_vocabularies_with_tied_scores_match_the_package(algorithm, seed)
     assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+def test_words_end_where_no_piece_or_run_of_unknowns_reaches_across(algorithm, monkeypatch):
+    segment, walked = Segmenter.segment, []
+
+    def recording(segmenter, words):
+        walked.extend(words)
+        return segment(segmenter, words)
+
+    monkeypatch.setattr(Segmenter, "segment", recording)
+    content = model_file(algorithm, dict.fromkeys([*"▁aé.,", "▁a", "aé", ".."], -1))
+    texts = ["aé aé, aé.", "", "aé... a?梦?a"]
+    expected = SentencePieceProcessor(model_proto=content).encode(texts)
+    assert PieceModel(content).encode(pa.array(texts)).to_pylist() == expected
+    assert walked == [",", ".", "...", "?梦?", "a", "▁a", "▁aé"]
+
+
 def test_a_model_whose_pieces_span_words_is_refused():
     with pytest.raises(ValueError, match="several words"):
         PieceModel(model_file(UNIGRAM, {"a": -1, "a▁a": -1}))

@@ -2,10 +2,12 @@
 
 No piece reaches from one word into the next, so each task cuts only the distinct words of its
 texts, with the shared-prefix Viterbi of `viterbi.py`, and assembles the texts' ids from theirs.
-The `sentencepiece` package supplies the vocabulary and normalizes the text.
+A word also ends wherever the vocabulary has no piece that could reach across, as before most
+punctuation, which makes far fewer of them distinct. The `sentencepiece` package supplies the
+vocabulary and normalizes the text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +23,7 @@ from voltloom.llm.viterbi import Segmenter, merge_segmenter
 _MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 # Field numbers and values in a model file, which is a protocol buffer.
 _PIECE_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
@@ -86,11 +89,12 @@ class PieceModel:
             self._segmenter = merge_segmenter(scores)
         else:
             self._segmenter = Segmenter(scores, min(scores.values()) - _UNKNOWN_PENALTY)
+        self._borders = _borders(self._ids, spells_unknowns=bool(self._byte_ids))
         self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         normal = map(self._library.normalize, texts.cast(pa.binary()).to_pylist())
-        return self._cache.ids_of(_marked_words(pa.array([*normal], pa.binary())))
+        return self._cache.ids_of(_marked_words(pa.array([*normal], pa.binary()), self._borders))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -122,12 +126,28 @@ class PieceModel:
         return ids
 
 
-def _marked_words(normal: pa.Array) -> Words:
-    """Cut normalized texts in front of each run of marks."""
+def _borders(pieces: Iterable[str], spells_unknowns: bool) -> np.ndarray:
+    """For each pair of bytes, whether the second begins a character that no id joins to the first.
+
+    Unless the model spells them in bytes, neighbouring unknown characters share one id.
+    """
+    spellings = [piece.encode() for piece in pieces]
+    apart = np.full((256, 256), spells_unknowns)
+    known = [spelling[0] for spelling in spellings if len(spelling) == 1]
+    apart[known, :] = apart[:, known] = True
+    apart[:, _CONTINUATION_BYTES] = False
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+        apart[pair] = False
+    return apart
+
+
+def _marked_words(normal: pa.Array, borders: np.ndarray) -> Words:
+    """Cut normalized texts in front of each run of marks, and at the `borders`."""
     data, text_starts = bytes_of(normal)
     first, second, third = _MARK.encode()
     marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
     is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = borders[data[:-1], data[1:]]
     is_start[marks[np.diff(marks, prepend=-4) > 3]] = is_start[text_starts] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
