@@ -70,6 +70,15 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tmp_path, file, end
     assert sorted(found, key=lambda row: row.start) == described(rows, file, end_id)
 
 
+def test_many_repeats_of_one_row_are_spread_over_shards(spark, tmp_path):
+    repeats = spark.range(800, numPartitions=8).selectExpr("7L AS doc_id", "'once more' AS text")
+    with temporarily(spark, MANY_SHARDS_AND_BATCHES):
+        manifest = write_token_files(repeats, str(tmp_path), BY_WORD, 1, 16)
+    found = sorted(read_token_files(spark, str(tmp_path), with_ids=True).collect())
+    assert manifest.count() > 4
+    assert found == described([(7, "once more")] * 800, BY_WORD, 1)
+
+
 def test_sequences_are_read_at_random_without_a_copy(spark, tmp_path):
     rows = [(1, "one two three"), (2, "four five")]
     write_token_files(corpora.documents(spark, rows), str(tmp_path), BY_WORD, 1, sequence_length=3)

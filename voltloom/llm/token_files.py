@@ -67,9 +67,10 @@ def write_token_files(
         return _write_shard(sequences, uri, TaskContext.get().partitionId())
 
     texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
-    order = [F.asc_nulls_last("doc_id"), "text_hash"]
-    ranged = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order)
-    ordered = ranged.sortWithinPartitions(*order)
+    # Their input partition lets many repeats of one row spread over shards, alike in every retry.
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    order = [F.asc_nulls_last("doc_id"), *ties]
+    ordered = texts.withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(write_partition, from_arrow_schema(_MANIFEST))
     return write_table(shards, target / "manifest")
 
