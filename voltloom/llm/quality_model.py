@@ -63,9 +63,9 @@ def train_quality_model(
         thinned = present.where(draw < (1.1 * max_examples + 100) / max(count, 1))
         chosen = Lookup.of(thinned.orderBy(draw, "doc_id").limit(max_examples))
     texts = chosen.join(docs.select("doc_id", whole_text().alias("text")), ["doc_id"])
-    described = over_texts(_statistics_lists, "array<double>").alias("statistics")
+    described = over_texts(_statistics_lists, "array<float>").alias("statistics")
     examples = texts.select(document_key().alias("document"), "label", described).distinct()
-    sample = examples.orderBy("document").limit(max_examples).toArrow()
+    sample = examples.orderBy("document").limit(max_examples).drop("document").toArrow()
     rows = sample["statistics"].combine_chunks().flatten().to_numpy()
     return fit_forest(rows.reshape(-1, len(STATISTICS)), sample["label"].to_numpy())
 
@@ -83,7 +83,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     words = Words.split(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
     classes = np.array([np.isin(np.arange(256), [*of]) for of in _BYTE_CLASSES.values()], float)
-    table = np.zeros((len(texts), len(STATISTICS)))
+    table = np.zeros((len(texts), len(STATISTICS)), np.float32)
     encoded = texts.cast(pa.binary()).to_pylist()
     for row, text, codes in zip(table, encoded, words.by_text(words.codes)):
         counts = classes @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
@@ -116,7 +116,7 @@ def _line_statistics(text: bytes) -> list[float]:
 
 
 def _statistics_lists(texts: pa.Array) -> pa.Array:
-    return pa.array([*text_statistics(texts)], pa.list_(pa.float64()))
+    return pa.array([*text_statistics(texts)], pa.list_(pa.float32()))
 
 
 def _scores(texts: pa.Array, model: Forest) -> pa.Array:
