@@ -76,6 +76,15 @@ def test_sketches_of_two_crawls_merge_into_the_thresholds_of_both(spark):
     assert tuple(bounds.symbols) == (0, 2 * 0.025)
 
 
+def test_sketching_splits_each_text_once_and_leaves_out_those_without_words(spark, tmp_path):
+    rows = [(1, "two words", "en", "a"), (2, " ", "en", "a"), (3, None, "en", "b")]
+    corpora.documents(spark, rows).write.parquet(str(tmp_path / "docs"))
+    sketches = sketch_signals(measure(spark.read.parquet(str(tmp_path / "docs"))))
+    plan = sketches._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+    assert [(row.group.source, row.n_docs) for row in sketches.collect()] == [("a", 1)]
+
+
 def test_filtering_keeps_whole_rows_with_null_or_repeated_ids(spark, mixed_rows):
     good = mixed_rows[0][1]
     odd = [(None, good), (None, "short"), (7000, good), (7000, good), (7000, None), (7001, "")]

@@ -113,13 +113,17 @@ def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
     The result can be stored, and united with that of later crawls before `thresholds` is applied.
     """
+    is_counted = F.col("counts.n_words") > 0
 
     def sketch(rule: Rule) -> Column:
-        return F.kll_sketch_agg_double(rule.signal(F.col("counts")), _SKETCH_SIZE).alias(rule.name)
+        signal = F.when(is_counted, rule.signal(F.col("counts")))
+        return F.kll_sketch_agg_double(signal, _SKETCH_SIZE).alias(rule.name)
 
+    # A filter on the rows would move below the counting, and have every text counted twice.
+    n_docs = F.count_if(is_counted).alias("n_docs")
     salt = (F.spark_partition_id() % _MERGE_TASKS).alias("salt")
-    partial = measured.where(F.col("counts.n_words") > 0).groupBy("group", salt)
-    return _merged(partial.agg(F.count("*").alias("n_docs"), *map(sketch, rules)), rules, "group")
+    partial = measured.groupBy("group", salt).agg(n_docs, *map(sketch, rules))
+    return _merged(partial.where(F.col("n_docs") > 0), rules, "group")
 
 
 def thresholds(
