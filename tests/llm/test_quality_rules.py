@@ -44,6 +44,12 @@ def test_counts_match_a_plain_loop_on_odd_texts(spark):
     assert [row.base_failed for row in found[6:11]] == [True, False, False, True, False]
 
 
+def test_windows_that_differ_in_any_one_word_are_no_repeats(spark):
+    texts = [f"{numbered(8)} gap {numbered(8).replace(f'w{at}', 'other')}" for at in range(9)]
+    found = measure(corpora.documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.counts.n_repeat_words for row in found] == [0] * 8 + [16]
+
+
 @pytest.fixture(scope="module")
 def mixed_rows():
     """Prose, and tables full of bars, which are normal in one source and one language only."""

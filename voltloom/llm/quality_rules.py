@@ -20,6 +20,8 @@ FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 
 _WINDOW_WORDS = 8
+# Equal windows agree in these words, which lie too far apart to do so often by chance.
+_SCREENED_OFFSETS = (0, 2, 5, 7)
 _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
 _NON_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
@@ -218,8 +220,8 @@ def _repeated_words(words: Column) -> Column:
     n_windows = F.size(words) - _WINDOW_WORDS + 1
     starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + offset] for offset in range(_WINDOW_WORDS)]
+    def window(start: Column, offsets: Sequence[int] = range(_WINDOW_WORDS)) -> list[Column]:
+        return [words[start + offset] for offset in offsets]
 
     def spelled(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
@@ -234,7 +236,7 @@ def _repeated_words(words: Column) -> Column:
         end = start + _WINDOW_WORDS
         return _counts(total=so_far["total"] + end - F.greatest(start, so_far["end"]), end=end)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start, _SCREENED_OFFSETS)))
     repeats = let(F.sort_array(F.transform(starts, spelled)), with_a_twin)
     covered = F.aggregate(repeats, _counts(total=F.lit(0), end=F.lit(0)), cover)["total"]
     return (
