@@ -248,3 +248,17 @@ def test_expected_temperature_beats_a_constant_rise_on_held_out_tests(spark, lab
 def test_estimates_are_finite_on_messy_rows(spark, messy_dir, query, column):
     estimates = table(query(spark, messy_dir))[column]
     assert len(estimates) > 0 and np.isfinite(estimates).all()
+
+
+def test_short_cycles_are_fitted_like_long_ones_without_copies_per_time_constant(
+    spark, tmp_path, capsys
+):
+    data_dir = cycling_lab(cycles=2, r0=lambda cycle: 0.01, tau=850).write(tmp_path)
+    fits = queries.equivalent_circuit_fit(spark, data_dir)
+    fits.explain()
+    assert "explode" not in capsys.readouterr().out
+    short = fits.toArrow().sort_by("Cycle_Index").to_pylist()
+    with as_if_huge(spark):
+        long = queries.equivalent_circuit_fit(spark, data_dir).toArrow().sort_by("Cycle_Index")
+    assert len(short) == 2 and long["r1_ohm"].null_count == 0
+    assert short == [pytest.approx(fit, rel=1e-6, abs=1e-9) for fit in long.to_pylist()]

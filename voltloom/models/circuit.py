@@ -5,11 +5,20 @@ where it cancels. Across a sudden change of current only R0 responds. During a r
 polarization across R1 decays, from a level set by the loads before, with time constant R1 * C1.
 For a fixed time constant that is linear least squares, which plain sums can solve. The time
 constant is searched on a coarse scale first, and then on finer ones around each cycle's best.
+
+Cycles have few points, so their sums for every time constant would be far larger than the points.
+A cycle's points therefore go to one task, which does the whole search. Only cycles too long for
+that are summed where their points lie, with one pass for each scale.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from voltloom.functions import ticks
 from voltloom.functions.numbers import ColumnOrName, as_column, clamp
@@ -18,9 +27,10 @@ from voltloom.models.relaxation import TAU_SECONDS
 from voltloom.operators import running
 from voltloom.operators.lookups import Lookup
 from voltloom.operators.series import Series
-from voltloom.operators.staging import pin, pin_as_table
+from voltloom.operators.staging import pin_as_table
 from voltloom.plans.cycles.pulses import SUDDEN_AMPERES, SUDDEN_TICKS
 from voltloom.plans.frame.assembly import SECTIONS, measured
+from voltloom.session import long_series_rows
 
 _POINT = ["date_time", "Current", "Voltage"]
 # The first search tries ten time constants per decade. Each later one spans the neighbours of the
@@ -34,6 +44,11 @@ _WEAKEST_DRIVE = 0.02
 # After ten of the longest time constants, nothing measurable is left of a load.
 _MEMORY_TICKS = int(10 * TAU_SECONDS[-1]) * ticks.SECOND
 _REST = [*SEGMENT, "rest_start"]
+_FITS = pa.schema(
+    dict.fromkeys([*CYCLE, "n_rest_points"], pa.int64())
+    | dict.fromkeys(["rmse", "r1_ohm", "tau_seconds"], pa.float64())
+    | {"is_driven": pa.bool_()}
+)
 
 
 def fit_circuits(frame: Series) -> DataFrame:
@@ -87,14 +102,118 @@ def _ohmic(episodes: DataFrame) -> DataFrame:
 
 def _polarization(episodes: DataFrame) -> DataFrame:
     """The best R1 and time constant, unless at the end of the range or without a load."""
-    history, tau = pin(_earlier_loads(episodes)), F.col("tau_seconds")
-    best = _best_of(episodes, history, F.lit(_TAUS))
+    history = pin_as_table(_earlier_loads(episodes), "earlier-loads")
+    is_long = F.col("count") > long_series_rows(episodes.sparkSession, 0)
+    long = Lookup.of(episodes.groupBy(*CYCLE).count().where(is_long).select(*CYCLE))
+    short = _gathered(long.join(episodes, CYCLE, "left_anti", spread="date_time"), history)
+    best = short.mapInArrow(_search_in_task, from_arrow_schema(_FITS))
+    if long.size:
+        points = long.join(episodes, CYCLE, "left_semi", spread="date_time")
+        best = best.unionByName(_search_across_tasks(pin_as_table(points, "long-cycles"), history))
+    return best.where(F.col("is_driven") & ~F.col("tau_seconds").isin(*TAU_SECONDS))
+
+
+def _gathered(episodes: DataFrame, history: DataFrame) -> DataFrame:
+    """One row per cycle with its usable `rests`. Times are in seconds from each rest's start."""
+
+    def load(amperes: Column, began: ColumnOrName, ended: ColumnOrName) -> Column:
+        times = _apart(began).alias("began"), _apart(ended).alias("ended")
+        return F.struct(amperes.alias("amperes"), *times)
+
+    amperes = F.col("previous.Current")
+    own = F.when(amperes != 0, load(amperes, "previous.date_time", "date_time"))
+    point = F.when(F.col("Current") == 0, F.struct(_apart("date_time").alias("seconds"), "Voltage"))
+    earlier = F.transform("earlier", lambda it: load(it["amperes"], it["began"], it["ended"]))
+    rest = F.struct("points", "own", earlier.alias("earlier"), "peak")
+    return (
+        episodes.groupBy(*CYCLE, *SECTIONS, "rest_start")
+        .agg(
+            F.collect_list(point).alias("points"),
+            F.collect_list(own).alias("own"),
+            F.max(F.abs(amperes)).alias("peak"),
+        )
+        .where((F.size("points") >= _FEWEST_REST_POINTS) & F.isnotnull("peak"))
+        .join(history, _REST)
+        .groupBy(*CYCLE)
+        .agg(F.collect_list(rest).alias("rests"))
+    )
+
+
+def _search_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The best fit of each `_gathered` cycle that has one."""
+    for cycles in filter(len, batches):
+        best = _best_in_task(cycles["rests"], np.outer(_TAUS, np.ones(len(cycles))))
+        fitted = np.isfinite(best["rmse"])
+        for factors in _FINER_FACTORS:
+            around = np.outer(factors, best["tau_seconds"]).clip(*TAU_SECONDS)
+            best = _best_in_task(cycles["rests"], around)
+        keys = {name: cycles[name] for name in CYCLE}
+        yield pa.RecordBatch.from_pydict(keys | best, _FITS).filter(fitted)
+
+
+def _best_in_task(cycles: pa.ListArray, taus: np.ndarray) -> dict[str, np.ndarray]:
+    """`_best_of` for lists of rests. Each row of `taus` has one time constant for every cycle."""
+    rests, cycle = cycles.flatten(), pc.list_parent_indices(cycles).to_numpy()
+
+    def unpacked(name: str) -> list[np.ndarray]:
+        lists = rests.field(name)
+        return [it.to_numpy() for it in (pc.list_parent_indices(lists), *lists.flatten().flatten())]
+
+    def per_rest(owner: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(owner, values, len(rests))
+
+    def per_cycle(values: np.ndarray) -> np.ndarray:
+        return np.bincount(cycle, values, len(cycles))
+
+    def lingering(loads: list[np.ndarray], tau: np.ndarray) -> np.ndarray:
+        owner, amperes, began, ended = loads
+        scale = -tau[owner]
+        return per_rest(owner, amperes * (np.exp(ended / scale) - np.exp(began / scale)))
+
+    (rest, seconds, volts), own, earlier = map(unpacked, ("points", "own", "earlier"))
+    n, weakest = per_rest(rest), _WEAKEST_DRIVE * rests.field("peak").to_numpy()
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Shifting by one of its own values first leaves a constant rest at exactly zero.
+        shifted = values - values[n.cumsum() - 1][rest]
+        return shifted - (per_rest(rest, shifted) / n)[rest]
+
+    y, n_points, tried = centred(volts), per_cycle(n), []
+    syy = per_cycle(per_rest(rest, y * y))
+    for candidate in taus:
+        tau = candidate[cycle]
+        x, own_drive = centred(np.exp(-seconds / tau[rest])), lingering(own, tau)
+        drive = own_drive + lingering(earlier, tau)
+        sxx = per_cycle(drive * drive * per_rest(rest, x * x))
+        sxy = per_cycle(drive * per_rest(rest, x * y))
+        usable = (sxx > 0) & (sxy > 0)
+        r1 = np.divide(sxy, sxx, out=np.zeros_like(sxx), where=usable)
+        rmse = np.where(usable, np.sqrt(np.abs(syy - r1 * sxy) / n_points), np.inf)
+        tried.append((rmse, r1, per_cycle(np.abs(own_drive) >= weakest) > 0))
+    rmse, r1, is_driven = map(np.array, zip(*tried))
+    best = np.lexsort((taus, r1, rmse), axis=0)[0], np.arange(len(cycles))
+    return {
+        "n_rest_points": n_points.astype(np.int64),
+        "rmse": rmse[best],
+        "r1_ohm": r1[best],
+        "tau_seconds": taus[best],
+        "is_driven": is_driven[best],
+    }
+
+
+def _search_across_tasks(episodes: DataFrame, history: DataFrame) -> DataFrame:
+    """The best fit of each cycle that has one, however many points it has."""
+    best = _best_of(episodes.withColumn("tau_seconds", F.explode(F.lit(_TAUS))), history)
     for factors in _FINER_FACTORS:
-        so_far = Lookup.of(best.select(*CYCLE, tau.alias("centre")))
+        so_far = best.select(*CYCLE, F.col("tau_seconds").alias("centre"))
         around = F.transform(F.lit(factors), lambda by: clamp(by * F.col("centre"), *TAU_SECONDS))
-        centred = so_far.join(episodes, CYCLE, spread="date_time")
-        best = _best_of(centred, history, F.array_distinct(around))
-    return best.where(F.col("is_driven") & ~tau.isin(*TAU_SECONDS))
+        taus = so_far.select(*CYCLE, F.explode(F.array_distinct(around)).alias("tau_seconds"))
+        best = _best_of(Lookup.of(taus).join(episodes, CYCLE, spread="date_time"), history)
+    return best
+
+
+def _apart(tick: ColumnOrName) -> Column:
+    return ticks.to_seconds(F.abs(as_column(tick) - F.col("rest_start")))
 
 
 def _earlier_loads(episodes: DataFrame) -> DataFrame:
@@ -111,15 +230,15 @@ def _earlier_loads(episodes: DataFrame) -> DataFrame:
     return loads.select(*_REST, F.collect_list("load").over(recent).alias("earlier"))
 
 
-def _best_of(episodes: DataFrame, history: DataFrame, taus: Column) -> DataFrame:
-    """Per cycle, the one of these time constants that leaves the smallest error, with its R1."""
+def _best_of(episodes: DataFrame, history: DataFrame) -> DataFrame:
+    """Per cycle, the one of its `tau_seconds` that leaves the smallest error, with its R1."""
     r1 = F.col("sxy") / F.col("sxx")
     rmse = F.sqrt(F.abs(F.col("syy") - r1 * F.col("sxy")) / F.col("n_rest_points"))
     candidate = F.struct(
         rmse.alias("rmse"), r1.alias("r1_ohm"), "tau_seconds", "n_rest_points", "is_driven"
     )
     return (
-        _sums_per_tau(episodes.withColumn("tau_seconds", F.explode(taus)), history)
+        _sums_per_tau(episodes, history)
         .where((F.col("sxx") > 0) & (F.col("sxy") > 0))
         .groupBy(*CYCLE)
         .agg(F.min(candidate).alias("best"))
@@ -131,8 +250,7 @@ def _sums_per_tau(episodes: DataFrame, history: DataFrame) -> DataFrame:
     """A cycle's regression sums for each time constant, pooled over its rests."""
 
     def decay(tick: ColumnOrName) -> Column:
-        apart = ticks.to_seconds(F.abs(as_column(tick) - F.col("rest_start")))
-        return F.exp(-apart / F.col("tau_seconds"))
+        return F.exp(-_apart(tick) / F.col("tau_seconds"))
 
     def with_remainder(total: Column, load: Column) -> Column:
         return total + load["amperes"] * (decay(load["ended"]) - decay(load["began"]))
