@@ -1,15 +1,19 @@
 """Streaming jobs: late rows correct earlier results, and a replayed batch changes nothing."""
 
+import json
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stamps, stated
 from tests.labs import SmallLab, demo_lab, messy_lab, tick
 from voltloom.plans.lab import Lab
-from voltloom.sources.schemas import MEASUREMENT_TABLES
+from voltloom.sources.files import Folder
+from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS
+from voltloom.sources.stored import StoredTable
 from voltloom.sources.tables import Tables
 from voltloom.streaming.channels import (
     ChannelBoard,
@@ -171,3 +175,28 @@ def test_streamed_exports_equal_a_batch_run(spark, lab, state, deliver, messy_di
         lab.rows |= {table: everything.rows[table][turn::3] for table in MEASUREMENT_TABLES}
         exported = deliver(lab, job)
     assert_same_rows(exported, stated("export_frame_csv", messy_dir))
+
+
+def test_many_databases_share_the_files_of_the_history(spark, state, deliver, tmp_path):
+    lab = demo_lab()
+    for number in range(100):
+        lab.read(f"other{number}", 1, {21: 3.0})
+    catalog = lab.write(tmp_path / "catalog")
+    job = LiveSummaries(spark, state, lambda: Lab.open(spark, catalog))
+    assert_same_rows(deliver(lab, job), stated("cycle_summary", catalog))
+    assert len(job.history.tables["readings"].folders()) <= 32
+
+
+def test_a_table_with_older_part_numbers_still_knows_its_rows(spark, lab, state, deliver):
+    lab.read("a", 0, {21: 3.0})
+    old = StoredTable(spark, f"{state}/table", SCHEMAS["readings"], F.lit(123))
+    old.replace(spark.createDataFrame(lab.arrow("readings")))
+    commits = Folder(spark, f"{state}/table/commits")
+    saved = {"number": 2, "parts": old.version().parts, "batch": None}
+    commits.publish_text(f"{2:012}.json", json.dumps(saved))
+    lab.read("a", 1, {21: 3.5})
+    for _ in range(2):
+        sent = [*lab.rows["readings"]]
+        stored = deliver(lab, LandedReadings(spark, state))
+        assert sorted(row.src_seq for row in stored.collect()) == [1, 2]
+        lab.rows["readings"] = sent

@@ -28,8 +28,12 @@ from voltloom.sources.schemas import conform
 
 _PART = "part"
 # Part numbers wrap, which bounds the list of parts whatever the data holds.
-_DATABASE_BUCKETS = 1024
-_MOST_PARTS = 4096 * _DATABASE_BUCKETS
+_MOST_PARTS = 2**22
+# A write costs at least one file for each part, so databases share a fixed number of them.
+_DATABASE_BUCKETS = 32
+_BUCKETS_PER_DAY = 4
+# Changes whenever rows get other part numbers than before.
+_NUMBERING = 2
 _ONLY_PART = "0"
 # A part with this many folders is merged into one by the next append.
 _MOST_FOLDERS = 8
@@ -47,6 +51,7 @@ class Version:
     parts: dict[str, list[str]] = field(default_factory=dict)
     # The streaming batch that the version includes, if a stream writes the table.
     batch: int | None = None
+    numbering: int = _NUMBERING
 
 
 class StoredTable:
@@ -86,7 +91,8 @@ class StoredTable:
             return Version()
         try:
             saved = json.loads(self._commits.read_text(commits[-1]))
-            return Version(saved["number"], saved["parts"], saved["batch"])
+            numbering = saved["numbering"] if "numbering" in saved else 1
+            return Version(saved["number"], saved["parts"], saved["batch"], numbering)
         except (Py4JJavaError, ValueError, KeyError, TypeError) as error:
             raise UnreadableTable(f"{self._commits / commits[-1]} cannot be read") from error
 
@@ -106,8 +112,10 @@ class StoredTable:
         return [data / name for name in data.names() if name not in used]
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those in the parts that the rows `near` would fall in."""
-        return self._read(self.version(), None if near is None else self._parts_of(near))
+        """The current rows, or at least those in the parts that the rows `near` would fall in."""
+        version = self.version()
+        whole = near is None or not version.parts or version.numbering != _NUMBERING
+        return self._read(version, None if whole else self._parts_of(near))
 
     def replace(
         self, rows: DataFrame | Iterable[DataFrame], folders_by: Sequence[str] = ()
@@ -120,7 +128,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the rows, and merge the folders of any part that has gathered many."""
-        base = self.version()
+        base = self._renumbered()
         crowded = {part for part, names in base.parts.items() if len(names) >= _MOST_FOLDERS}
         kept = {part: names for part, names in base.parts.items() if part not in crowded}
         if crowded:
@@ -131,7 +139,7 @@ class StoredTable:
         self, near: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
         """Pass the parts that the rows `near` fall in through `change`."""
-        base, touched = self.version(), self._parts_of(near)
+        base, touched = self._renumbered(), self._parts_of(near)
         kept = {part: names for part, names in base.parts.items() if part not in touched}
         written = self._write(change(self._read(base, touched))) if touched else {}
         self._commit(base, _extended(kept, written), batch)
@@ -151,6 +159,14 @@ class StoredTable:
 
         self.rewrite(outdated, change, batch)
 
+    def _renumbered(self) -> Version:
+        """The latest version, written anew first if its parts follow an older numbering."""
+        base = self.version()
+        if base.numbering == _NUMBERING or self._part is None:
+            return base
+        self._commit(base, self._write(self._read(base, None)), None)
+        return self.version()
+
     def _parts_of(self, rows: DataFrame) -> set[str]:
         if self._part is None:
             return {_ONLY_PART}
@@ -197,15 +213,15 @@ class StoredTable:
             self._root.remove_own(name)
 
 
-def by_database() -> Column:
-    """A table's part by database. Cyclers move on to new ones, and old parts stay untouched."""
-    return F.xxhash64("db")
+def by_database(buckets: int = _DATABASE_BUCKETS) -> Column:
+    """A table's part by database. A lab with more databases has larger parts, not more of them."""
+    return F.pmod(F.xxhash64("db"), F.lit(buckets))
 
 
 def by_database_and_day(tick: str = "date_time") -> Column:
-    """A part for each day of each database. Only the databases of a very large lab share one."""
+    """A few parts for each day, among which the databases are shared out."""
     day = F.zeroifnull(floor_div(tick, ticks.DAY))
-    return day * _DATABASE_BUCKETS + F.pmod(by_database(), F.lit(_DATABASE_BUCKETS))
+    return day * _BUCKETS_PER_DAY + by_database(_BUCKETS_PER_DAY)
 
 
 def _write_of(name: str) -> str:
