@@ -1,6 +1,8 @@
 """Session settings under which small data gets the plans of large data."""
 
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,3 +12,18 @@ from voltloom.session import BROADCAST_BYTES, LONG_SERIES_ROWS, temporarily
 def as_if_huge(spark: SparkSession, long_from: int = 10) -> AbstractContextManager[None]:
     """Cut even short series into slices, and let no measured table be broadcast."""
     return temporarily(spark, {LONG_SERIES_ROWS: str(long_from), BROADCAST_BYTES: "0"})
+
+
+@contextmanager
+def tasks_run(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that afterwards holds how many tasks each stage of the block ran."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    counts += [stage.numTasks for stage in stages if stage]

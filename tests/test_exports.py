@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.compare import assert_same_rows, stamps
 from tests.labs import ORIGIN, demo_lab, tick
+from tests.sessions import tasks_run
 from voltloom.exports import passes
 from voltloom.exports.archive import Archive
 from voltloom.exports.csv_files import ExportFolder
@@ -23,6 +24,7 @@ from voltloom.exports.reconcile import reconcile
 from voltloom.plans.frame.assembly import EXTENDED
 from voltloom.plans.frame.queries import full_frame
 from voltloom.plans.lab import Lab
+from voltloom.session import temporarily
 from voltloom.sources.files import Folder
 from voltloom.sources.schemas import SchemaError
 from voltloom.sources.stored import UnreadableTable
@@ -284,3 +286,15 @@ def test_the_archive_holds_superseded_runs_and_is_replaced_whole(spark, lab, tmp
     assert_same_rows(archive.read_test(7), full_frame(spark, data_dir))
     assert all("test_id=7" in file for file in archive.read_test(7).inputFiles())
     assert archive.read_test(4).isEmpty()
+
+
+def test_many_small_exports_are_listed_and_read_by_few_tasks(spark, out):
+    for number in range(300):
+        file = out / f"summaries/export=CycSum_cell{number}/part-000000.csv"
+        file.parent.mkdir(parents=True)
+        file.write_text(f"Cycle_Index{',' * 12}\n{number}{',' * 12}\n")
+    per_file = {"spark.sql.files.maxPartitionBytes": "256k"}
+    with temporarily(spark, per_file), tasks_run(spark) as tasks:
+        found = ExportFolder(spark, str(out)).read_summaries().collect()
+    assert {row[0]: row[1] for row in found} == {f"cell{number}": number for number in range(300)}
+    assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
