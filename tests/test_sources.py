@@ -328,3 +328,14 @@ def test_a_connection_never_shows_its_login():
     # These credentials are made up for the test.
     connection = jdbc.Connection("jdbc:x;password=made-up", {"password": "made-up"})
     assert "made-up" not in f"{connection} {connection!r}"
+
+
+def test_a_load_keeps_compressed_dumps_and_one_scratch_copy(spark, tmp_path):
+    readings = read_table(spark, demo_lab().write(tmp_path), "readings")
+    write_dumps(readings, f"{tmp_path}/dumps")
+    scratch, loader = Folder(spark, shared_folder(spark)), DumpLoader(spark, f"{tmp_path}/loaded")
+    before = set(scratch.names())
+    loader.load(f"{tmp_path}/dumps")
+    assert len([name for name in set(scratch.names()) - before if "rdd-" not in name]) == 1
+    assert {file.suffix for file in tmp_path.glob("dumps/part-*")} == {".gz"}
+    assert sum(row.n_rows for row in loader.report().collect()) == readings.count()

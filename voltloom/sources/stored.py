@@ -136,12 +136,19 @@ class StoredTable:
         self._commit(base, _extended(kept, self._write(rows)), batch)
 
     def rewrite(
-        self, near: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int | None = None
+        self,
+        near: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        batch: int | None = None,
+        arranged: bool = False,
     ) -> None:
-        """Pass the parts that the rows `near` fall in through `change`."""
+        """Pass the parts that the rows `near` fall in through `change`.
+
+        `arranged` says that each task of its result holds few parts, and so saves a shuffle.
+        """
         base, touched = self._renumbered(), self._parts_of(near)
         kept = {part: names for part, names in base.parts.items() if part not in touched}
-        written = self._write(change(self._read(base, touched))) if touched else {}
+        written = self._write(change(self._read(base, touched)), (), arranged) if touched else {}
         self._commit(base, _extended(kept, written), batch)
 
     def upsert(
@@ -179,13 +186,16 @@ class StoredTable:
     def _read(self, version: Version, parts: set[str] | None) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*self._paths(version, parts))
 
-    def _write(self, rows: DataFrame, folders_by: Sequence[str] = ()) -> dict[str, list[str]]:
+    def _write(
+        self, rows: DataFrame, folders_by: Sequence[str] = (), arranged: bool = False
+    ) -> dict[str, list[str]]:
         name = f"data/{uuid.uuid4().hex}"
         rows = conform(rows, self.schema, self._root.path)
         if self._part is not None:
-            # Rebalancing gives a small part one file, and spreads a large one over many tasks.
-            rows = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-            folders_by = [_PART]
+            rows, folders_by = rows.withColumn(_PART, self._part), [_PART]
+            if not arranged:
+                # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+                rows = rows.hint("rebalance", _PART)
         if self._sort_by:
             rows = rows.sortWithinPartitions(*folders_by, *self._sort_by)
         rows.write.parquet(self._root / name, partitionBy=[*folders_by])
