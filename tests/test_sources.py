@@ -339,3 +339,13 @@ def test_a_load_keeps_compressed_dumps_and_one_scratch_copy(spark, tmp_path):
     assert len([name for name in set(scratch.names()) - before if "rdd-" not in name]) == 1
     assert {file.suffix for file in tmp_path.glob("dumps/part-*")} == {".gz"}
     assert sum(row.n_rows for row in loader.report().collect()) == readings.count()
+
+
+def test_the_files_of_a_merge_do_not_grow_with_the_databases(spark, tmp_path):
+    lab, store = SmallLab(), reading_table(spark, str(tmp_path / "store"))
+    for number in range(50):
+        lab.read(f"db{number}", 1, {21: 3.0})
+    readings = read_table(spark, lab.write(tmp_path), "readings")
+    merge_first_values(store, readings)
+    assert_same_rows(store.read(), readings)
+    assert len(store.read().inputFiles()) <= 4
