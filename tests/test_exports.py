@@ -21,7 +21,7 @@ from voltloom.exports.csv_files import ExportFolder
 from voltloom.exports.part_files import PartFiles
 from voltloom.exports.queries import export_frame_csv, export_metadata_csv, export_summary_csv
 from voltloom.exports.reconcile import reconcile
-from voltloom.plans.frame.assembly import EXTENDED
+from voltloom.plans.frame.assembly import EXTENDED, Timeline
 from voltloom.plans.frame.queries import full_frame
 from voltloom.plans.lab import Lab
 from voltloom.session import temporarily
@@ -298,3 +298,12 @@ def test_many_small_exports_are_listed_and_read_by_few_tasks(spark, out):
         found = ExportFolder(spark, str(out)).read_summaries().collect()
     assert {row[0]: row[1] for row in found} == {f"cell{number}": number for number in range(300)}
     assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_reconciling_builds_the_frame_once(spark, lab, tmp_path, out, monkeypatch, either_scale):
+    data_dir, folder = lab.write(tmp_path), ExportFolder(spark, str(out))
+    built, build = [], Timeline.frame
+    monkeypatch.setattr(Timeline, "frame", lambda self: built.append(self) or build(self))
+    (report,) = reconcile(Lab.open(spark, data_dir), folder).collect()
+    assert (report.missing_rows, report.final_rows, len(built)) == (7, 7, 1)
+    assert [line[0] for line in lines(out / "series/export=demo_CH1")[1:]] == [*"0123456"]
