@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stamps, stated
 from tests.labs import SmallLab, demo_lab, messy_lab, tick
+from voltloom.operators.lookups import Lookup
 from voltloom.plans.lab import Lab
 from voltloom.sources.files import Folder
 from voltloom.sources.schemas import MEASUREMENT_TABLES, SCHEMAS
@@ -200,3 +201,15 @@ def test_a_table_with_older_part_numbers_still_knows_its_rows(spark, lab, state,
         stored = deliver(lab, LandedReadings(spark, state))
         assert sorted(row.src_seq for row in stored.collect()) == [1, 2]
         lab.rows["readings"] = sent
+
+
+def test_outdated_alerts_are_looked_up_by_day(spark, lab, state, deliver, monkeypatch):
+    job = OverheatAlerts(spark, state)
+    lab.warm("a", 100, 60.0)
+    deliver(lab, job)
+    sizes, measure = [], Lookup.of
+    monkeypatch.setattr(Lookup, "of", lambda rows: sizes.append(rows.count()) or measure(rows))
+    for second in range(0, 72_000, 1800):
+        lab.read("a", second, {22: 2.0})
+    assert [row[4:] for row in deliver(lab, job).collect()] == [(60, 1, 2)]
+    assert max(sizes) <= 2

@@ -56,24 +56,14 @@ class OverheatAlerts(TableJob):
         raised = rows.where(~is_current).select(
             "src_seq", *_MOMENT, F.col("data_value").alias("temperature")
         )
-        outdated = self._stored_around(self.table, currents, self.lookback)
+        # Currents are many and alerts few, so listing whole days is cheaper than being exact.
+        day = max(self.lookback, ticks.DAY)
+        outdated = _stored_around(self.table, currents, self.lookback, day)
         alerts = pin(raised.unionByName(outdated.select(*raised.columns)).distinct())
         self.table.upsert(self._with_currents(alerts), ["src_seq"], outdated=alerts, batch=batch)
 
-    def _stored_around(self, table: StoredTable, rows: DataFrame, offset: int) -> DataFrame:
-        """At least the stored rows that lie between a row's tick and that tick plus `offset`."""
-        both = F.array(self._block(), self._block() + offset)
-        blocks = Lookup.of(rows.select(*CHANNEL, F.explode(both).alias("block")).distinct())
-        first_day = floor_to("block", ticks.DAY)
-        days = F.sequence(first_day, F.col("block") + (self.lookback - 1), F.lit(ticks.DAY))
-        stored = table.read(near=blocks.table.select("db", F.explode(days).alias("date_time")))
-        return blocks.join(stored.withColumn("block", self._block()), _BLOCK, "left_semi")
-
-    def _block(self) -> Column:
-        return floor_to("date_time", self.lookback)
-
     def _with_currents(self, alerts: DataFrame) -> DataFrame:
-        currents = self._stored_around(self.currents, alerts, -self.lookback)
+        currents = _stored_around(self.currents, alerts, -self.lookback, self.lookback)
         moments = currents.select(*_MOMENT, F.abs("data_value").alias("amperes")).unionByName(
             alerts.select(*_MOMENT), allowMissingColumns=True
         )
@@ -86,3 +76,16 @@ class OverheatAlerts(TableJob):
             peak_current=(running.highest, F.col("amperes")),
         )
         return alerts.join(loads.drop("n", "amperes"), _MOMENT)
+
+
+def _stored_around(table: StoredTable, rows: DataFrame, offset: int, width: int) -> DataFrame:
+    """At least the stored rows that lie between a row's tick and that tick plus `offset`.
+
+    They are found in blocks of time, whose `width` is no less than that distance.
+    """
+    block = floor_to("date_time", width)
+    both = F.array(block, floor_to(F.col("date_time") + offset, width))
+    blocks = Lookup.of(rows.select(*CHANNEL, F.explode(both).alias("block")).distinct())
+    days = F.sequence(floor_to("block", ticks.DAY), F.col("block") + (width - 1), F.lit(ticks.DAY))
+    stored = table.read(near=blocks.table.select("db", F.explode(days).alias("date_time")))
+    return blocks.join(stored.withColumn("block", block), _BLOCK, "left_semi")
