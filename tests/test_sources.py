@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated
 from tests.labs import SmallLab, demo_lab, tick
+from tests.sessions import tasks_run
 from voltloom.exports import passes
 from voltloom.exports.queries import export_frame_csv
 from voltloom.functions.names import to_folder
 from voltloom.keys import SAMPLE
 from voltloom.operators.staging import shared_folder
 from voltloom.plans.lab import Lab
+from voltloom.session import temporarily
 from voltloom.sources import jdbc
 from voltloom.sources.databases import FolderDatabases, Landing
 from voltloom.sources.dumps import DumpLoader, write_dumps
@@ -349,3 +351,12 @@ def test_the_files_of_a_merge_do_not_grow_with_the_databases(spark, tmp_path):
     merge_first_values(store, readings)
     assert_same_rows(store.read(), readings)
     assert len(store.read().inputFiles()) <= 4
+
+
+def test_a_table_with_many_folders_is_listed_by_few_tasks(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id long, value int")
+    table.replace(spark.range(80).withColumn("value", F.lit(0)), folders_by=["id"])
+    per_folder = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "10000"}
+    with temporarily(spark, per_folder), tasks_run(spark) as tasks:
+        rows = table.read()
+    assert rows.count() == 80 and max(tasks) <= spark.sparkContext.defaultParallelism
