@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.ticks import DAY, HOUR
 from voltloom.operators.intervals import IntervalIndex, merge_intervals
+from voltloom.session import BROADCAST_BYTES, temporarily
 
 
 def test_rows_meet_exactly_the_intervals_that_hold_them(spark, either_scale):
@@ -39,3 +40,16 @@ def test_intervals_merge_when_nested_repeated_or_within_reach(spark):
     intervals = spark.createDataFrame([("a", *span) for span in spans], ["key", "a", "b"])
     merged = merge_intervals(intervals, ["key"], "a", "b", F.count("*"), reach=2)
     assert sorted(row[1:] for row in merged.collect()) == [(0, 60, 3), (63, 70, 2), (100, 100, 1)]
+
+
+def test_long_intervals_are_broadcast_although_their_daily_copies_would_not_fit(spark, capsys):
+    spans = [(number, "a", number * 90 * DAY, (number + 1) * 90 * DAY) for number in range(10)]
+    index = IntervalIndex.of(
+        spark.createDataFrame(spans, "held int, key string, start_tick long, end_tick long")
+    )
+    rows = spark.range(900).withColumns({"key": F.lit("a"), "date_time": F.col("id") * DAY})
+    with temporarily(spark, {BROADCAST_BYTES: "10000"}):
+        matched = index.match(rows, ["key"], ["held"]).select("id", "held")
+    matched.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert sorted(matched.collect()) == [(day, day // 90) for day in range(900) if day % 90]

@@ -14,6 +14,7 @@ from voltloom.operators.staging import pin_measured
 _BIN = "_bin"
 # Bin numbers wrap, so even an interval of centuries has no more copies than this.
 _BINS = 1024
+_MONTH = 32 * ticks.DAY
 
 
 @dataclass(frozen=True)
@@ -22,21 +23,28 @@ class IntervalIndex:
 
     Intervals are copied into the time bins that they cover, which makes the range condition an
     equi-join: a row meets only the intervals near it, however many its key has. A small index
-    is broadcast in daily bins. A large one is shuffled in hourly bins, which also spreads a
-    busy key over many tasks; adaptive execution splits what is still too large.
+    is broadcast in daily bins, or in monthly ones if only those fit. A large one is shuffled in
+    daily bins, which also spreads a busy key over many tasks; adaptive execution splits what is
+    still too large.
     """
 
     intervals: DataFrame
+    # Bytes in monthly and in daily bins.
     size: int
+    daily_size: int
     start_tick: int
     end_tick: int
 
     @classmethod
     def of(cls, intervals: DataFrame) -> "IntervalIndex":
-        first, last = _covered_bins(ticks.DAY)
+        def size_in_bins(width: int) -> Column:
+            first, last = _covered_bins(width)
+            return total_bytes(intervals, copies=F.greatest(last - first + 1, F.lit(1)))
+
         pinned, measured = pin_measured(
             intervals,
-            size=total_bytes(intervals, copies=F.greatest(last - first + 1, F.lit(1))),
+            size=size_in_bins(_MONTH),
+            daily_size=size_in_bins(ticks.DAY),
             start_tick=F.min("start_tick"),
             end_tick=F.max("end_tick"),
         )
@@ -54,15 +62,14 @@ class IntervalIndex:
         bring: Sequence[str],
         derived: Mapping[str, Column] | None = None,
         how: str = "inner",
-        sparse: bool = False,
     ) -> DataFrame:
         """Pair each row with every interval that has its `on` columns and holds its tick.
 
         The result has the rows' columns and the intervals' `bring` columns. `derived` defines
-        join columns that the intervals do not store. `sparse` rows are too few to be worth
-        hourly copies of the intervals.
+        join columns that the intervals do not store.
         """
-        width = ticks.DAY if self.is_small or sparse else ticks.HOUR
+        only_months_fit = self.is_small and not Lookup(self.intervals, self.daily_size).is_small
+        width = _MONTH if only_months_fit else ticks.DAY
         keys = {name: (derived or {}).get(name, F.col(name)) for name in on}
         brought = [name for name in bring if name not in on]
         binned = (
