@@ -360,3 +360,15 @@ def test_a_table_with_many_folders_is_listed_by_few_tasks(spark, tmp_path):
     with temporarily(spark, per_folder), tasks_run(spark) as tasks:
         rows = table.read()
     assert rows.count() == 80 and max(tasks) <= spark.sparkContext.defaultParallelism
+
+
+def test_unseen_rows_are_found_in_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    readings = read_table(spark, demo_lab().write(tmp_path), "readings")
+    store, added = reading_table(spark, str(tmp_path / "store")), []
+    append_unseen(store, readings.where("src_seq < 5"))
+    monkeypatch.setattr(store, "append", lambda rows, batch: added.append(rows))
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        append_unseen(store, readings.union(readings))
+        added[0].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_same_rows(added[0].select(*readings.columns), readings.where("src_seq >= 5"))

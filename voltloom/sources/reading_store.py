@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from voltloom.functions import signals
 from voltloom.functions.numbers import nan_as_null
 from voltloom.keys import CHANNEL, SAMPLE
+from voltloom.operators.unions import stack
 from voltloom.sources.schemas import SCHEMAS
 from voltloom.sources.stored import StoredTable, by_database_and_day
 
@@ -35,6 +36,9 @@ def append_unseen(table: StoredTable, delivery: DataFrame, batch: int | None = N
     Copies of a row share its database and tick, so the stored parts are all the memory that this
     needs, and a copy is caught however late it comes.
     """
-    once = delivery.withColumn("data_value", nan_as_null("data_value")).distinct()
-    seen = table.read(near=delivery).select("db", "src_seq")
-    table.append(once.join(seen, seen.columns, "left_anti"), batch)
+    key = ["db", "src_seq"]
+    seen = table.read(near=delivery).select(*key, F.lit(True).alias("seen"))
+    both = stack([delivery.withColumn("data_value", nan_as_null("data_value")), seen])
+    # Copies are equal in all columns, so one aggregate both merges them and finds the stored ones.
+    others = (F.max(name).alias(name) for name in (*table.schema.names, "seen") if name not in key)
+    table.append(both.groupBy(*key).agg(*others).where(F.isnull("seen")), batch)
