@@ -213,3 +213,23 @@ def test_outdated_alerts_are_looked_up_by_day(spark, lab, state, deliver, monkey
         lab.read("a", second, {22: 2.0})
     assert [row[4:] for row in deliver(lab, job).collect()] == [(60, 1, 2)]
     assert max(sizes) <= 2
+
+
+def kept_of_a_busy_minute(kind, spark, lab, state, deliver) -> list[int]:
+    """How many rows a job holds on to while it applies sixty readings of one signal."""
+    sizes = []
+
+    class Watched(kind):
+        def update(self, rows, batch):
+            sizes.append(rows.count())
+            super().update(rows, batch)
+
+    for second in range(60):
+        lab.read("a", second, {21: 3.0})
+    (result,) = deliver(lab, Watched(spark, state)).collect()
+    assert result[4] == 60
+    return sizes
+
+
+def test_sessions_keep_blocks_of_a_batch_and_not_its_readings(spark, lab, state, deliver):
+    assert kept_of_a_busy_minute(LoggingSessions, spark, lab, state, deliver) == [1]

@@ -133,9 +133,9 @@ class LoggingSessions(TableJob):
     def stream(self, arriving: Tables) -> DataFrame:
         return arriving["readings"].where(F.col("date_time") > 0).select(*CHANNEL, "date_time")
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def condense(self, rows: DataFrame) -> DataFrame:
         # No silence fits inside a block of its own length, so a block's rows are one session.
-        blocks = (
+        return (
             rows.groupBy(*CHANNEL, floor_div("date_time", self.silence).alias("block"))
             .agg(
                 F.min("date_time").alias("first_tick"),
@@ -145,8 +145,9 @@ class LoggingSessions(TableJob):
             .drop("block")
         )
 
+    def update(self, rows: DataFrame, batch: int) -> None:
         def joined_to(stored: DataFrame) -> DataFrame:
-            both, n_rows = stored.unionByName(blocks), F.sum("n_rows").alias("n_rows")
+            both, n_rows = stored.unionByName(rows), F.sum("n_rows").alias("n_rows")
             bounds = ("first_tick", "last_tick")
             return merge_intervals(both, CHANNEL, *bounds, n_rows, reach=self.silence)
 
