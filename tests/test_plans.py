@@ -10,7 +10,7 @@ from voltloom.models.queries import relaxation_fit
 from voltloom.operators.lookups import Lookup
 from voltloom.operators.staging import scratch_path, shared_folder
 from voltloom.plans.cycles.queries import cycle_summary, state_of_charge, step_summary
-from voltloom.plans.frame.queries import full_frame
+from voltloom.plans.frame.queries import frame_resample, full_frame
 from voltloom.plans.lab import Lab
 from voltloom.plans.signals.queries import readings_scan, run_segments, signal_scan
 from voltloom.session import BROADCAST_BYTES, temporarily
@@ -81,3 +81,8 @@ def test_the_size_of_a_lookup_table_counts_its_text(spark, plan_of, letters, is_
 def test_scratch_files_go_to_the_sessions_checkpoint_folder(spark):
     path = scratch_path(spark, "any")
     assert path.startswith(spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark))
+
+
+def test_resampling_shares_the_one_sort_of_the_timeline(spark, messy_dir, plan_of):
+    after_pivot = plan_of(frame_resample(spark, messy_dir)).partition("REPARTITION_BY_COL")[0]
+    assert after_pivot.count("Exchange") == after_pivot.count("Sort [") == 1

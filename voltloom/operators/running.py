@@ -85,7 +85,8 @@ def latest(value: ColumnOrName, strictly: bool = False) -> Running:
 
 def upcoming(value: ColumnOrName, strictly: bool = False) -> Running:
     """The nearest non-null value at or after the row, or `strictly` after it."""
-    return replace(latest(value, strictly), summarize=_at_start, backwards=True)
+    shortcut = _next_present if strictly else None
+    return replace(latest(value, strictly), summarize=_at_start, backwards=True, shortcut=shortcut)
 
 
 def previous_row(*columns: ColumnOrName) -> Running:
@@ -160,6 +161,11 @@ def _first_present(value: Column) -> Column:
     return F.first(value, ignorenulls=True)
 
 
+def _next_present(value: Column) -> Column:
+    """`lead` that ignores nulls. It looks ahead in one pass, without sorting backwards."""
+    return F.call_function("lead", value, F.lit(1), F.lit(None), F.lit(True))
+
+
 def _at_end(value: Column, order: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), order))
 

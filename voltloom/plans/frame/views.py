@@ -32,7 +32,9 @@ def resample(timeline: Series, period: int) -> DataFrame:
             f"{name}_after": running.upcoming(name, strictly=True),
             f"{name}_until": running.upcoming(when_measured, strictly=True),
         }
-    scanned = timeline.subdivide(*SECTIONS).scan(**scans, following=running.next_row(tick))
+    scans["following"] = running.next_row(tick)
+    # Scoped like the timeline's own scans, these reuse its sort.
+    scanned = timeline.scan(**{name: run.per(*SECTIONS) for name, run in scans.items()})
     first = floor_to(tick + (period - 1), period)
     last = F.coalesce(F.col("following.date_time") - 1, tick)
     return (
