@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stamps
 from tests.labs import ORIGIN, demo_lab, tick
 from tests.sessions import tasks_run
 from voltloom.exports import passes
 from voltloom.exports.archive import Archive
+from voltloom.exports.csv_fields import as_lines
 from voltloom.exports.csv_files import ExportFolder
 from voltloom.exports.part_files import PartFiles
 from voltloom.exports.queries import export_frame_csv, export_metadata_csv, export_summary_csv
@@ -307,3 +309,14 @@ def test_reconciling_builds_the_frame_once(spark, lab, tmp_path, out, monkeypatc
     (report,) = reconcile(Lab.open(spark, data_dir), folder).collect()
     assert (report.missing_rows, report.final_rows, len(built)) == (7, 7, 1)
     assert [line[0] for line in lines(out / "series/export=demo_CH1")[1:]] == [*"0123456"]
+
+
+def test_doubles_are_spelled_shortest_and_come_back_exactly(spark):
+    numbers = [3.0, -0.0, 0.1, 2e-4, 2e23, 5e-324, 1.7976931348623157e308, math.inf, -math.inf]
+    values = pa.array([*numbers, math.nan, None])
+    records = pa.StructArray.from_arrays([pa.array(["x"] * len(values)), values], ["name", "value"])
+    spelled = as_lines(records).to_pylist()
+    assert spelled[:5] == ["x,3.0\n", "x,-0.0\n", "x,0.1\n", "x,0.0002\n", "x,2e+23\n"]
+    texts = spark.createDataFrame(pa.table({"line": [line.strip() for line in spelled]}))
+    parsed = texts.select(F.from_csv("line", "name string, value double")["value"])
+    assert [value for (value,) in parsed.collect()] == [*numbers, None, None]
