@@ -233,3 +233,7 @@ def kept_of_a_busy_minute(kind, spark, lab, state, deliver) -> list[int]:
 
 def test_sessions_keep_blocks_of_a_batch_and_not_its_readings(spark, lab, state, deliver):
     assert kept_of_a_busy_minute(LoggingSessions, spark, lab, state, deliver) == [1]
+
+
+def test_statistics_keep_windows_of_a_batch_and_not_its_readings(spark, lab, state, deliver):
+    assert kept_of_a_busy_minute(WindowStatistics, spark, lab, state, deliver) == [1]

@@ -96,23 +96,12 @@ class WindowStatistics(TableJob):
         readings = arriving["readings"].where(usable)
         return readings.select(*CHANNEL, "data_type", window_start, "data_value")
 
-    def update(self, rows: DataFrame, batch: int) -> None:
+    def condense(self, rows: DataFrame) -> DataFrame:
         of_itself = dict.fromkeys(["min_value", "max_value", "total"], F.col("data_value"))
-        singles = rows.withColumns(of_itself | {"n_values": F.lit(1)}).drop("data_value")
-
-        def added_to(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(singles)
-                .groupBy(*CHANNEL, "data_type", "window_start")
-                .agg(
-                    F.sum("n_values").alias("n_values"),
-                    F.min("min_value").alias("min_value"),
-                    F.max("max_value").alias("max_value"),
-                    F.sum("total").alias("total"),
-                )
-            )
+        return _per_window(rows.withColumns(of_itself | {"n_values": F.lit(1)}))
 
-        self.table.rewrite(rows, added_to, batch)
+    def update(self, rows: DataFrame, batch: int) -> None:
+        self.table.rewrite(rows, lambda stored: _per_window(stored.unionByName(rows)), batch)
 
     def read(self) -> DataFrame:
         mean = F.col("total") / F.col("n_values")
@@ -154,5 +143,14 @@ class LoggingSessions(TableJob):
         self.table.rewrite(rows, joined_to, batch)
 
 
+def _per_window(statistics: DataFrame) -> DataFrame:
+    return statistics.groupBy(*CHANNEL, "data_type", "window_start").agg(
+        F.sum("n_values").alias("n_values"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum("total").alias("total"),
+    )
+
+
 def _has_value() -> Column:
     return nan_as_null("data_value").isNotNull()
