@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated
@@ -372,3 +373,14 @@ def test_unseen_rows_are_found_in_one_shuffle(spark, tmp_path, monkeypatch, caps
         added[0].explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert_same_rows(added[0].select(*readings.columns), readings.where("src_seq >= 5"))
+
+
+def test_many_small_databases_are_read_by_few_tasks(spark, tmp_path):
+    rows, names = demo_lab().arrow("readings").drop_columns("db"), [f"d{n}" for n in range(100)]
+    for name in names:
+        pq.write_to_dataset(rows, tmp_path / "readings" / f"database={name}")
+    source, wanted = FolderDatabases(spark, str(tmp_path)), [Row(db=n, folder=n) for n in names]
+    per_file = {"spark.sql.files.maxPartitionBytes": "256k"}
+    with temporarily(spark, per_file), tasks_run(spark) as tasks:
+        assert source.read("readings", wanted).count() == len(names) * len(rows)
+    assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
