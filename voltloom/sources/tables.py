@@ -65,9 +65,10 @@ class Tables:
         `with_shelf` says that it also needs the sensors on the shelves of their channels.
         """
         databases, narrowed = distinct_values(segments, "db"), {}
+        is_wanted = F.col("db").isin(databases)
         for name in MEASUREMENT_TABLES:
             rows = self[name] if name in self._replaced else self._load_only(name, databases)
-            narrowed[name] = rows.where(F.col("db").isin(databases))
+            narrowed[name] = rows.where(is_wanted)
         return self.replacing(**narrowed)
 
     def latest_events(self, databases: DataFrame) -> DataFrame:
