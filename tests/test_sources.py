@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stated
 from tests.labs import SmallLab, demo_lab, tick
-from tests.sessions import tasks_run
+from tests.sessions import as_if_huge, tasks_run
 from voltloom.exports import passes
 from voltloom.exports.queries import export_frame_csv
 from voltloom.functions.names import to_folder
@@ -384,3 +384,31 @@ def test_many_small_databases_are_read_by_few_tasks(spark, tmp_path):
     with temporarily(spark, per_file), tasks_run(spark) as tasks:
         assert source.read("readings", wanted).count() == len(names) * len(rows)
     assert max(tasks) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_a_merge_shuffles_and_sorts_its_rows_once(spark, tmp_path, monkeypatch, capsys):
+    data_dir = demo_lab().write(tmp_path)
+    readings = read_table(spark, data_dir, "readings")
+    store, write = reading_table(spark, str(tmp_path / "store")), type(readings).write
+    merge_first_values(store, readings.where("src_seq < 5"))
+    explained = property(lambda rows: rows.explain() or write.fget(rows))
+    monkeypatch.setattr(type(readings), "write", explained)
+    merge_first_values(store, readings)
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+    merged = store.read().select(*SAMPLE, "data_value", "src_seq")
+    assert_same_rows(merged, stated("first_readings", data_dir))
+
+
+def test_many_tasks_merge_the_day_of_one_busy_channel(spark, tmp_path):
+    lab, store = SmallLab(), reading_table(spark, str(tmp_path / "store"))
+    for value in (3.0, 4.0):
+        for second in range(100):
+            lab.read("a", second, {21: value})
+    readings = read_table(spark, lab.write(tmp_path), "readings")
+    every_task = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with as_if_huge(spark), temporarily(spark, every_task):
+        for sent in ("data_value = 4", "data_value = 3", "false"):
+            merge_first_values(store, readings.where(sent))
+    assert_same_rows(store.read(), readings.where("data_value = 3"))
+    assert len(store.folders()) == 1 and len(store.read().inputFiles()) > 4

@@ -3,31 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltloom.functions import signals
 from voltloom.functions.numbers import nan_as_null
-from voltloom.keys import CHANNEL, SAMPLE
+from voltloom.keys import CHANNEL
 from voltloom.operators.unions import stack
 from voltloom.sources.schemas import SCHEMAS
 from voltloom.sources.stored import StoredTable, by_database_and_day
 
+_FILE_ORDER = [*CHANNEL, "date_time"]
+
 
 def reading_table(spark: SparkSession, path: str) -> StoredTable:
     """A table of readings in which a delivery meets only its own days of its own databases."""
-    order = [*CHANNEL, "date_time"]
-    return StoredTable(spark, path, SCHEMAS["readings"], by_database_and_day(), sort_by=order)
+    return StoredTable(spark, path, SCHEMAS["readings"], by_database_and_day(), sort_by=_FILE_ORDER)
 
 
 def merge_first_values(table: StoredTable, delivery: DataFrame) -> None:
     """Keep the first value sent for each signal and tick, whichever delivery brings it."""
-
-    def merged(stored: DataFrame) -> DataFrame:
-        return (
-            stored.unionByName(delivery)
-            .groupBy(*SAMPLE)
-            .agg(signals.first_sent().alias("data_value"), F.min("src_seq").alias("src_seq"))
-        )
-
-    table.rewrite(delivery, merged)
+    # Spark finds the least struct by sorting, which leaves the rows in the order of the files.
+    first = F.min(F.when(F.isnotnull("src_seq"), F.struct("src_seq", "data_value")))
+    value = nan_as_null(first["data_value"]).alias("data_value")
+    table.merge(delivery, [*_FILE_ORDER, "data_type"], value, first["src_seq"].alias("src_seq"))
 
 
 def append_unseen(table: StoredTable, delivery: DataFrame, batch: int | None = None) -> None:
