@@ -320,3 +320,10 @@ def test_doubles_are_spelled_shortest_and_come_back_exactly(spark):
     texts = spark.createDataFrame(pa.table({"line": [line.strip() for line in spelled]}))
     parsed = texts.select(F.from_csv("line", "name string, value double")["value"])
     assert [value for (value,) in parsed.collect()] == [*numbers, None, None]
+
+
+def test_repeated_doubles_keep_their_places_and_signs():
+    values = pa.array([9.0, 0.0, -0.0, None, 0.5, 0.5, math.nan, 0.0, -0.0])
+    records = pa.StructArray.from_arrays([pa.array(range(9)), values], ["row", "value"])[1:]
+    spelled = "".join(as_lines(records).to_pylist())
+    assert spelled == "1,0.0\n2,-0.0\n3,\n4,0.5\n5,0.5\n6,\n7,0.0\n8,-0.0\n"

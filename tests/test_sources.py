@@ -412,3 +412,15 @@ def test_many_tasks_merge_the_day_of_one_busy_channel(spark, tmp_path):
             merge_first_values(store, readings.where(sent))
     assert_same_rows(store.read(), readings.where("data_value = 3"))
     assert len(store.folders()) == 1 and len(store.read().inputFiles()) > 4
+
+
+@pytest.mark.usefixtures("either_scale")
+def test_the_scan_of_many_databases_does_not_carry_their_names(spark, tmp_path, capsys):
+    lab, names = SmallLab(), [f"db{number:03}" for number in range(800)]
+    for name in names:
+        lab.read(name, 1, {21: 3.0})
+    wanted = spark.range(0, 800, 2).select(F.format_string("db%03d", "id").alias("db"))
+    readings = Tables.in_folder(spark, lab.write(tmp_path)).covering(wanted)["readings"]
+    readings.explain("formatted")
+    assert "db400," not in capsys.readouterr().out
+    assert sorted(row.db for row in readings.collect()) == names[::2]
