@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, stamps
@@ -327,3 +328,30 @@ def test_repeated_doubles_keep_their_places_and_signs():
     records = pa.StructArray.from_arrays([pa.array(range(9)), values], ["row", "value"])[1:]
     spelled = "".join(as_lines(records).to_pylist())
     assert spelled == "1,0.0\n2,-0.0\n3,\n4,0.5\n5,0.5\n6,\n7,0.0\n8,-0.0\n"
+
+
+def summary_part(out: Path, file: str, *cycles: int | str) -> None:
+    """Write a file into the summary of one unit, with cycles that have no measures."""
+    path = out / "summaries/export=CycSum_cell" / file
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{first}{',' * 12}\n" for first in ("Cycle_Index", *cycles)))
+
+
+def test_part_files_are_found_by_tasks_and_shared_among_them(spark, out):
+    for number in range(20):
+        summary_part(out, f"part-{number:06}.csv", number)
+    summary_part(out, "part-000020.csv")
+    summary_part(out, "_hidden.csv", 99)
+    rows = ExportFolder(spark, str(out)).read_summaries()
+    found = rows.select("Cycle_Index", F.spark_partition_id()).collect()
+    assert not rows.inputFiles()
+    assert sorted(cycle for cycle, _ in found) == [*range(20)]
+    assert len({task for _, task in found}) > 4
+
+
+@pytest.mark.parametrize("cycle", ["one", "1,2"])
+def test_a_record_that_does_not_fit_fails_the_read(spark, out, cycle):
+    # Made up for this test, and broken on purpose.
+    summary_part(out, "part-000000.csv", 1, cycle)
+    with pytest.raises(PythonException, match="CSV"):
+        ExportFolder(spark, str(out)).read_summaries().collect()
