@@ -355,3 +355,17 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, out, cycle):
     summary_part(out, "part-000000.csv", 1, cycle)
     with pytest.raises(PythonException, match="CSV"):
         ExportFolder(spark, str(out)).read_summaries().collect()
+
+
+def test_a_pass_summarizes_its_files_and_keeps_no_copy(
+    spark, lab, out, run_pass, monkeypatch, tmp_path
+):
+    # Unreadable on purpose, so that opening it would fail the test.
+    unrelated = out / "series/export=other/part-000000.csv"
+    unrelated.parent.mkdir(parents=True)
+    unrelated.write_text("no\ntable\n")
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows: pytest.fail("rows are kept"))
+    run_pass(lab, partial(passes.export_changed, summaries=True))
+    direct = export_summary_csv(spark, str(tmp_path / "lab"), ORIGIN + NOW)
+    assert direct.count() == 2
+    assert_same_rows(ExportFolder(spark, str(out)).read_summaries(), direct)
