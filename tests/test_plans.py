@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, stated
 from tests.sessions import as_if_huge
 from voltloom.models.queries import relaxation_fit
 from voltloom.operators.lookups import Lookup
@@ -13,7 +14,7 @@ from voltloom.plans.cycles.queries import cycle_summary, state_of_charge, step_s
 from voltloom.plans.frame.queries import frame_resample, full_frame
 from voltloom.plans.lab import Lab
 from voltloom.plans.signals.queries import readings_scan, run_segments, signal_scan
-from voltloom.session import BROADCAST_BYTES, temporarily
+from voltloom.session import BROADCAST_BYTES, LONG_SERIES_ROWS, temporarily
 
 
 @pytest.fixture
@@ -86,3 +87,12 @@ def test_scratch_files_go_to_the_sessions_checkpoint_folder(spark):
 def test_resampling_shares_the_one_sort_of_the_timeline(spark, messy_dir, plan_of):
     after_pivot = plan_of(frame_resample(spark, messy_dir)).partition("REPARTITION_BY_COL")[0]
     assert after_pivot.count("Exchange") == after_pivot.count("Sort [") == 1
+
+
+def test_rows_are_sorted_once_and_without_what_slices_carry(spark, messy_dir, plan_of):
+    with temporarily(spark, {LONG_SERIES_ROWS: "10"}):
+        cycles = cycle_summary(spark, messy_dir)
+        after_pivot = plan_of(cycles).partition("REPARTITION_BY_COL")[0]
+        assert_same_rows(cycles, stated("cycle_summary", messy_dir))
+    assert after_pivot.count("Sort [") == 1
+    assert "Join" not in after_pivot.partition("Sort [")[2]

@@ -151,13 +151,21 @@ class Series:
 
         carries = Lookup.of(series._carries(columns))
 
-        def completed(rows: DataFrame, finish: Callable[[Running, Column], Column]) -> DataFrame:
-            values = {name: finish(run, F.col(_carry(name))) for name, run in columns.items()}
-            joined = carries.join(rows, self.partition, "left")
-            return joined.withColumns(values).drop(*map(_carry, columns))
-
-        rows = completed(series.rows, lambda run, carry: run.combine(run.inside(over_rows), carry))
-        long_rows = completed(series.long_rows, lambda run, carry: run.when_cut(over_rows, carry))
+        def with_carries(rows: DataFrame) -> DataFrame:
+            return carries.join(rows, self.partition, "left")
+
+        inside, combined, cut = {}, {}, {}
+        for name, run in columns.items():
+            inside[_inside(name)] = run.inside(over_rows)
+            combined[name] = run.combine(F.col(_inside(name)), F.col(_carry(name)))
+            cut[name] = run.when_cut(over_rows, F.col(_carry(name)))
+        if carries.is_small:
+            # A broadcast keeps the order, so rows pass the sort and the windows without carries.
+            rows = with_carries(series.rows.withColumns(inside))
+        else:
+            rows = with_carries(series.rows).withColumns(inside)
+        rows = rows.withColumns(combined).drop(*inside, *map(_carry, columns))
+        long_rows = with_carries(series.long_rows).withColumns(cut).drop(*map(_carry, columns))
         return replace(series, rows=rows, long_rows=long_rows)
 
     def label_runs(
@@ -238,3 +246,7 @@ class Series:
 
 def _carry(name: str) -> str:
     return f"_carry_{name}"
+
+
+def _inside(name: str) -> str:
+    return f"_inside_{name}"
